@@ -121,7 +121,12 @@ def label(incoming: DataFrame, history_ids: DataFrame, policy: Policy = DEFAULT,
     """
     rows = distinct_landed(incoming) if dedupe else incoming
     flags = id_flags(rows, history_ids)
-    joined = rows.join(flags, ["batch_id", "disbursement_id"], "left")
+    return with_errors(rows.join(flags, ["batch_id", "disbursement_id"], "left"), policy)
+
+
+def with_errors(flagged: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """Build the errors array from the row rules and the ``_dup_in_batch`` and
+    ``_dup_history`` flags, then the verdict columns."""
     set_errors = [
         _error(F.coalesce(F.col("_dup_in_batch"), F.lit(False)), STRONG,
                "disbursement_id", "DUPLICATE_IN_BATCH"),
@@ -129,12 +134,64 @@ def label(incoming: DataFrame, history_ids: DataFrame, policy: Policy = DEFAULT,
                "disbursement_id", "DUPLICATE_WITH_HISTORY"),
     ]
     errors = F.array_compact(F.array(*row_rule_errors(policy), *set_errors))
-    extra = ["ingested_at"] if "ingested_at" in rows.columns else []
-    return joined.select(*ROW_KEY, *schemas.LOAN_FIELDS, *extra, errors.alias("errors")) \
+    extra = ["ingested_at"] if "ingested_at" in flagged.columns else []
+    return flagged.select(*ROW_KEY, *schemas.LOAN_FIELDS, *extra, errors.alias("errors")) \
         .withColumn("has_strong", F.exists("errors", lambda e: e["rule_type"] == STRONG)) \
         .withColumn("has_soft_warning", F.exists("errors", lambda e: e["rule_type"] == SOFT))
 
 
+def batch_duplicate_flags(rows: DataFrame) -> DataFrame:
+    """Per (batch_id, disbursement_id) with a usable id: whether it repeats."""
+    return (
+        rows.filter(~is_missing("disbursement_id"))
+        .groupBy("batch_id", "disbursement_id")
+        .agg((F.count(F.lit(1)) > 1).alias("_dup_in_batch"))
+    )
+
+
+def locally_clean(flagged: DataFrame, policy: Policy = DEFAULT) -> Column:
+    """True when a row passes every strong rule that looks only at its own batch."""
+    strong_row_rules = F.exists(
+        F.array_compact(F.array(*row_rule_errors(policy))),
+        lambda e: e["rule_type"] == STRONG)
+    return ~strong_row_rules & ~F.coalesce(F.col("_dup_in_batch"), F.lit(False))
+
+
+def label_in_arrival_order(rows: DataFrame, history_ids: DataFrame,
+                           policy: Policy = DEFAULT) -> DataFrame:
+    """Label rows of many batches as if the batches were validated one after
+    another in arrival order, each adding its accepted ids to the history.
+
+    Batches are ordered by first ``ingested_at``, then ``batch_id``.  An id
+    already in ``history_ids`` is always a history duplicate; otherwise only
+    its first locally clean occurrence (in that order) is accepted, since a
+    row with a batch-local strong error is rejected whatever the history, and
+    a row whose batch repeats its id is rejected too.  This makes the
+    sequential rule a join against each id's first clean batch instead of a
+    loop over batches.
+    """
+    order = rows.groupBy("batch_id").agg(F.min("ingested_at").alias("_first"))
+    flagged = (
+        rows.join(batch_duplicate_flags(rows), ["batch_id", "disbursement_id"], "left")
+        .join(order, "batch_id")
+        .withColumn("_order", F.struct("_first", "batch_id"))
+    )
+    clean = (
+        flagged.filter(locally_clean(flagged, policy) & ~is_missing("disbursement_id"))
+        .groupBy("disbursement_id").agg(F.min("_order").alias("_first_clean"))
+    )
+    known = history_ids.filter(F.col("disbursement_id").isNotNull()).distinct() \
+        .withColumn("_known", F.lit(True))
+    usable = ~is_missing("disbursement_id")
+    out = (
+        flagged.join(clean, "disbursement_id", "left").join(known, "disbursement_id", "left")
+        .withColumn("_dup_history", usable & (
+            F.coalesce(F.col("_known"), F.lit(False))
+            | F.coalesce(F.col("_first_clean") < F.col("_order"), F.lit(False))))
+    )
+    return with_errors(out, policy)
+
+
 def labelled_batch(labelled: DataFrame) -> DataFrame:
     """Every distinct landed row with ``validation_status`` and ``has_soft_warning``."""
     status = F.when(F.col("has_strong"), "rejected").otherwise("accepted")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope import schemas
-from loanscope.operators import audit, constraints, reconcile
+from loanscope.operators import audit, constraints, kpis, reconcile
+from loanscope.plans.gate import labelled
 from loanscope.session import new_work_dir
 from loanscope.sources.tables import Tables, conform, write_table
 
@@ -172,3 +173,19 @@ def run_conform(spark: SparkSession, base: str, out: str) -> DataFrame:
 
 def conform_core_tables(spark: SparkSession, base: str) -> DataFrame:
     return run_conform(spark, base, new_work_dir(spark, "conform_core_tables"))
+
+
+def lifecycle_counts(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.lifecycle_counts(_core(spark, base))
+
+
+def kpi_targets(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return kpis.kpi_targets(labelled(spark, base), t.loan_transactions, t.repayment_schedule,
+                            t.accounting_entries)
+
+
+def monthly_monitoring(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return kpis.monthly_monitoring(labelled(spark, base), t.loan_transactions,
+                                   t.repayment_schedule, t.accounting_entries)
