@@ -1,9 +1,10 @@
 """Global running totals and row numbers without funnelling data into one task.
 
 A window with an ``orderBy`` and no ``partitionBy`` moves every row into a
-single partition.  Here rows are range-partitioned on the ordering key, running
-totals are taken inside each partition with pandas, and the totals of all
-earlier partitions (one small row per partition) are added back.
+single partition.  Here rows are range-partitioned on the ordering key and
+checkpointed, running totals are taken inside each partition with pandas, and
+the totals of all earlier partitions (one small row per partition) are added
+back.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanscope.session import checkpoint_root
+
 
 def cumulative_sums(df: DataFrame, order: list[Column | str], sums: list[str],
                     partitions: int | None = None, inclusive: bool = True) -> DataFrame:
@@ -24,11 +27,19 @@ def cumulative_sums(df: DataFrame, order: list[Column | str], sums: list[str],
     With ``inclusive`` the current row is counted.  Only one range shuffle is
     needed; the per-partition carry is a table with one row per partition.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    # Range bounds come from sampling the input, and the input's row order
+    # after a shuffle is not fixed, so two evaluations could split the rows
+    # differently.  The ranged rows are checkpointed once (to the shared
+    # checkpoint folder) and both the running totals and the per-partition
+    # carries read that copy.
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     cum_fields = [T.StructField(f"_local_{c}", T.LongType() if isinstance(
         df.schema[c].dataType, (T.IntegerType, T.LongType)) else T.DoubleType()) for c in sums]
