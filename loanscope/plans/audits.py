@@ -9,7 +9,7 @@ from loanscope import schemas
 from loanscope.operators import audit, constraints, kpis, reconcile
 from loanscope.plans.gate import labelled
 from loanscope.session import new_work_dir
-from loanscope.sources.tables import Tables, conform, write_table
+from loanscope.sources.tables import Tables, conform, write_and_read, write_table
 
 
 def _core(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -127,13 +127,11 @@ def run_reconciliation(spark: SparkSession, base: str, out: str) -> DataFrame:
                                       t.repayment_transactions.drop("ingested_at"),
                                       t.accounting_entries)
     for name, df in results.items():
-        write_table(df, f"{out}/{name}/failures")
-        failures = spark.read.parquet(f"{out}/{name}/failures")
+        failures = write_and_read(df, f"{out}/{name}/failures")
         write_table(reconcile.sample_failures(failures, reconcile.CHECKS[name]),
                     f"{out}/{name}/samples")
         results[name] = failures
-    write_table(reconcile.reconcile_summary(results), f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+    return write_and_read(reconcile.reconcile_summary(results), f"{out}/summary")
 
 
 def reconcile_core_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -150,14 +148,12 @@ def run_conform(spark: SparkSession, base: str, out: str) -> DataFrame:
     for table in schemas.CORE_TABLES:
         raw = spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet")
         good, bad = conform(raw, table)
-        write_table(good, f"{out}/{table}/conformed")
-        write_table(bad, f"{out}/{table}/quarantined")
+        good = write_and_read(good, f"{out}/{table}/conformed")
+        bad = write_and_read(bad, f"{out}/{table}/quarantined")
         tagged = (
             raw.select(F.lit("read").alias("_t"))
-            .unionByName(spark.read.parquet(f"{out}/{table}/conformed").select(
-                F.lit("ok").alias("_t")))
-            .unionByName(spark.read.parquet(f"{out}/{table}/quarantined").select(
-                F.lit("bad").alias("_t")))
+            .unionByName(good.select(F.lit("ok").alias("_t")))
+            .unionByName(bad.select(F.lit("bad").alias("_t")))
         )
         rows.append(tagged.agg(
             F.lit(table).alias("table_name"),

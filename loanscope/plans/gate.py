@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loanscope.operators import gate, monitoring
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
-from loanscope.sources.tables import Tables, write_table
+from loanscope.sources.tables import Tables, write_and_read, write_table
 
 
 def labelled(spark: SparkSession, base: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -84,29 +84,24 @@ def run_gate(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT)
     """
     lab = labelled(spark, base, policy)
     lab = lab.join(landing_dates(lab), "batch_id").persist(StorageLevel.MEMORY_AND_DISK)
+    dates = lab.select("batch_id", "landing_date").distinct()
     try:
         key = ["landing_date"]
-        write_table(gate.accepted(lab).join(lab.select("batch_id", "landing_date").distinct(),
-                                            "batch_id"), f"{out}/accepted", key)
-        write_table(gate.rejected(lab).join(lab.select("batch_id", "landing_date").distinct(),
-                                            "batch_id"), f"{out}/rejected", key)
-        log = lab.select("landing_date", *gate.ROW_KEY, "loan_id", "disbursement_id",
-                         F.inline("errors"))
-        write_table(log, f"{out}/error_log", key)
+        acc = write_and_read(gate.accepted(lab).join(dates, "batch_id"), f"{out}/accepted", key)
+        rej = write_and_read(gate.rejected(lab).join(dates, "batch_id"), f"{out}/rejected", key)
+        log = write_and_read(lab.select("landing_date", *gate.ROW_KEY, "loan_id",
+                                        "disbursement_id", F.inline("errors")),
+                             f"{out}/error_log", key)
         write_table(monitoring.quality_metrics(lab, ["landing_date", "batch_id"], policy),
                     f"{out}/batch_metrics", key)
         write_table(monitoring.issue_summary(log, ["landing_date", "batch_id"]),
                     f"{out}/issue_summary", key)
     finally:
         lab.unpersist()
-    acc = spark.read.parquet(f"{out}/accepted")
-    rej = spark.read.parquet(f"{out}/rejected").withColumn(
-        "has_soft_warning", F.lit(None).cast("boolean"))
     cols = ["batch_id", "row_index", *gate.schemas.LOAN_FIELDS, "validation_status",
             "has_soft_warning"]
     # Rejected rows carry no warning column; their flag is rebuilt from the log.
-    soft = (spark.read.parquet(f"{out}/error_log")
-            .filter(F.col("rule_type") == gate.SOFT)
+    soft = (log.filter(F.col("rule_type") == gate.SOFT)
             .select("batch_id", "row_index").distinct().withColumn("_soft", F.lit(True)))
     rej = rej.join(soft, ["batch_id", "row_index"], "left").withColumn(
         "has_soft_warning", F.coalesce(F.col("_soft"), F.lit(False)))
@@ -130,8 +125,8 @@ def run_monthly_report(spark: SparkSession, base: str, out: str,
     lab = lab.join(monitoring.batch_months(lab), "batch_id").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        report = monitoring.monthly_report(lab.drop("month"), policy)
-        write_table(report, f"{out}/metrics", ["month"])
+        report = write_and_read(monitoring.monthly_report(lab.drop("month"), policy),
+                                f"{out}/metrics", ["month"])
         log = lab.select("month", *gate.ROW_KEY, "loan_id", "disbursement_id",
                          F.inline("errors"))
         write_table(monitoring.issue_summary(log, ["month"]), f"{out}/issue_summary", ["month"])
@@ -143,7 +138,7 @@ def run_monthly_report(spark: SparkSession, base: str, out: str,
         lab.unpersist()
     cols = ["month", *monitoring.METRIC_COLUMNS, "rejection_tier", "has_issues",
             "has_soft_warnings"]
-    return spark.read.parquet(f"{out}/metrics").select(*cols)
+    return report.select(*cols)
 
 
 def monthly_quality_report(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanscope.operators import risk
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
-from loanscope.sources.tables import Tables, write_table
+from loanscope.sources.tables import Tables, write_and_read, write_table
 
 
 @dataclass
@@ -113,20 +113,17 @@ def run_scorecard(spark: SparkSession, base: str, out: str,
     try:
         write_table(tr.split.select("loan_id", "is_bad", "is_test"), f"{out}/split")
         write_table(risk.coefficients_frame(spark, tr.card), f"{out}/coefficients")
-        write_table(risk.predict(tr.z, tr.card, policy), f"{out}/predictions")
-        pred = spark.read.parquet(f"{out}/predictions")
+        pred = write_and_read(risk.predict(tr.z, tr.card, policy), f"{out}/predictions")
         write_table(risk.roc_auc(pred), f"{out}/auc")
         write_table(risk.roc_points(pred), f"{out}/roc")
-        write_table(risk.confusion(pred), f"{out}/confusion")
-        write_table(risk.class_report(spark.read.parquet(f"{out}/confusion")),
-                    f"{out}/class_report")
-        write_table(risk.score_portfolio(tr.table, tr.card, policy), f"{out}/scored")
-        scored = spark.read.parquet(f"{out}/scored")
+        conf = write_and_read(risk.confusion(pred), f"{out}/confusion")
+        write_table(risk.class_report(conf), f"{out}/class_report")
+        scored = write_and_read(risk.score_portfolio(tr.table, tr.card, policy), f"{out}/scored")
         write_table(risk.grade_stats(scored), f"{out}/grade_stats")
         write_table(risk.calibration(scored), f"{out}/calibration")
     finally:
         tr.split.unpersist()
-    return spark.read.parquet(f"{out}/scored")
+    return scored
 
 
 def credit_risk_scorecard(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from loanscope.operators import ledger
 from loanscope.operators import servicing as sv
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
-from loanscope.sources.tables import Tables, write_table
+from loanscope.sources.tables import Tables, write_and_read, write_table
 
 
 def serviced(spark: SparkSession, base: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -129,21 +129,19 @@ def run_servicing(spark: SparkSession, base: str, out: str,
     """
     t = Tables(spark, base)
     schedule = sv.serviced_schedule(t.loan_transactions, t.repayment_transactions, policy)
-    write_table(schedule, f"{out}/_serviced")
-    schedule = spark.read.parquet(f"{out}/_serviced")
+    schedule = write_and_read(schedule, f"{out}/_serviced")
     write_table(sv.schedule_table(schedule), f"{out}/schedule")
     outcomes = sv.loan_outcomes(schedule, policy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(sv.updated_loans(t.loan_transactions, outcomes), f"{out}/loans")
-        loans = spark.read.parquet(f"{out}/loans")
-        write_table(sv.price_transfers(loans, t.transfer_terms), f"{out}/transfers")
-        transfers = spark.read.parquet(f"{out}/transfers")
+        loans = write_and_read(sv.updated_loans(t.loan_transactions, outcomes), f"{out}/loans")
+        transfers = write_and_read(sv.price_transfers(loans, t.transfer_terms),
+                                   f"{out}/transfers")
         entries = _journal_of(t, schedule, outcomes, transfers).withColumn(
             "accounting_month", F.date_format("accounting_date", "yyyy-MM"))
         write_table(entries, f"{out}/journal", ["accounting_month"])
     finally:
         outcomes.unpersist()
-    return spark.read.parquet(f"{out}/loans")
+    return loans
 
 
 def service_portfolio(spark: SparkSession, base: str) -> DataFrame:

@@ -101,6 +101,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` with :func:`write_table` and read it back with its own schema
+    (so an output with no rows still reads as an empty table)."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_incoming_csv(spark: SparkSession, path: str,
                       batch_pattern: str = r"(\d+)[^/]*$") -> DataFrame:
     """Read headed CSV batch files as landed, every field a string.
@@ -127,7 +134,7 @@ def read_incoming_csv(spark: SparkSession, path: str,
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     # One row per file block: bounded by the number of input splits.
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), 0))
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     out = raw.join(F.broadcast(blocks.drop("_rows")), ["_file", "_block"])
     return out.select(
         F.regexp_extract("_file", batch_pattern, 1).cast("long").alias("batch_id"),
