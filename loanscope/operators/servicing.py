@@ -245,6 +245,11 @@ def updated_loans(loans: DataFrame, outcomes: DataFrame) -> DataFrame:
     ).select(*LOAN_COLUMNS)
 
 
+def sale_candidates(book: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Loans of the serviced book whose status was derived from a schedule."""
+    return book.join(outcomes.select("loan_id"), "loan_id", "left_semi")
+
+
 def single_terms(terms: DataFrame) -> DataFrame:
     """Sale terms of loans with exactly one terms row."""
     row = F.struct("discount_rate", "lag_days", "counterparty")

@@ -55,8 +55,8 @@ def charge_offs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _priced(t: Tables, outcomes: DataFrame) -> DataFrame:
-    book = sv.updated_loans(t.loan_transactions, outcomes)
-    return sv.price_transfers(book, t.transfer_terms)
+    return sv.price_transfers(sv.sale_candidates(sv.updated_loans(t.loan_transactions, outcomes),
+                                                 outcomes), t.transfer_terms)
 
 
 def price_transfers(spark: SparkSession, base: str) -> DataFrame:
@@ -134,8 +134,9 @@ def run_servicing(spark: SparkSession, base: str, out: str,
     outcomes = sv.loan_outcomes(schedule, policy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loans = write_and_read(sv.updated_loans(t.loan_transactions, outcomes), f"{out}/loans")
-        transfers = write_and_read(sv.price_transfers(loans, t.transfer_terms),
-                                   f"{out}/transfers")
+        transfers = write_and_read(
+            sv.price_transfers(sv.sale_candidates(loans, outcomes), t.transfer_terms),
+            f"{out}/transfers")
         entries = _journal_of(t, schedule, outcomes, transfers).withColumn(
             "accounting_month", F.date_format("accounting_date", "yyyy-MM"))
         write_table(entries, f"{out}/journal", ["accounting_month"])
