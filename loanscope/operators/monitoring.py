@@ -135,7 +135,8 @@ def top_strong_issue(log: DataFrame) -> DataFrame:
     )
 
 
-def key_observations(log: DataFrame, by: list[str] | None = None) -> DataFrame:
+def key_observations(log: DataFrame, by: list[str] | None = None,
+                     groups: DataFrame | None = None) -> DataFrame:
     """Findings as rows: the three largest issues, a duplicate-risk and a
     capture-gap finding when they apply, or one 'no_issues' row.
 
@@ -177,6 +178,10 @@ def key_observations(log: DataFrame, by: list[str] | None = None) -> DataFrame:
         total = log.agg(F.count(F.lit(1)).alias("n"))
         none = total.filter(F.col("n") == 0).select(*empty_finding("no_issues"))
         out = out.unionByName(none)
+    elif groups is not None:
+        # Groups (such as months) that have no log rows get a 'no_issues' row.
+        quiet = groups.select(*by).distinct().join(issues.select(*by).distinct(), by, "left_anti")
+        out = out.unionByName(quiet.select(*by, *empty_finding("no_issues")))
     return out
 
 

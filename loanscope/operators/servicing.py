@@ -288,3 +288,18 @@ def price_transfers(book: DataFrame, terms: DataFrame) -> DataFrame:
         "loan_id", "transfer_date", "transfer_type", "face_value", "transfer_price",
         "discount_rate", "counterparty",
     )
+
+
+def outstanding_by_vintage_region(serviced: DataFrame) -> DataFrame:
+    """Outstanding and overdue principal of the serviced book by origination
+    month and region (a missing region is its own group)."""
+    unpaid = F.col("due_principal") - F.col("paid_principal")
+    return serviced.groupBy(
+        F.date_format("transaction_date", "yyyy-MM").alias("vintage"), "region",
+    ).agg(
+        F.count_distinct("loan_id").alias("loan_count"),
+        F.sum("due_principal").alias("scheduled_principal"),
+        F.sum(unpaid).cast("decimal(26,2)").alias("outstanding_principal"),
+        F.coalesce(F.sum(F.when(F.col("installment_overdue_flag"), unpaid)),
+                   F.lit(0)).cast("decimal(26,2)").alias("overdue_principal"),
+    ).orderBy("vintage", "region")

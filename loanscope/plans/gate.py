@@ -130,7 +130,7 @@ def run_monthly_report(spark: SparkSession, base: str, out: str,
         log = lab.select("month", *gate.ROW_KEY, "loan_id", "disbursement_id",
                          F.inline("errors"))
         write_table(monitoring.issue_summary(log, ["month"]), f"{out}/issue_summary", ["month"])
-        write_table(monitoring.key_observations(log, ["month"]),
+        write_table(monitoring.key_observations(log, ["month"], lab.select("month")),
                     f"{out}/key_observations", ["month"])
         write_table(report.select("month", "rejection_rate", "rejection_tier", "has_issues",
                                   "has_soft_warnings"), f"{out}/assessment", ["month"])

@@ -91,3 +91,7 @@ def transfer_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def transfer_loss(spark: SparkSession, base: str) -> DataFrame:
     return p.transfer_loss(Tables(spark, base).loan_transfers)
+
+
+def customer_concentration(spark: SparkSession, base: str) -> DataFrame:
+    return p.customer_concentration(_loans(spark, base))

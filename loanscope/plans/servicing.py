@@ -147,3 +147,7 @@ def run_servicing(spark: SparkSession, base: str, out: str,
 
 def service_portfolio(spark: SparkSession, base: str) -> DataFrame:
     return run_servicing(spark, base, new_work_dir(spark, "service_portfolio"))
+
+
+def outstanding_by_vintage_region(spark: SparkSession, base: str) -> DataFrame:
+    return sv.outstanding_by_vintage_region(serviced(spark, base))

@@ -129,3 +129,14 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert sorted(a) == sorted(b)
     assert sorted(sales_b) == sorted(plans.price_transfers(spark, base).collect())
+
+
+def test_outstanding_by_vintage_region_sums_to_book(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    serviced = plans.serviced(spark, base)
+    by_group = sv.outstanding_by_vintage_region(serviced).agg(
+        F.sum("outstanding_principal").alias("o"), F.sum("loan_count").alias("n")).collect()[0]
+    direct = serviced.agg(
+        F.sum(F.col("due_principal") - F.col("paid_principal")).alias("o"),
+        F.count_distinct("loan_id").alias("n")).collect()[0]
+    assert by_group.o == direct.o and by_group.n == direct.n
