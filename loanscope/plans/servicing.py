@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanscope.operators import ledger
 from loanscope.operators import servicing as sv
@@ -112,10 +113,18 @@ def _journal_of(t: Tables, schedule: DataFrame, outcomes: DataFrame,
 
 
 def journal(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    schedule = serviced(spark, base)
-    outcomes = sv.loan_outcomes(schedule)
-    return _journal_of(t, schedule, outcomes, _priced(t, outcomes))
+    """The serviced journal, written partitioned by accounting month by the
+    servicing job and read back."""
+    work = new_work_dir(spark, "journal")
+    run_servicing(spark, base, work)
+    return spark.read.schema(JOURNAL_SCHEMA).parquet(f"{work}/journal").select(
+        *ledger.JOURNAL_COLUMNS)
+
+
+JOURNAL_SCHEMA = T.StructType([
+    T.StructField(c, T.DecimalType(25, 2) if c.endswith("_amount") else
+                  T.DateType() if c.endswith("_date") else T.StringType())
+    for c in ledger.JOURNAL_COLUMNS] + [T.StructField("accounting_month", T.StringType())])
 
 
 def run_servicing(spark: SparkSession, base: str, out: str,

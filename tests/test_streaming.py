@@ -79,3 +79,15 @@ def test_stream_servicing_equals_batch_allocation(spark):
     assert legs.count() == legs.select("entry_id", "loan_id").distinct().count()
     assert legs.filter(F.col("transaction_type") != "repayment").count() == 0
     assert sv.serviceable_loans(t.loan_transactions).count() > 0
+
+
+def test_history_load_is_idempotent_and_incremental(spark):
+    from loanscope.plans import history as load
+    base = os.path.join(data_root(), "sf0.01")
+    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    out = f"{ckpt}/history-test-{os.getpid()}"
+    first = sorted(load.run_history_load(spark, base, out).collect())
+    again = sorted(load.run_history_load(spark, base, out).collect())
+    assert first == again
+    stored = Tables(spark, base).loan_transactions.select("disbursement_id").distinct().count()
+    assert len({r.disbursement_id for r in first}) > stored
