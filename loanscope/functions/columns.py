@@ -83,3 +83,9 @@ def equal_width_bin(x: Column, lo: Column, width: Column, bins: int, right_close
     else:
         b = F.floor(pos) + 1
     return F.least(F.greatest(b, F.lit(1)), F.lit(bins)).cast("int")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col(ts)) / 86_400_000_000).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.functions.columns import utc_date
 from loanscope.operators import monitoring, reconcile
 from loanscope.policy import DEFAULT, Policy
 
@@ -17,22 +18,18 @@ def _ratio(num: Column, den: Column) -> Column:
 
 
 def pass_rates(loans: DataFrame, schedule: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row: share of transactions that balance exactly and share of loans
-    whose schedule matches the disbursed amount (and their failing shares)."""
-    ledger = reconcile.ledger_balances(entries).agg(
-        F.count(F.lit(1)).alias("txns"),
-        F.count_if(~F.col("net_signed_amount").eqNullSafe(0)
-                   | ~F.col("debit_credit_difference").eqNullSafe(0)).alias("bad_txns"),
-    )
-    failing = reconcile.reconcile_principal(loans, schedule).select("loan_id").distinct() \
-        .withColumn("_fail", F.lit(True))
-    per_loan = loans.select("loan_id").distinct().join(failing, "loan_id", "left").agg(
-        F.count(F.lit(1)).alias("loans"),
-        F.count_if(F.coalesce(F.col("_fail"), F.lit(False))).alias("bad_loans"),
-    )
-    return ledger.unionByName(per_loan, allowMissingColumns=True).agg(
-        F.max("txns").alias("txns"), F.max("bad_txns").alias("bad_txns"),
-        F.max("loans").alias("loans"), F.max("bad_loans").alias("bad_loans"),
+    """One row: transactions and unbalanced transactions, loans and loans whose
+    schedule does not match the disbursed amount.  The four figures are scalar
+    subqueries, each a single aggregation."""
+    balances = reconcile.ledger_balances(entries)
+    unbalanced = (~F.col("net_signed_amount").eqNullSafe(0)
+                  | ~F.col("debit_credit_difference").eqNullSafe(0))
+    failing = reconcile.reconcile_principal(loans, schedule).select("loan_id").distinct()
+    return loans.sparkSession.range(1).select(
+        balances.agg(F.count(F.lit(1))).scalar().alias("txns"),
+        balances.agg(F.count_if(unbalanced)).scalar().alias("bad_txns"),
+        loans.agg(F.count_distinct("loan_id")).scalar().alias("loans"),
+        failing.agg(F.count(F.lit(1))).scalar().alias("bad_loans"),
     )
 
 
@@ -75,7 +72,7 @@ def monthly_monitoring(labelled: DataFrame, loans: DataFrame, schedule: DataFram
     schedule mismatches, and the quality score (unrounded fractions, 0 on an
     empty denominator)."""
     month_end = month_end or policy.month_end
-    firsts = labelled.groupBy("batch_id").agg(F.to_date(F.min("ingested_at")).alias("_d"))
+    firsts = labelled.groupBy("batch_id").agg(utc_date(F.min("ingested_at")).alias("_d"))
     rows = labelled.join(firsts.filter(F.col("_d") <= F.lit(month_end)), "batch_id")
 
     def has(code: str) -> Column:
@@ -94,16 +91,16 @@ def monthly_monitoring(labelled: DataFrame, loans: DataFrame, schedule: DataFram
         _ratio(F.col("_missing"), total).alias("missing_rate"),
         _ratio(F.col("_dups"), total).alias("duplicate_rate"),
         _ratio(F.col("rejected_records"), total).alias("rejection_rate"),
-        [c for c in monitoring.metric_columns(policy)][-1].alias("quality_score"),
+        monitoring.metric_columns(policy)[-1].alias("quality_score"),
     )
     ledger = rates.select(
         _ratio(F.col("bad_txns"), F.col("txns")).alias("ledger_mismatch_rate"),
         _ratio(F.col("bad_loans"), F.col("loans")).alias("schedule_mismatch_rate"))
-    both = metrics.unionByName(ledger, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ["missing_rate", "duplicate_rate", "rejection_rate",
-                                      "quality_score", "ledger_mismatch_rate",
-                                      "schedule_mismatch_rate"]])
-    return both.select(F.lit(month_end).alias("month_end"), "*")
+    return metrics.select(
+        F.lit(month_end).alias("month_end"), "*",
+        ledger.select("ledger_mismatch_rate").scalar().alias("ledger_mismatch_rate"),
+        ledger.select("schedule_mismatch_rate").scalar().alias("schedule_mismatch_rate"),
+    )
 
 
 def lifecycle_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanscope.functions.columns import is_absent
+from loanscope.functions.columns import is_absent, utc_date
 from loanscope.policy import DEFAULT, Policy
 
 METRIC_COLUMNS = [
@@ -212,7 +212,7 @@ def quality_assessment(labelled: DataFrame, policy: Policy = DEFAULT) -> DataFra
 def batch_months(labelled: DataFrame) -> DataFrame:
     """Each batch's arrival month (yyyy-MM, UTC) from its first ``ingested_at``."""
     return labelled.groupBy("batch_id").agg(
-        F.date_format(F.min("ingested_at"), "yyyy-MM").alias("month"))
+        F.date_format(utc_date(F.min("ingested_at")), "yyyy-MM").alias("month"))
 
 
 def monthly_report(labelled: DataFrame, policy: Policy = DEFAULT) -> DataFrame:

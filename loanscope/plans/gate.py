@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.functions.columns import utc_date
 from loanscope.operators import gate, monitoring
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
@@ -68,7 +69,7 @@ def quality_assessment(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_dates(lab: DataFrame) -> DataFrame:
     """Each batch's landing date: the UTC date of its first arrival."""
-    return lab.groupBy("batch_id").agg(F.to_date(F.min("ingested_at")).alias("landing_date"))
+    return lab.groupBy("batch_id").agg(utc_date(F.min("ingested_at")).alias("landing_date"))
 
 
 def run_gate(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT) -> DataFrame:
