@@ -1,7 +1,7 @@
 """Credit-risk scorecard: features, stratified split, scaling, a weighted L2
 logistic regression, holdout evaluation and portfolio grading.
 
-Only small things reach the driver: the region levels (size-checked), the
+Only small things reach the Spark driver: the region levels (size-checked), the
 per-feature means and deviations, and the fitted coefficients.  The fit is
 MLlib's logistic regression, whose gradients are aggregated on the executors.
 Ranked statistics (the split, the ROC curve and its area) use range-partitioned
@@ -30,7 +30,7 @@ LOAN_COLUMNS = ["loan_id", "disbursement_id", "customer_id", "source_system",
 
 
 def region_levels(loans: DataFrame) -> list[str]:
-    """Distinct non-null regions except the smallest (the reference level)."""
+    """Distinct non-null regions except the smallest (the baseline level)."""
     rows = loans.select("region").filter(F.col("region").isNotNull()).distinct() \
         .limit(MAX_REGION_LEVELS + 1).collect()
     if len(rows) > MAX_REGION_LEVELS:
