@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory).  Jobs never fall back to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # folder of its own is the local equivalent.
+        root = tempfile.mkdtemp(prefix="loanscope-checkpoints-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"

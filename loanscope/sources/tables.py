@@ -133,9 +133,10 @@ def read_incoming_csv(spark: SparkSession, path: str,
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    # One row per file block: bounded by the number of input splits.
+    # One row per file block: bounded by the number of input splits, so the
+    # planner can broadcast it when it is small and shuffle it otherwise.
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    out = raw.join(F.broadcast(blocks.drop("_rows")), ["_file", "_block"])
+    out = raw.join(blocks.drop("_rows"), ["_file", "_block"])
     return out.select(
         F.regexp_extract("_file", batch_pattern, 1).cast("long").alias("batch_id"),
         (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("row_index"),
