@@ -121,7 +121,18 @@ def label(incoming: DataFrame, history_ids: DataFrame, policy: Policy = DEFAULT,
     """
     rows = distinct_landed(incoming) if dedupe else incoming
     flags = id_flags(rows, history_ids)
-    return with_errors(rows.join(flags, ["batch_id", "disbursement_id"], "left"), policy)
+    return with_errors(_join_usable(rows, flags, ["batch_id", "disbursement_id"]), policy)
+
+
+def _join_usable(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join ``other`` to the rows that have a usable id; rows whose id is
+    missing (null, blank or a placeholder token, possibly a large share of a
+    feed) skip the join, so they never pile up on one join key."""
+    usable = ~is_missing("disbursement_id")
+    extra = [f for f in other.schema.fields if f.name not in keys]
+    skipped = rows.filter(~usable).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return rows.filter(usable).join(other, keys, "left").unionByName(skipped)
 
 
 def with_errors(flagged: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
@@ -172,7 +183,7 @@ def label_in_arrival_order(rows: DataFrame, history_ids: DataFrame,
     """
     order = rows.groupBy("batch_id").agg(F.min("ingested_at").alias("_first"))
     flagged = (
-        rows.join(batch_duplicate_flags(rows), ["batch_id", "disbursement_id"], "left")
+        _join_usable(rows, batch_duplicate_flags(rows), ["batch_id", "disbursement_id"])
         .join(order, "batch_id")
         .withColumn("_order", F.struct("_first", "batch_id"))
     )
@@ -184,7 +195,8 @@ def label_in_arrival_order(rows: DataFrame, history_ids: DataFrame,
         .withColumn("_known", F.lit(True))
     usable = ~is_missing("disbursement_id")
     out = (
-        flagged.join(clean, "disbursement_id", "left").join(known, "disbursement_id", "left")
+        _join_usable(_join_usable(flagged, clean, ["disbursement_id"]), known,
+                     ["disbursement_id"])
         .withColumn("_dup_history", usable & (
             F.coalesce(F.col("_known"), F.lit(False))
             | F.coalesce(F.col("_first_clean") < F.col("_order"), F.lit(False))))
