@@ -95,3 +95,7 @@ def transfer_loss(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_concentration(spark: SparkSession, base: str) -> DataFrame:
     return p.customer_concentration(_loans(spark, base))
+
+
+def payment_posting_lag(spark: SparkSession, base: str) -> DataFrame:
+    return p.payment_posting_lag(Tables(spark, base).repayment_transactions)
