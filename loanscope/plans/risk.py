@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanscope.operators import risk
 from loanscope.policy import DEFAULT, Policy
