@@ -165,3 +165,21 @@ def test_arrival_order_history(spark):
     verdict = {(r.batch_id, r.row_index): r.has_strong for r in lab.collect()}
     assert all(not verdict[(1, i)] for i in range(3))
     assert all(verdict[(2, i)] for i in range(3))
+
+
+def test_gate_job_outputs_agree_with_the_labelling(spark):
+    import os
+    from loanscope.plans import gate as plans
+    from tests.conftest import data_root
+    base = os.path.join(data_root(), "sf0.01")
+    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    out = f"{ckpt}/gate-test-{os.getpid()}"
+    written = plans.run_gate(spark, base, out)
+    direct = gate.labelled_batch(plans.labelled(spark, base))
+    assert sorted(written.collect()) == sorted(direct.collect())
+    rerun = plans.run_gate(spark, base, out)
+    assert rerun.count() == direct.count()
+    metrics = spark.read.parquet(f"{out}/batch_metrics").drop("landing_date")
+    assert sorted(metrics.collect()) == sorted(plans.batch_quality_metrics(spark, base).collect())
+    monthly = plans.run_monthly_report(spark, base, f"{out}-monthly").collect()
+    assert sum(r.total_records for r in monthly) == direct.count()
