@@ -101,9 +101,8 @@ def cents(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
 
 
-def test_allocation_matches_oldest_first_loop(spark):
-    base = os.path.join(data_root(), "sf0.001")
-    t = Tables(spark, base)
+def python_schedule(t):
+    """Oldest-first allocation with a loop over payments and installments."""
     loans, rows_of = defaultdict(set), {}
     for r in t.loan_transactions.collect():
         loans[r.loan_id].add(tuple(r))
@@ -137,8 +136,72 @@ def test_allocation_matches_oldest_first_loop(spark):
         for n in range(term):
             want[(loan_id, n + 1)] = (add_months(row.accounting_date, n + 1), due_p[n], paid_p[n],
                                       i, paid_i[n], paid_p[n] >= due_p[n] and paid_i[n] >= i)
+    return want, rows_of
+
+
+def test_allocation_matches_oldest_first_loop(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    want, _ = python_schedule(Tables(spark, base))
     got = {(r.loan_id, r.installment_no): (r.due_date, r.due_principal, r.paid_principal,
                                            r.due_interest, r.paid_interest,
                                            r.installment_settled_flag)
            for r in service_plans.allocate_payments(spark, base).collect()}
     assert got == want
+
+
+def test_status_charge_off_and_sales_match_plain_python(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    t = Tables(spark, base)
+    schedule, rows_of = python_schedule(t)
+    as_of = dt.date(2026, 5, 4)
+    per_loan = defaultdict(list)
+    for (loan_id, n), v in schedule.items():
+        per_loan[loan_id].append((n, *v))
+    status, charge = {}, {}
+    for loan_id, items in per_loan.items():
+        rate = rows_of[loan_id].interest_rate
+        days_all, unpaid_all, penalty, severe = [], Decimal("0"), Decimal("0"), []
+        for n, due_date, due_p, paid_p, due_i, paid_i, settled in items:
+            unpaid = due_p - paid_p
+            unpaid_all += max(unpaid, Decimal("0"))
+            overdue = not settled and due_date < as_of and unpaid > 0
+            days = (as_of - due_date).days if overdue else 0
+            days_all.append(days)
+            if overdue:
+                penalty += cents(unpaid * rate * Decimal("1.5") * days / 365)
+            if days >= 120:
+                severe.append(due_date)
+        if all(it[-1] for it in items):
+            status[loan_id] = "closed"
+        elif max(days_all) >= 120:
+            status[loan_id] = "written_off"
+            charge[loan_id] = (min(severe) + dt.timedelta(days=120), unpaid_all + penalty)
+        elif max(days_all) > 0:
+            status[loan_id] = "defaulted"
+        else:
+            status[loan_id] = "active"
+    got = {r.loan_id: r.loan_status for r in service_plans.loan_status(spark, base).collect()}
+    assert got == status
+    got_co = {r.loan_id: (r.charge_off_date, r.charge_off_amount)
+              for r in service_plans.charge_offs(spark, base).collect()}
+    assert got_co == charge
+    terms = defaultdict(list)
+    for r in t.transfer_terms.collect():
+        terms[r.loan_id].append(r)
+    sales = []
+    for loan_id in sorted(status):
+        if len(terms.get(loan_id, [])) != 1:
+            continue
+        term, row = terms[loan_id][0], rows_of[loan_id]
+        if status[loan_id] == "written_off":
+            date, amount = charge[loan_id]
+            face = row.disbursement_amount if not amount else cents(amount)
+            sales.append((loan_id, date + dt.timedelta(days=term.lag_days), "NPL", face, term))
+        elif status[loan_id] == "defaulted":
+            sales.append((loan_id, row.accounting_date + dt.timedelta(days=term.lag_days), "ABS",
+                          row.disbursement_amount, term))
+    want = [(f"TRF{k + 1:06d}", loan_id, date, kind, face,
+             cents(face * (1 - term.discount_rate)), term.discount_rate, term.counterparty)
+            for k, (loan_id, date, kind, face, term) in enumerate(sales)]
+    got_sales = sorted(tuple(r) for r in service_plans.price_transfers(spark, base).collect())
+    assert got_sales == want
