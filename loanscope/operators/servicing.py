@@ -303,3 +303,40 @@ def outstanding_by_vintage_region(serviced: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("installment_overdue_flag"), unpaid)),
                    F.lit(0)).cast("decimal(26,2)").alias("overdue_principal"),
     ).orderBy("vintage", "region")
+
+
+def vintage_loss_curve(book: DataFrame, outcomes: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """Static-pool loss curves: for each origination month, the cumulative share
+    of disbursed capital charged off by each month on book up to the as-of date.
+
+    ``book`` holds loan_id, transaction_date and disbursement_amount (one row per
+    loan); ``outcomes`` comes from :func:`loan_outcomes`.  Each vintage is
+    expanded over its own months on book with a generator, and the running sum
+    is a window per vintage over at most that many rows.
+    """
+    month = F.trunc("transaction_date", "month")
+    written = outcomes.filter(F.col("loan_status") == "written_off").select(
+        "loan_id", "charge_off_date", "charge_off_amount")
+    loans = book.select("loan_id", month.alias("_vintage"), "disbursement_amount") \
+        .join(written, "loan_id", "left")
+    mob = F.months_between(F.trunc("charge_off_date", "month"), F.col("_vintage")).cast("int")
+    pools = loans.groupBy("_vintage").agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        F.sum("disbursement_amount").alias("disbursed"))
+    losses = loans.filter(F.col("charge_off_date").isNotNull()).groupBy(
+        "_vintage", mob.alias("months_on_book")).agg(
+        F.sum("charge_off_amount").alias("_lost"))
+    horizon = F.months_between(F.trunc(F.lit(policy.as_of), "month"), F.col("_vintage")).cast("int")
+    grid = pools.select("*", F.explode(F.sequence(F.lit(0), F.greatest(horizon, F.lit(0))))
+                        .alias("months_on_book"))
+    per_vintage = Window.partitionBy("_vintage").orderBy("months_on_book") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    curve = grid.join(losses, ["_vintage", "months_on_book"], "left").withColumn(
+        "charged_off", F.coalesce(F.sum("_lost").over(per_vintage),
+                                  F.lit(0)).cast("decimal(25,2)"))
+    return curve.select(
+        F.date_format("_vintage", "yyyy-MM").alias("vintage"),
+        F.col("months_on_book").cast("int"), "loan_count", "disbursed", "charged_off",
+        F.try_divide(F.col("charged_off").cast("double"), F.col("disbursed").cast("double"))
+        .alias("cumulative_loss_rate"),
+    ).orderBy("vintage", "months_on_book")

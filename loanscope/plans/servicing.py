@@ -160,3 +160,10 @@ def service_portfolio(spark: SparkSession, base: str) -> DataFrame:
 
 def outstanding_by_vintage_region(spark: SparkSession, base: str) -> DataFrame:
     return sv.outstanding_by_vintage_region(serviced(spark, base))
+
+
+def vintage_loss_curve(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    schedule = sv.serviced_schedule(t.loan_transactions, t.repayment_transactions)
+    return sv.vintage_loss_curve(sv.serviceable_loans(t.loan_transactions),
+                                 sv.loan_outcomes(schedule))

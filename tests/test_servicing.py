@@ -140,3 +140,17 @@ def test_outstanding_by_vintage_region_sums_to_book(spark):
         F.sum(F.col("due_principal") - F.col("paid_principal")).alias("o"),
         F.count_distinct("loan_id").alias("n")).collect()[0]
     assert by_group.o == direct.o and by_group.n == direct.n
+
+
+def test_vintage_loss_curve_ends_at_total_charge_offs(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    curve = plans.vintage_loss_curve(spark, base).collect()
+    last = {}
+    for r in curve:
+        last[r.vintage] = r
+    total = sum(r.charged_off for r in last.values())
+    direct = sum(r.charge_off_amount for r in plans.charge_offs(spark, base).collect())
+    assert total == direct
+    for a, b in zip(curve, curve[1:]):
+        if a.vintage == b.vintage:
+            assert b.charged_off >= a.charged_off
