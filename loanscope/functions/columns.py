@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanscope import schemas
 
@@ -89,3 +91,18 @@ def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     days = F.floor(F.unix_micros(col(ts)) / 86_400_000_000).cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+@F.pandas_udf(T.DoubleType())
+def _round_binary_half_even(x: pd.Series, digits: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(v) else round(float(v), int(d))
+                      for v, d in zip(x, digits)], dtype="float64")
+
+
+def round_float(x: Column, digits: int) -> Column:
+    """Round a double half-even on its exact binary value, as Python's
+    ``round`` does (so 1/160 gives 0.0063 at four places and 0.125 gives
+    0.12 at two).  Spark's ``bround`` rounds the shortest decimal form
+    instead, which differs on such values.  Meant for small, already
+    aggregated results such as per-batch rates."""
+    return _round_binary_half_even(x.cast("double"), F.lit(digits))

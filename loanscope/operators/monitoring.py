@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanscope.functions.columns import is_absent, utc_date
+from loanscope.functions.columns import is_absent, round_float, utc_date
 from loanscope.policy import DEFAULT, Policy
 
 METRIC_COLUMNS = [
@@ -51,12 +51,12 @@ def metric_columns(policy: Policy = DEFAULT) -> list[Column]:
         F.col("total_records").cast("long").alias("total_records"),
         F.col("accepted_records").cast("long").alias("accepted_records"),
         F.col("rejected_records").cast("long").alias("rejected_records"),
-        F.bround(_ratio(F.col("accepted_records"), total), 4).alias("acceptance_rate"),
-        F.bround(rej, 4).alias("rejection_rate"),
+        round_float(_ratio(F.col("accepted_records"), total), 4).alias("acceptance_rate"),
+        round_float(rej, 4).alias("rejection_rate"),
         F.col("strong_error_count"),
         F.col("soft_warning_count"),
-        F.bround(soft, 4).alias("soft_warning_rate"),
-        F.bround(100.0 - policy.rejection_weight * rej - policy.soft_weight * soft, 2)
+        round_float(soft, 4).alias("soft_warning_rate"),
+        round_float(100.0 - policy.rejection_weight * rej - policy.soft_weight * soft, 2)
         .alias("overall_quality_score"),
     ]
 
