@@ -235,3 +235,104 @@ def rejected(labelled: DataFrame) -> DataFrame:
 
 def history_ids_of(loans: DataFrame) -> DataFrame:
     return loans.select("disbursement_id")
+
+
+# Equivalent SQL (DuckDB dialect) of the gate, over ``incoming_loans`` and
+# ``loan_transactions`` registered under their own names.  ``GATE_SQL_CTES``
+# defines ``landed`` (one row per batch_id, row_index), ``log`` (the error
+# log) and ``lab`` (landed rows with ``has_strong`` and ``has_soft_warning``).
+_SQL_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\p{Z}]"
+_SQL_NUMBER = rf"{_SQL_WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_SQL_WS}*"
+_SQL_TOKENS = ", ".join(f"'{t}'" for t in [
+    "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None",
+    "<NA>", "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"])
+
+
+def _sql_absent(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_SQL_TOKENS}))"
+
+
+def _sql_missing(c: str) -> str:
+    return f"({_sql_absent(c)} OR regexp_full_match({c}, '{_SQL_WS}*'))"
+
+
+def _sql_number(c: str) -> str:
+    value = f"TRY_CAST(regexp_extract({c}, '^{_SQL_NUMBER}$', 1) AS DOUBLE)"
+    return (f"(CASE WHEN NOT {_sql_absent(c)} AND regexp_full_match({c}, '{_SQL_NUMBER}')"
+            f" AND isfinite({value}) THEN {value} END)")
+
+
+def _sql_rule(rule: str, field: str, code: str, cond: str, source: str = "landed") -> str:
+    message = MESSAGES[code].format(field=field)
+    return (f"SELECT batch_id, row_index, loan_id, disbursement_id, '{rule}' AS rule_type, "
+            f"'{field}' AS field, '{code}' AS error_code, '{message}' AS error_message "
+            f"FROM {source} WHERE {cond}")
+
+
+_SQL_RULES = [
+    *[_sql_rule("strong", c, "MISSING_REQUIRED_FIELD", _sql_missing(c)) for c in REQUIRED_FIELDS],
+    _sql_rule("strong", "disbursement_amount", "INVALID_AMOUNT",
+              f"{_sql_number('disbursement_amount')} <= 0"),
+    _sql_rule("strong", "disbursement_amount", "INVALID_AMOUNT_TYPE",
+              f"NOT {_sql_absent('disbursement_amount')} "
+              f"AND {_sql_number('disbursement_amount')} IS NULL"),
+    _sql_rule("strong", "interest_rate", "INVALID_INTEREST_RATE",
+              f"({_sql_number('interest_rate')} <= 0 OR {_sql_number('interest_rate')} > 0.36)"),
+    _sql_rule("strong", "interest_rate", "INVALID_INTEREST_RATE_TYPE",
+              f"NOT {_sql_absent('interest_rate')} AND {_sql_number('interest_rate')} IS NULL"),
+    _sql_rule("strong", "disbursement_id", "INVALID_DISBURSEMENT_ID_FORMAT",
+              f"NOT {_sql_absent('disbursement_id')} "
+              "AND NOT regexp_full_match(disbursement_id, 'DISB[0-9]{14}')"),
+    _sql_rule("strong", "disbursement_id", "DUPLICATE_IN_BATCH", "copies > 1", "landed_ids"),
+    _sql_rule("strong", "disbursement_id", "DUPLICATE_WITH_HISTORY",
+              f"NOT {_sql_missing('disbursement_id')} AND disbursement_id IN "
+              "(SELECT disbursement_id FROM loan_transactions)"),
+    _sql_rule("soft", "region", "MISSING_OPTIONAL_FIELD", _sql_missing("region")),
+]
+
+GATE_SQL_CTES = f"""
+WITH landed AS (
+  SELECT DISTINCT ON (batch_id, row_index) * FROM incoming_loans
+),
+landed_ids AS (
+  SELECT l.*, c.copies FROM landed l JOIN (
+    SELECT batch_id, disbursement_id, count(*) AS copies FROM landed
+    WHERE NOT {_sql_missing('disbursement_id')} GROUP BY batch_id, disbursement_id
+  ) c USING (batch_id, disbursement_id)
+),
+log AS (
+  {(chr(10) + '  UNION ALL ').join(_SQL_RULES)}
+),
+lab AS (
+  SELECT l.*,
+         coalesce(s.strong, false) AS has_strong, coalesce(s.soft, false) AS has_soft_warning
+  FROM landed l LEFT JOIN (
+    SELECT batch_id, row_index, bool_or(rule_type = 'strong') AS strong,
+           bool_or(rule_type = 'soft') AS soft
+    FROM log GROUP BY batch_id, row_index
+  ) s USING (batch_id, row_index)
+)
+"""
+
+_SQL_FIELDS = ", ".join(schemas.LOAN_FIELDS)
+
+VALIDATION_ERROR_LOG_SQL = GATE_SQL_CTES + f"""
+SELECT {", ".join(ERROR_LOG_COLUMNS)} FROM log
+"""
+
+ACCEPTED_LOANS_SQL = GATE_SQL_CTES + f"""
+SELECT batch_id, row_index, {_SQL_FIELDS}, 'accepted' AS validation_status, has_soft_warning
+FROM lab WHERE NOT has_strong
+"""
+
+REJECTED_LOANS_SQL = GATE_SQL_CTES + f"""
+SELECT batch_id, row_index, {_SQL_FIELDS}, 'rejected' AS validation_status
+FROM lab WHERE has_strong
+"""
+
+VALIDATE_INCOMING_BATCHES_SQL = GATE_SQL_CTES + f"""
+SELECT batch_id, row_index, {_SQL_FIELDS},
+       CASE WHEN has_strong THEN 'rejected' ELSE 'accepted' END AS validation_status,
+       has_soft_warning
+FROM lab
+"""

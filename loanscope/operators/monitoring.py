@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.functions.columns import is_absent, round_float, utc_date
+from loanscope.operators import gate
 from loanscope.policy import DEFAULT, Policy
 
 METRIC_COLUMNS = [
@@ -231,3 +232,104 @@ def monthly_report(labelled: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "has_issues",
         (F.col("soft_warning_count") > 0).alias("has_soft_warnings"),
     )
+
+
+# Equivalent SQL (DuckDB dialect) of the monitoring queries, built on the
+# gate's SQL.  Batch rates and scores use half-even rounding, like
+# ``round_float``.
+def _metrics_sql(key: str, source: str) -> str:
+    return f"""
+SELECT {key}, count(*) AS total_records,
+       count(*) FILTER (WHERE NOT has_strong) AS accepted_records,
+       count(*) FILTER (WHERE has_strong) AS rejected_records,
+       round_even(count(*) FILTER (WHERE NOT has_strong) / count(*), 4) AS acceptance_rate,
+       round_even(count(*) FILTER (WHERE has_strong) / count(*), 4) AS rejection_rate,
+       coalesce(sum(n_strong), 0) AS strong_error_count,
+       coalesce(sum(n_soft), 0) AS soft_warning_count,
+       round_even(count(*) FILTER (WHERE has_soft_warning) / count(*), 4) AS soft_warning_rate,
+       round_even(100 - 70 * (count(*) FILTER (WHERE has_strong) / count(*))
+                 - 10 * (count(*) FILTER (WHERE has_soft_warning) / count(*)), 2)
+         AS overall_quality_score
+FROM (SELECT lab.*, c.n_strong, c.n_soft FROM {source} lab LEFT JOIN (
+        SELECT batch_id, row_index, count(*) FILTER (WHERE rule_type = 'strong') AS n_strong,
+               count(*) FILTER (WHERE rule_type = 'soft') AS n_soft
+        FROM log GROUP BY ALL) c USING (batch_id, row_index))
+GROUP BY {key}
+"""
+
+
+BATCH_QUALITY_METRICS_SQL = gate.GATE_SQL_CTES + _metrics_sql("batch_id", "lab")
+
+ISSUE_SUMMARY_SQL = gate.GATE_SQL_CTES + """
+SELECT batch_id, rule_type, field, error_code, count(*) AS issue_count FROM log
+GROUP BY ALL ORDER BY batch_id, issue_count DESC, rule_type, field, error_code
+"""
+
+BATCH_SUMMARY_SQL = gate.GATE_SQL_CTES + """
+SELECT batch_id, count(*) AS total_records,
+       count(*) FILTER (WHERE NOT has_strong) AS accepted_records,
+       count(*) FILTER (WHERE has_strong) AS rejected_records,
+       round(100.0 * count(*) FILTER (WHERE has_strong) / count(*), 2) AS rejection_rate_pct
+FROM lab GROUP BY batch_id
+"""
+
+REJECTION_BY_SOURCE_SQL = gate.GATE_SQL_CTES + f"""
+SELECT CASE WHEN NOT {gate._sql_absent('source_system')} THEN source_system END
+         AS source_system,
+       count(*) AS total_records, count(*) FILTER (WHERE has_strong) AS rejected_records,
+       round(100.0 * count(*) FILTER (WHERE has_strong) / count(*), 2) AS rejection_rate_pct
+FROM lab GROUP BY 1 ORDER BY rejection_rate_pct DESC
+"""
+
+ISSUES_BY_CODE_SQL = gate.GATE_SQL_CTES + """
+SELECT rule_type, error_code, count(*) AS issue_count FROM log
+GROUP BY ALL ORDER BY rule_type, error_code
+"""
+
+TOP_STRONG_ISSUE_SQL = gate.GATE_SQL_CTES + """
+SELECT count(*) AS strong_error_count,
+       coalesce((SELECT error_code FROM log WHERE rule_type = 'strong' GROUP BY error_code
+                 ORDER BY count(*) DESC, error_code LIMIT 1), 'N/A') AS top_strong_code
+FROM log WHERE rule_type = 'strong'
+"""
+
+QUALITY_ASSESSMENT_SQL = gate.GATE_SQL_CTES + """
+SELECT coalesce(count(*) FILTER (WHERE has_strong) / nullif(count(*), 0), 0) AS rejection_rate,
+       CASE WHEN coalesce(count(*) FILTER (WHERE has_strong) / nullif(count(*), 0), 0) >= 0.10
+            THEN 'high'
+            WHEN count(*) FILTER (WHERE has_strong) > 0 THEN 'small' ELSE 'none' END
+         AS rejection_tier,
+       (SELECT count(*) > 0 FROM log) AS has_issues,
+       (SELECT count(*) > 0 FROM log WHERE rule_type = 'soft') AS has_soft_warnings
+FROM lab
+"""
+
+KEY_OBSERVATIONS_SQL = gate.GATE_SQL_CTES + """
+, issues AS (SELECT rule_type, field, error_code, count(*) AS issue_count FROM log GROUP BY ALL)
+SELECT 'top_issue' AS kind,
+       row_number() OVER (ORDER BY issue_count DESC, rule_type, field, error_code)::INT
+         AS rank, rule_type, field, error_code, issue_count
+FROM issues QUALIFY rank <= 3
+UNION ALL
+SELECT 'duplicate_risk', NULL, NULL, NULL, NULL, NULL
+WHERE EXISTS (SELECT 1 FROM issues WHERE error_code LIKE '%DUPLICATE%')
+UNION ALL
+SELECT 'capture_gap', NULL, NULL, NULL, NULL, NULL
+WHERE EXISTS (SELECT 1 FROM issues WHERE error_code LIKE '%MISSING_REQUIRED_FIELD%')
+UNION ALL
+SELECT 'no_issues', NULL, NULL, NULL, NULL, NULL WHERE NOT EXISTS (SELECT 1 FROM issues)
+"""
+
+MONTHLY_QUALITY_REPORT_SQL = gate.GATE_SQL_CTES + """
+, months AS (SELECT batch_id, strftime(timezone('UTC', min(ingested_at)), '%Y-%m') AS month
+             FROM landed GROUP BY batch_id),
+lab_m AS (SELECT lab.*, months.month FROM lab JOIN months USING (batch_id)),
+m AS (""" + _metrics_sql("month", "lab_m") + """)
+SELECT m.*,
+       CASE WHEN rejected_records / total_records >= 0.10 THEN 'high'
+            WHEN rejected_records > 0 THEN 'small' ELSE 'none' END AS rejection_tier,
+       EXISTS (SELECT 1 FROM log JOIN months USING (batch_id) WHERE months.month = m.month)
+         AS has_issues,
+       soft_warning_count > 0 AS has_soft_warnings
+FROM m
+"""
