@@ -173,3 +173,71 @@ def constraint_shape(tables: dict[str, DataFrame]) -> DataFrame:
         checks += [(f"len_{col}", F.char_length(col) > n) for col, n in lengths.items()]
         frames.append(_failures(tables[table], table, checks).select(*OUT))
     return _union(frames)
+
+
+# Equivalent SQL (DuckDB dialect) of the constraint audits, generated from the
+# same declarations, over the core tables registered under their own names.
+def _sql_concat(cols: list[str]) -> str:
+    return " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+
+
+def _sql_key(table: str) -> str:
+    return _sql_concat(schemas.ROW_KEYS[table])
+
+
+def _sql_failures(checks: dict[str, list[tuple[str, str]]], value: bool = False) -> str:
+    selects = []
+    for table, items in checks.items():
+        for name, failed in items:
+            extra = f", CAST({name.removeprefix('chk_')} AS VARCHAR) AS value" if value else ""
+            selects.append(f"SELECT '{table}' AS table_name, '{name}' AS constraint_name, "
+                           f"{_sql_key(table)} AS row_key{extra} FROM {table} WHERE {failed}")
+    return "\nUNION ALL\n".join(selects)
+
+
+CONSTRAINT_NOT_NULL_SQL = _sql_failures({
+    table: [(f"not_null_{f.name}", f"{f.name} IS NULL") for f in schema.fields
+            if f.name not in schemas.NULLABLE.get(table, set())]
+    for table, schema in schemas.CORE_TABLES.items()})
+
+CONSTRAINT_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{name}' AS constraint_name, "
+    f"{_sql_concat(cols)} AS row_key, count(*) AS occurrence_count FROM {table} WHERE "
+    f"{' AND '.join(f'{c} IS NOT NULL' for c in cols)} GROUP BY ALL HAVING count(*) > 1"
+    for table, name, cols in UNIQUE_KEYS)
+
+CONSTRAINT_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, 'fk_loan_id' AS constraint_name, {_sql_key(table)} AS row_key, "
+    f"loan_id FROM {table} WHERE loan_id IS NOT NULL AND loan_id NOT IN "
+    "(SELECT loan_id FROM loan_transactions WHERE loan_id IS NOT NULL)"
+    for table in CHILD_TABLES)
+
+_SQL_RANGES = {
+    "loan_transactions": [("disbursement_amount", "> 0"), ("term_months", "> 0"),
+                          ("interest_rate", "> 0 AND interest_rate <= 0.36")],
+    "repayment_schedule": [(c, ">= 0") for c in [
+        "due_principal", "paid_principal", "due_interest", "paid_interest", "overdue_days",
+        "overdue_interest_due", "overdue_interest_paid"]],
+    "repayment_transactions": [("repayment_total_amount", "> 0"), ("repayment_principal", ">= 0"),
+                               ("repayment_interest", ">= 0"),
+                               ("repayment_overdue_interest", ">= 0")],
+    "accounting_entries": [("debit_amount", ">= 0"), ("credit_amount", ">= 0")],
+    "loan_transfers": [("face_value", "> 0"), ("transfer_price", "> 0"),
+                       ("discount_rate", ">= 0 AND discount_rate < 1")],
+}
+
+CONSTRAINT_RANGE_SQL = _sql_failures({
+    table: [(f"chk_{c}", f"NOT coalesce({c} {cond}, true)") for c, cond in items]
+    for table, items in _SQL_RANGES.items()})
+
+CONSTRAINT_DOMAIN_SQL = _sql_failures({
+    table: [(f"chk_{c}", f"{c} IS NOT NULL AND {c} NOT IN "
+             f"({', '.join(repr(v) for v in values)})") for c, values in domains.items()]
+    for table, domains in schemas.DOMAINS.items()}, value=True)
+
+CONSTRAINT_SHAPE_SQL = _sql_failures({
+    table: ([("chk_disbursement_id_format",
+              "disbursement_id IS NOT NULL AND disbursement_id NOT LIKE 'DISB______________'")]
+            if table == "loan_transactions" else [])
+    + [(f"len_{c}", f"length({c}) > {n}") for c, n in lengths.items()]
+    for table, lengths in schemas.STRING_LENGTHS.items()})
