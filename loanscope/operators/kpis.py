@@ -124,3 +124,19 @@ def lifecycle_counts(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit("overdue_installments").alias("metric"),
         F.lit(None).cast("string").alias("category"), "value"))
     return reduce(DataFrame.unionByName, parts)
+
+
+LIFECYCLE_COUNTS_SQL = """
+SELECT 'rows' AS metric, 'loan_transactions' AS category, count(*) AS value
+FROM loan_transactions
+UNION ALL SELECT 'rows', 'repayment_schedule', count(*) FROM repayment_schedule
+UNION ALL SELECT 'rows', 'repayment_transactions', count(*) FROM repayment_transactions
+UNION ALL SELECT 'rows', 'accounting_entries', count(*) FROM accounting_entries
+UNION ALL SELECT 'rows', 'loan_transfers', count(*) FROM loan_transfers
+UNION ALL SELECT 'loan_status', loan_status, count(*) FROM loan_transactions GROUP BY ALL
+UNION ALL SELECT 'payment_status', payment_status, count(*) FROM repayment_transactions
+          GROUP BY ALL
+UNION ALL SELECT 'transfer_type', transfer_type, count(*) FROM loan_transfers GROUP BY ALL
+UNION ALL SELECT 'overdue_installments', NULL, count(*) FILTER (WHERE installment_overdue_flag)
+          FROM repayment_schedule
+"""
