@@ -340,3 +340,176 @@ def vintage_loss_curve(book: DataFrame, outcomes: DataFrame, policy: Policy = DE
         F.try_divide(F.col("charged_off").cast("double"), F.col("disbursed").cast("double"))
         .alias("cumulative_loss_rate"),
     ).orderBy("vintage", "months_on_book")
+
+
+# Equivalent SQL (DuckDB dialect) of the servicing chain as of 2026-05-04, over
+# ``loan_transactions``, ``repayment_transactions`` and ``transfer_terms``.
+# Money is carried in integer cents and rounded half-even by integer
+# arithmetic, so the statements are exact.
+def _sql_half_even(num: str, den: str) -> str:
+    """Half-even rounding of num / den for a positive integer ``den``."""
+    a = f"abs({num})"
+    q, r = f"({a} // ({den}))", f"({a} % ({den}))"
+    bump = f"(CASE WHEN 2 * {r} > ({den}) OR (2 * {r} = ({den}) AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"(sign({num}) * ({q} + {bump}))"
+
+
+def _sql_money(cents: str) -> str:
+    return f"(CAST({cents} AS DECIMAL(18, 0)) * 0.01)"
+
+
+SERVICING_SQL_CTES = f"""
+WITH loans AS (
+  SELECT * FROM (SELECT DISTINCT * FROM loan_transactions)
+  QUALIFY count(*) OVER (PARTITION BY loan_id) = 1
+),
+terms AS (
+  SELECT loan_id, term_months AS term, interest_rate, accounting_date, transaction_date,
+         disbursement_amount, region,
+         CAST(disbursement_amount * 100 AS BIGINT) AS amt,
+         CAST(interest_rate * 10000 AS BIGINT) AS bp
+  FROM loans WHERE term_months > 0
+),
+regular AS (
+  SELECT *, {_sql_half_even('amt', 'term')} AS p, {_sql_half_even('amt * bp', '120000')} AS i
+  FROM terms
+),
+schedule AS (
+  SELECT r.*, n AS installment_no,
+         CAST(accounting_date + to_months(n) AS DATE) AS due_date,
+         CASE WHEN n = term THEN amt - (term - 1) * p ELSE p END AS due_p
+  FROM regular r, unnest(range(1, term + 1)) AS u(n)
+),
+paid AS (
+  SELECT loan_id, CAST(sum(repayment_principal) * 100 AS BIGINT) AS tp,
+         CAST(sum(repayment_interest) * 100 AS BIGINT) AS ti
+  FROM (SELECT DISTINCT ON (repayment_transaction_id) * FROM repayment_transactions
+        ORDER BY repayment_transaction_id, ingested_at)
+  WHERE payment_status = 'successful' AND loan_id IS NOT NULL GROUP BY loan_id
+),
+allocated AS (
+  SELECT s.*,
+         least(due_p, greatest(coalesce(tp, 0) - (installment_no - 1) * p, 0)) AS paid_p,
+         least(i, greatest(coalesce(ti, 0) - (installment_no - 1) * i, 0)) AS paid_i
+  FROM schedule s LEFT JOIN paid USING (loan_id)
+),
+accrued AS (
+  SELECT *, paid_p >= due_p AND paid_i >= i AS settled,
+         NOT (paid_p >= due_p AND paid_i >= i) AND due_date < DATE '2026-05-04'
+           AND due_p - paid_p > 0 AS overdue
+  FROM allocated
+),
+aged AS (
+  SELECT *, CASE WHEN overdue THEN DATE '2026-05-04' - due_date ELSE 0 END AS days,
+         CASE WHEN overdue THEN {_sql_half_even('(due_p - paid_p) * bp * 15 * (DATE ' + "'2026-05-04'" + ' - due_date)', '36500000')}
+              ELSE 0 END AS penalty,
+         bool_or(overdue) OVER (PARTITION BY loan_id) AS loan_overdue
+  FROM accrued
+),
+outcomes AS (
+  SELECT loan_id,
+         CASE WHEN bool_and(settled) THEN 'closed'
+              WHEN max(days) >= 120 THEN 'written_off'
+              WHEN max(days) > 0 THEN 'defaulted' ELSE 'active' END AS loan_status,
+         max(days) AS max_overdue_days,
+         min(due_date) FILTER (WHERE days >= 120) + 120 AS co_date,
+         sum(greatest(due_p - paid_p, 0)) + sum(penalty) AS co_cents
+  FROM aged GROUP BY loan_id
+)
+"""
+
+BUILD_SCHEDULE_SQL = SERVICING_SQL_CTES + f"""
+SELECT loan_id, installment_no, due_date, false AS loan_overdue_flag,
+       false AS installment_overdue_flag, false AS installment_settled_flag,
+       {_sql_money('due_p')} AS due_principal, 0.00 AS paid_principal,
+       {_sql_money('i')} AS due_interest, 0.00 AS paid_interest, 0 AS overdue_days,
+       0.00 AS overdue_interest_due, 0.00 AS overdue_interest_paid
+FROM schedule
+"""
+
+BUILD_SCHEDULE_DECLINING_SQL = SERVICING_SQL_CTES + f"""
+SELECT loan_id, installment_no, due_date, {_sql_money('due_p')} AS due_principal,
+       {_sql_money(_sql_half_even('(amt - (installment_no - 1) * p) * bp', '120000'))}
+         AS due_interest,
+       {_sql_money('amt - (installment_no - 1) * p')} AS outstanding_principal
+FROM schedule
+"""
+
+ALLOCATE_PAYMENTS_SQL = SERVICING_SQL_CTES + f"""
+SELECT loan_id, installment_no, due_date, {_sql_money('due_p')} AS due_principal,
+       {_sql_money('paid_p')} AS paid_principal, {_sql_money('i')} AS due_interest,
+       {_sql_money('paid_i')} AS paid_interest, paid_p >= due_p AND paid_i >= i
+         AS installment_settled_flag
+FROM allocated
+"""
+
+ACCRUE_OVERDUE_SQL = SERVICING_SQL_CTES + f"""
+SELECT loan_id, installment_no, due_date, settled AS installment_settled_flag,
+       overdue AS installment_overdue_flag, days AS overdue_days,
+       {_sql_money('penalty')} AS overdue_interest_due
+FROM aged
+"""
+
+FLAG_OVERDUE_LOANS_SQL = SERVICING_SQL_CTES + """
+SELECT loan_id, installment_no, overdue AS installment_overdue_flag,
+       loan_overdue AS loan_overdue_flag
+FROM aged
+"""
+
+LOAN_STATUS_SQL = SERVICING_SQL_CTES + """
+SELECT loan_id, loan_status, max_overdue_days FROM outcomes
+"""
+
+CHARGE_OFFS_SQL = SERVICING_SQL_CTES + f"""
+SELECT loan_id, co_date AS charge_off_date, {_sql_money('co_cents')} AS charge_off_amount
+FROM outcomes WHERE loan_status = 'written_off'
+"""
+
+PRICE_TRANSFERS_SQL = SERVICING_SQL_CTES + f"""
+, single AS (SELECT * FROM transfer_terms QUALIFY count(*) OVER (PARTITION BY loan_id) = 1),
+sales AS (
+  SELECT o.loan_id, o.loan_status, s.lag_days, s.counterparty, s.discount_rate,
+         CAST(s.discount_rate * 10000 AS BIGINT) AS dbp,
+         CASE WHEN o.loan_status = 'written_off'
+              THEN CASE WHEN coalesce(o.co_cents, 0) = 0 THEN t.amt ELSE o.co_cents END
+              ELSE t.amt END AS face,
+         CASE WHEN o.loan_status = 'written_off' THEN o.co_date + s.lag_days
+              ELSE t.accounting_date + s.lag_days END AS transfer_date
+  FROM outcomes o JOIN single s USING (loan_id) JOIN terms t USING (loan_id)
+  WHERE o.loan_status = 'defaulted'
+     OR (o.loan_status = 'written_off' AND o.co_date IS NOT NULL)
+)
+SELECT printf('TRF%06d', row_number() OVER (ORDER BY loan_id)) AS transfer_id, loan_id,
+       transfer_date, CASE WHEN loan_status = 'written_off' THEN 'NPL' ELSE 'ABS' END
+         AS transfer_type,
+       {_sql_money('face')} AS face_value,
+       {_sql_money(_sql_half_even('face * (10000 - dbp)', '10000'))} AS transfer_price,
+       discount_rate, counterparty
+FROM sales
+"""
+
+
+def _servicing_legs_sql() -> dict[str, str]:
+    from loanscope.operators.ledger import _sql_legs
+    inst = "printf('%02d', installment_no)"
+    interest = _sql_legs(
+        f"(SELECT *, 'ACCRUAL_' || loan_id || '_' || {inst} AS txn, {_sql_money('i')} AS amount "
+        "FROM schedule)", "txn", "interest_accrual", ("due_date", "due_date"),
+        [("DR", "1320", "amount", "0.00"), ("CR", "4610", "0.00", "amount")])
+    overdue = _sql_legs(
+        f"(SELECT *, 'OD_ACCRUAL_' || loan_id || '_' || {inst} AS txn, "
+        f"{_sql_money('penalty')} AS amount FROM aged WHERE penalty > 0)", "txn",
+        "overdue_interest_accrual", ("due_date", "due_date"),
+        [("DR", "1321", "amount", "0.00"), ("CR", "4611", "0.00", "amount")])
+    charge = _sql_legs(
+        f"(SELECT loan_id, co_date, 'CHARGEOFF_' || loan_id AS txn, {_sql_money('co_cents')} "
+        "AS amount FROM outcomes WHERE loan_status = 'written_off')", "txn", "charge_off",
+        ("co_date", "co_date"), [("DR", "7111", "amount", "0.00"), ("CR", "1301", "0.00", "amount")])
+    return {"post_interest": SERVICING_SQL_CTES + interest,
+            "post_overdue_interest": SERVICING_SQL_CTES + overdue,
+            "post_charge_offs": SERVICING_SQL_CTES + charge}
+
+
+POST_INTEREST_SQL = _servicing_legs_sql()["post_interest"]
+POST_OVERDUE_INTEREST_SQL = _servicing_legs_sql()["post_overdue_interest"]
+POST_CHARGE_OFFS_SQL = _servicing_legs_sql()["post_charge_offs"]
