@@ -140,3 +140,78 @@ UNION ALL SELECT 'transfer_type', transfer_type, count(*) FROM loan_transfers GR
 UNION ALL SELECT 'overdue_installments', NULL, count(*) FILTER (WHERE installment_overdue_flag)
           FROM repayment_schedule
 """
+
+
+def _pass_rates_sql(loan_filter: str, entry_filter: str) -> str:
+    return f"""
+ledger AS (
+  SELECT count(*) AS txns,
+         count(*) FILTER (WHERE net IS DISTINCT FROM 0 OR diff IS DISTINCT FROM 0) AS bad_txns
+  FROM (SELECT transaction_id, sum(signed_amount) AS net,
+               sum(debit_amount) - sum(credit_amount) AS diff
+        FROM accounting_entries WHERE {entry_filter} GROUP BY transaction_id)
+),
+sched AS (
+  SELECT count(DISTINCT l.loan_id) AS loans,
+         count(DISTINCT l.loan_id) FILTER (
+           WHERE (s.t - l.disbursement_amount) IS DISTINCT FROM 0) AS bad_loans
+  FROM (SELECT * FROM loan_transactions WHERE {loan_filter}) l
+  LEFT JOIN (SELECT loan_id, sum(due_principal) AS t FROM repayment_schedule GROUP BY loan_id) s
+    ON l.loan_id = s.loan_id
+)
+"""
+
+
+def _kpi_sql() -> str:
+    from loanscope.operators.gate import GATE_SQL_CTES
+    return GATE_SQL_CTES + ", " + _pass_rates_sql("true", "true") + """,
+b AS (
+  SELECT batch_id, count(*) FILTER (WHERE has_strong) / count(*) AS rej,
+         count(*) FILTER (WHERE has_soft_warning) / count(*) AS soft
+  FROM lab GROUP BY batch_id
+)
+SELECT batch_id, 'quality_score' AS kpi, 100 - 70 * rej - 10 * soft AS value, 95.0 AS target,
+       100 - 70 * rej - 10 * soft >= 95 AS met FROM b
+UNION ALL SELECT batch_id, 'rejection_rate', rej, 0.05, rej < 0.05 FROM b
+UNION ALL SELECT batch_id, 'soft_warning_rate', soft, 0.10, soft < 0.10 FROM b
+UNION ALL SELECT NULL, 'ledger_pass_rate',
+       CASE WHEN txns > 0 THEN 1 - bad_txns / txns ELSE 1.0 END, 1.0,
+       CASE WHEN txns > 0 THEN 1 - bad_txns / txns ELSE 1.0 END >= 1.0 FROM ledger
+UNION ALL SELECT NULL, 'schedule_pass_rate',
+       CASE WHEN loans > 0 THEN 1 - bad_loans / loans ELSE 1.0 END, 1.0,
+       CASE WHEN loans > 0 THEN 1 - bad_loans / loans ELSE 1.0 END >= 1.0 FROM sched
+"""
+
+
+def _monthly_monitoring_sql() -> str:
+    from loanscope.operators.gate import GATE_SQL_CTES
+    cut = "DATE '2026-05-31'"
+    return GATE_SQL_CTES + ", " + _pass_rates_sql(f"accounting_date <= {cut}",
+                                                  f"accounting_date <= {cut}") + f""",
+firsts AS (SELECT batch_id, CAST(timezone('UTC', min(ingested_at)) AS DATE) AS d
+           FROM landed GROUP BY batch_id),
+rows AS (SELECT lab.* FROM lab JOIN firsts USING (batch_id) WHERE d <= {cut}),
+flags AS (
+  SELECT r.batch_id, r.row_index, r.has_strong, r.has_soft_warning,
+         EXISTS (SELECT 1 FROM log WHERE log.batch_id = r.batch_id
+                 AND log.row_index = r.row_index AND error_code = 'MISSING_REQUIRED_FIELD') AS miss,
+         EXISTS (SELECT 1 FROM log WHERE log.batch_id = r.batch_id
+                 AND log.row_index = r.row_index
+                 AND error_code IN ('DUPLICATE_IN_BATCH', 'DUPLICATE_WITH_HISTORY')) AS dup
+  FROM rows r
+)
+SELECT {cut} AS month_end,
+       coalesce(count(*) FILTER (WHERE miss) / nullif(count(*), 0), 0) AS missing_rate,
+       coalesce(count(*) FILTER (WHERE dup) / nullif(count(*), 0), 0) AS duplicate_rate,
+       coalesce(count(*) FILTER (WHERE has_strong) / nullif(count(*), 0), 0) AS rejection_rate,
+       round_even(100 - 70 * coalesce(count(*) FILTER (WHERE has_strong) / nullif(count(*), 0), 0)
+                  - 10 * coalesce(count(*) FILTER (WHERE has_soft_warning)
+                                  / nullif(count(*), 0), 0), 2) AS quality_score,
+       (SELECT coalesce(bad_txns / nullif(txns, 0), 0) FROM ledger) AS ledger_mismatch_rate,
+       (SELECT coalesce(bad_loans / nullif(loans, 0), 0) FROM sched) AS schedule_mismatch_rate
+FROM flags
+"""
+
+
+KPI_TARGETS_SQL = _kpi_sql()
+MONTHLY_MONITORING_SQL = _monthly_monitoring_sql()

@@ -145,3 +145,17 @@ def reconcile_summary(results: dict[str, DataFrame]) -> DataFrame:
 def sample_failures(df: DataFrame, key: list[str], n: int = 10) -> DataFrame:
     """Up to ``n`` failing rows, lowest key first (a top-k, not a full sort)."""
     return df.orderBy(*key).limit(n)
+
+
+RECONCILE_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT 'principal_balance' AS check_name, (SELECT count(*) FROM ({RECONCILE_PRINCIPAL_SQL}))
+    AS issue_count
+  UNION ALL SELECT 'accounting_balance', (SELECT count(*) FROM ({RECONCILE_LEDGER_SQL}))
+  UNION ALL SELECT 'repayment_amount', (SELECT count(*) FROM ({RECONCILE_PAYMENTS_SQL}))
+  UNION ALL SELECT 'schedule_overpayment', (SELECT count(*) FROM ({RECONCILE_OVERPAYMENT_SQL}))
+)
+SELECT check_name, issue_count, issue_count = 0 AS passed FROM c
+UNION ALL
+SELECT 'overall', sum(issue_count), sum(issue_count) = 0 FROM c
+"""

@@ -513,3 +513,14 @@ def _servicing_legs_sql() -> dict[str, str]:
 POST_INTEREST_SQL = _servicing_legs_sql()["post_interest"]
 POST_OVERDUE_INTEREST_SQL = _servicing_legs_sql()["post_overdue_interest"]
 POST_CHARGE_OFFS_SQL = _servicing_legs_sql()["post_charge_offs"]
+
+SERVICE_PORTFOLIO_SQL = SERVICING_SQL_CTES + f"""
+SELECT l.loan_id, l.disbursement_id, l.customer_id, l.source_system, l.transaction_date,
+       l.accounting_date, l.disbursement_amount, l.interest_rate, l.term_months,
+       coalesce(o.loan_status, l.loan_status) AS loan_status, l.region,
+       CASE WHEN o.loan_id IS NULL THEN l.charge_off_date ELSE o.co_date END AS charge_off_date,
+       CASE WHEN o.loan_id IS NULL THEN l.charge_off_amount
+            WHEN o.loan_status = 'written_off' THEN {_sql_money('o.co_cents')} END
+         AS charge_off_amount
+FROM loans l LEFT JOIN outcomes o USING (loan_id)
+"""
