@@ -465,7 +465,7 @@ SELECT loan_id, co_date AS charge_off_date, {_sql_money('co_cents')} AS charge_o
 FROM outcomes WHERE loan_status = 'written_off'
 """
 
-PRICE_TRANSFERS_SQL = SERVICING_SQL_CTES + f"""
+_PRICED_SQL_CTES = f"""
 , single AS (SELECT * FROM transfer_terms QUALIFY count(*) OVER (PARTITION BY loan_id) = 1),
 sales AS (
   SELECT o.loan_id, o.loan_status, s.lag_days, s.counterparty, s.discount_rate,
@@ -478,14 +478,20 @@ sales AS (
   FROM outcomes o JOIN single s USING (loan_id) JOIN terms t USING (loan_id)
   WHERE o.loan_status = 'defaulted'
      OR (o.loan_status = 'written_off' AND o.co_date IS NOT NULL)
+),
+priced AS (
+  SELECT printf('TRF%06d', row_number() OVER (ORDER BY loan_id)) AS transfer_id, loan_id,
+         transfer_date, CASE WHEN loan_status = 'written_off' THEN 'NPL' ELSE 'ABS' END
+           AS transfer_type,
+         {_sql_money('face')} AS face_value,
+         {_sql_money(_sql_half_even('face * (10000 - dbp)', '10000'))} AS transfer_price,
+         discount_rate, counterparty
+  FROM sales
 )
-SELECT printf('TRF%06d', row_number() OVER (ORDER BY loan_id)) AS transfer_id, loan_id,
-       transfer_date, CASE WHEN loan_status = 'written_off' THEN 'NPL' ELSE 'ABS' END
-         AS transfer_type,
-       {_sql_money('face')} AS face_value,
-       {_sql_money(_sql_half_even('face * (10000 - dbp)', '10000'))} AS transfer_price,
-       discount_rate, counterparty
-FROM sales
+"""
+
+PRICE_TRANSFERS_SQL = SERVICING_SQL_CTES + _PRICED_SQL_CTES + """
+SELECT * FROM priced
 """
 
 
@@ -524,3 +530,37 @@ SELECT l.loan_id, l.disbursement_id, l.customer_id, l.source_system, l.transacti
          AS charge_off_amount
 FROM loans l LEFT JOIN outcomes o USING (loan_id)
 """
+
+
+
+def _journal_sql() -> str:
+    from loanscope.operators import ledger
+    legs = _servicing_legs_sql()
+    parts = [legs[k][len(SERVICING_SQL_CTES):] for k in
+             ["post_interest", "post_overdue_interest", "post_charge_offs"]]
+    parts.append(ledger._sql_legs(
+        "loans", "disbursement_id", "disbursement", ("transaction_date", "accounting_date"),
+        [("DR", "1301", "disbursement_amount", "0.00"),
+         ("CR", "1002", "0.00", "disbursement_amount")]))
+    parts.append(ledger.POST_REPAYMENTS_SQL)
+    transfers = [
+        ("DR_BANK", "1002", "transfer_price", "0.00", "true"),
+        ("CR_LOAN", "1301", "0.00", "face_value", "true"),
+        ("DR_LOSS", "7120", "face_value - transfer_price", "0.00", "transfer_price < face_value"),
+        ("CR_GAIN", "6013", "0.00", "transfer_price - face_value", "transfer_price > face_value"),
+    ]
+    for name, account, debit, credit, where in transfers:
+        parts.append(ledger._sql_legs("priced", "transfer_id", "loan_transfer",
+                                      ("transfer_date", "transfer_date"),
+                                      [(name, account, debit, credit)], where))
+    union = "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+    return SERVICING_SQL_CTES + _PRICED_SQL_CTES + f"""
+SELECT entry_id, transaction_id, loan_id, transaction_type, transaction_date, accounting_date,
+       account_code, account_name, CAST(debit_amount AS DECIMAL(25, 2)) AS debit_amount,
+       CAST(credit_amount AS DECIMAL(25, 2)) AS credit_amount,
+       CAST(signed_amount AS DECIMAL(25, 2)) AS signed_amount
+FROM ({union})
+"""
+
+
+JOURNAL_SQL = _journal_sql()
