@@ -336,3 +336,37 @@ SELECT batch_id, row_index, {_SQL_FIELDS},
        has_soft_warning
 FROM lab
 """
+
+# The error log when batches are validated one after another in arrival order
+# (first ingested_at, then batch_id) and accepted ids join the history.
+_SQL_LOCAL_RULES = [r for r in _SQL_RULES if "DUPLICATE_WITH_HISTORY" not in r]
+_SQL_ARRIVAL_HISTORY = _sql_rule(
+    "strong", "disbursement_id", "DUPLICATE_WITH_HISTORY",
+    f"NOT {_sql_missing('disbursement_id')} AND (disbursement_id IN "
+    "(SELECT disbursement_id FROM loan_transactions) OR first_clean < batch_rank)",
+    "ranked")
+
+STREAM_VALIDATE_INCOMING_SQL = GATE_SQL_CTES.replace("log AS (", "all_rules AS (", 1) + f"""
+, local_log AS (
+  {(chr(10) + '  UNION ALL ').join(_SQL_LOCAL_RULES)}
+),
+order_of AS (
+  SELECT batch_id, dense_rank() OVER (ORDER BY min(ingested_at), batch_id) AS batch_rank
+  FROM landed GROUP BY batch_id
+),
+clean AS (
+  SELECT l.disbursement_id, min(o.batch_rank) AS first_clean
+  FROM landed l JOIN order_of o USING (batch_id)
+  WHERE NOT {_sql_missing('l.disbursement_id')} AND NOT EXISTS (
+    SELECT 1 FROM local_log g WHERE g.batch_id = l.batch_id AND g.row_index = l.row_index
+      AND g.rule_type = 'strong')
+  GROUP BY l.disbursement_id
+),
+ranked AS (
+  SELECT l.*, o.batch_rank, c.first_clean
+  FROM landed l JOIN order_of o USING (batch_id) LEFT JOIN clean c USING (disbursement_id)
+)
+SELECT {", ".join(ERROR_LOG_COLUMNS)} FROM local_log
+UNION ALL
+{_SQL_ARRIVAL_HISTORY}
+"""

@@ -91,3 +91,14 @@ def test_history_load_is_idempotent_and_incremental(spark):
     assert first == again
     stored = Tables(spark, base).loan_transactions.select("disbursement_id").distinct().count()
     assert len({r.disbursement_id for r in first}) > stored
+
+
+def test_arrival_order_labelling_matches_sql(spark):
+    from loanscope.operators.gate import STREAM_VALIDATE_INCOMING_SQL
+    from tests.conftest import assert_same_rows, duck
+    for scale in ["sf0.01", "odd"]:
+        base = os.path.join(data_root(), scale)
+        t = Tables(spark, base)
+        lab = gate.label_in_arrival_order(gate.distinct_landed(t.incoming_loans),
+                                          gate.history_ids_of(t.loan_transactions))
+        assert_same_rows(gate.error_log(lab), duck(base), STREAM_VALIDATE_INCOMING_SQL)
