@@ -56,3 +56,38 @@ def merge_accepted(loans: DataFrame, accepted: DataFrame, batch_firsts: DataFram
         loans.select("disbursement_id").filter(F.col("disbursement_id").isNotNull()).distinct(),
         "disbursement_id", "left_anti").select(*BOOK_COLUMNS)
     return stored.unionByName(new)
+
+
+def _history_sql() -> str:
+    from loanscope.operators.gate import GATE_SQL_CTES, _SQL_NUMBER, _SQL_WS
+    def number(c: str, dtype: str) -> str:
+        return (f"CASE WHEN regexp_full_match({c}, '{_SQL_NUMBER}') THEN "
+                f"TRY_CAST(regexp_extract({c}, '^{_SQL_NUMBER}$', 1) AS {dtype}) END")
+
+    def date(c: str) -> str:
+        return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST({c} AS DATE) END")
+
+    integer = (f"CASE WHEN regexp_full_match(term_months, '{_SQL_WS}*[+-]?[0-9]+{_SQL_WS}*') "
+               f"THEN TRY_CAST(regexp_extract(term_months, '[+-]?[0-9]+') AS INTEGER) END")
+    return GATE_SQL_CTES + f"""
+, firsts AS (SELECT batch_id, min(ingested_at) AS f FROM incoming_loans GROUP BY batch_id),
+earliest AS (
+  SELECT DISTINCT ON (disbursement_id) lab.*
+  FROM lab JOIN firsts USING (batch_id) WHERE NOT has_strong
+  ORDER BY disbursement_id, f, batch_id, row_index
+)
+SELECT DISTINCT loan_id, disbursement_id, customer_id, source_system, transaction_date,
+       accounting_date, disbursement_amount, interest_rate, term_months, loan_status, region
+FROM loan_transactions
+UNION ALL
+SELECT loan_id, disbursement_id, customer_id, source_system, {date('transaction_date')},
+       {date('accounting_date')}, {number('disbursement_amount', 'DECIMAL(15, 2)')},
+       {number('interest_rate', 'DECIMAL(6, 4)')}, {integer}, loan_status, region
+FROM earliest
+WHERE disbursement_id NOT IN (SELECT disbursement_id FROM loan_transactions
+                              WHERE disbursement_id IS NOT NULL)
+"""
+
+
+LOAD_ACCEPTED_INTO_HISTORY_SQL = _history_sql()

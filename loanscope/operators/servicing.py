@@ -564,3 +564,35 @@ FROM ({union})
 
 
 JOURNAL_SQL = _journal_sql()
+
+
+OUTSTANDING_BY_VINTAGE_REGION_SQL = SERVICING_SQL_CTES + f"""
+SELECT strftime(transaction_date, '%Y-%m') AS vintage, region,
+       count(DISTINCT loan_id) AS loan_count, {_sql_money('sum(due_p)')} AS scheduled_principal,
+       {_sql_money('sum(due_p - paid_p)')} AS outstanding_principal,
+       {_sql_money('coalesce(sum(due_p - paid_p) FILTER (WHERE overdue), 0)')}
+         AS overdue_principal
+FROM aged GROUP BY ALL ORDER BY vintage, region
+"""
+
+VINTAGE_LOSS_CURVE_SQL = SERVICING_SQL_CTES + f"""
+, book AS (SELECT loan_id, date_trunc('month', transaction_date) AS v, disbursement_amount
+           FROM loans),
+pools AS (SELECT v, count(*) AS loan_count, sum(disbursement_amount) AS disbursed
+          FROM book GROUP BY v),
+lost AS (SELECT b.v, date_diff('month', b.v, date_trunc('month', o.co_date)) AS mob,
+                sum(o.co_cents) AS cents
+         FROM book b JOIN outcomes o USING (loan_id) WHERE o.loan_status = 'written_off'
+         GROUP BY ALL),
+grid AS (SELECT p.*, m FROM pools p,
+         unnest(range(0, greatest(date_diff('month', v, DATE '2026-05-01'), 0) + 1)) AS u(m)),
+curve AS (
+  SELECT grid.*, coalesce(sum(lost.cents) OVER (PARTITION BY grid.v ORDER BY m
+                                                ROWS UNBOUNDED PRECEDING), 0) AS cum
+  FROM grid LEFT JOIN lost ON lost.v = grid.v AND lost.mob = grid.m
+)
+SELECT strftime(v, '%Y-%m') AS vintage, CAST(m AS INTEGER) AS months_on_book, loan_count,
+       disbursed, {_sql_money('cum')} AS charged_off,
+       {_sql_money('cum')}::DOUBLE / disbursed::DOUBLE AS cumulative_loss_rate
+FROM curve ORDER BY vintage, months_on_book
+"""
