@@ -367,3 +367,21 @@ def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
         F.avg(F.col("is_bad").cast("double")).alias("actual_bad_rate"),
         F.count(F.lit(1)).alias("loan_count"),
     ).orderBy("bin")
+
+
+RISK_FEATURES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM loan_transactions),
+lv AS (SELECT coalesce(list(region ORDER BY region)[2:], []) AS levels
+       FROM (SELECT DISTINCT region FROM l WHERE region IS NOT NULL))
+SELECT loan_id,
+       CASE WHEN loan_status IN ('defaulted', 'written_off') THEN 1 ELSE 0 END AS is_bad,
+       disbursement_amount::DOUBLE AS disbursement_amount,
+       interest_rate::DOUBLE AS interest_rate, term_months,
+       disbursement_amount::DOUBLE / nullif(term_months, 0)::DOUBLE AS monthly_payment,
+       CASE WHEN source_system = 'partner_platform' THEN 1 ELSE 0 END AS is_partner,
+       map_from_entries(list_transform(levels, lambda x: {'k': x,
+         'v': CASE WHEN region = x THEN 1 ELSE 0 END})) AS region_dummies,
+       disbursement_amount IS NOT NULL AND interest_rate IS NOT NULL
+         AND term_months IS NOT NULL AND nullif(term_months, 0) IS NOT NULL AS trainable
+FROM l, lv
+"""

@@ -177,3 +177,25 @@ def conform(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     conformed = tagged.filter(F.size("failed_columns") == 0).drop("failed_columns", "raw")
     quarantined = tagged.filter(F.size("failed_columns") > 0).select("raw.*", "failed_columns")
     return conformed, quarantined
+
+
+def _sql_type(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.DecimalType):
+        return f"DECIMAL({dtype.precision}, {dtype.scale})"
+    return {T.StringType: "VARCHAR", T.DateType: "DATE", T.IntegerType: "INTEGER",
+            T.BooleanType: "BOOLEAN", T.LongType: "BIGINT"}[type(dtype)]
+
+
+def _conform_sql() -> str:
+    parts = []
+    for table, schema in schemas.CORE_TABLES.items():
+        ok = " AND ".join(f"({f.name} IS NULL OR TRY_CAST({f.name} AS {_sql_type(f.dataType)}) "
+                          "IS NOT NULL)" for f in schema.fields)
+        parts.append(f"SELECT '{table}' AS table_name, count(*) AS rows_read, "
+                     f"count(*) FILTER (WHERE {ok}) AS rows_conformed, "
+                     f"count(*) FILTER (WHERE NOT ({ok})) AS rows_quarantined FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Equivalent SQL (DuckDB dialect) of the conform job's counts.
+CONFORM_CORE_TABLES_SQL = _conform_sql()
