@@ -115,3 +115,23 @@ def test_scored_portfolio_figures_agree(spark):
     assert sum(r.loan_count for r in risk.calibration(scored).collect()) == n
     assert scored.filter((F.col("default_prob") < 0) | (F.col("default_prob") > 1)).count() == 0
     scored.unpersist()
+
+
+def test_prediction_and_grade_laws(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    pred = plans.predict_default(spark, base).collect()
+    assert all(r.predicted_bad == int(r.default_prob >= 0.35) for r in pred)
+    split = plans.stratified_split(spark, base).collect()
+    assert len(pred) == sum(1 for r in split if r.is_test)
+    edges = [(0.35, "A – Low Risk"), (0.45, "B – Moderate Risk"), (0.55, "C – Elevated Risk")]
+    for r in plans.score_portfolio(spark, base).collect():
+        want = next((g for e, g in edges if r.default_prob <= e), "D – High Risk")
+        assert r.risk_grade == want
+    ranking = plans.coefficient_ranking(spark, base).collect()
+    assert sorted(r.rank for r in ranking) == list(range(1, len(ranking) + 1))
+    assert sum(r.is_strongest_positive for r in ranking) <= 1
+    assert sum(r.is_strongest_negative for r in ranking) <= 1
+    c = plans.confusion(spark, base).collect()[0]
+    assert c.tn + c.fp + c.fn + c.tp == len(pred)
+    auc = plans.roc_auc(spark, base).collect()[0].auc
+    assert 0.5 < auc <= 1.0
