@@ -15,7 +15,7 @@ from loanscope.functions.columns import utc_date
 from loanscope.operators import gate, monitoring
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
-from loanscope.sources.tables import Tables, write_and_read, write_table
+from loanscope.sources.tables import Tables, read_incoming_csv, write_and_read, write_table
 
 
 def labelled(spark: SparkSession, base: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -73,7 +73,23 @@ def landing_dates(lab: DataFrame) -> DataFrame:
 
 
 def run_gate(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT) -> DataFrame:
-    """The whole gate job: validate every landed batch and publish its outputs.
+    """The whole gate job over the stored ``incoming_loans`` table (see
+    :func:`publish_gate`)."""
+    t = Tables(spark, base)
+    return publish_gate(t.incoming_loans, t.loan_transactions, out, policy)
+
+
+def run_gate_on_csv(spark: SparkSession, landed: str, base: str, out: str,
+                    policy: Policy = DEFAULT) -> DataFrame:
+    """The whole gate job over headed CSV batch files (one batch per file, the
+    batch id in the file name), checked against the stored loan book."""
+    incoming = read_incoming_csv(spark, landed)
+    return publish_gate(incoming, Tables(spark, base).loan_transactions, out, policy)
+
+
+def publish_gate(incoming: DataFrame, loans: DataFrame, out: str,
+                 policy: Policy = DEFAULT) -> DataFrame:
+    """Validate every landed batch and publish the outputs.
 
     Writes ``accepted``, ``rejected``, ``error_log``, ``batch_metrics`` and
     ``issue_summary`` under ``out``, each partitioned by landing date.  Only the
@@ -83,7 +99,7 @@ def run_gate(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT)
 
     Returns the labelled batch read back from the written outputs.
     """
-    lab = labelled(spark, base, policy)
+    lab = gate.label(incoming, gate.history_ids_of(loans), policy)
     lab = lab.join(landing_dates(lab), "batch_id").persist(StorageLevel.MEMORY_AND_DISK)
     dates = lab.select("batch_id", "landing_date").distinct()
     try:

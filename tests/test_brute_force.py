@@ -205,3 +205,53 @@ def test_status_charge_off_and_sales_match_plain_python(spark):
             for k, (loan_id, date, kind, face, term) in enumerate(sales)]
     got_sales = sorted(tuple(r) for r in service_plans.price_transfers(spark, base).collect())
     assert got_sales == want
+
+
+def test_allocation_on_random_loans_and_payment_orders(spark):
+    """Random loans with payments split, repeated, shuffled and overpaid: the
+    closed form equals the oldest-first loop for every installment."""
+    import random
+
+    from loanscope import schemas
+    from loanscope.operators import servicing as sv
+
+    rng = random.Random(11)
+    loans, pays = [], []
+    day = dt.date(2025, 1, 31)
+    for k in range(150):
+        amount = Decimal(rng.randint(1, 4_000_000)) / 100
+        rate = Decimal(rng.randint(1, 3600)) / 10000
+        term = rng.choice([1, 2, 3, 6, 12, 18, 24, 36])
+        loan_id = f"L{k:04d}"
+        loans.append((loan_id, f"DISB20250131{k:06d}", "C", "internal_core", day, day, amount,
+                      rate, term, "active", "CA", None, None))
+        for j in range(rng.randint(0, 8)):
+            p = Decimal(rng.randint(0, int(amount * 100 // max(term, 1)) * 2)) / 100
+            i = Decimal(rng.randint(0, 20000)) / 100
+            status = rng.choice(["successful", "successful", "failed", "reversed"])
+            at = dt.datetime(2025, 2, 1) + dt.timedelta(days=rng.randint(0, 400))
+            pays.append((f"P{k}-{j}", loan_id, at.date(), at.date(), p + i, p, i, Decimal("0"),
+                         status, at))
+    rng.shuffle(pays)
+    loans_df = spark.createDataFrame(loans, schemas.LOAN_TRANSACTIONS)
+    pays_df = spark.createDataFrame(pays + pays[:20], schemas.REPAYMENT_FEED)
+    got = {(r.loan_id, r.installment_no): (r.paid_principal, r.paid_interest)
+           for r in sv.allocate(sv.expand_schedule(sv.serviceable_loans(loans_df)),
+                                sv.payment_totals(pays_df)).collect()}
+    by_loan = defaultdict(list)
+    for p in pays:
+        if p[8] == "successful":
+            by_loan[p[1]].append(p)
+    for loan_id, _, _, _, _, _, amount, rate, term, *_ in loans:
+        reg_p, reg_i = cents(amount / term), cents(amount * rate / 12)
+        due_p = [reg_p] * (term - 1) + [amount - (term - 1) * reg_p]
+        paid_p, paid_i = [Decimal("0")] * term, [Decimal("0")] * term
+        for p in by_loan[loan_id]:
+            left_p, left_i = p[5], p[6]
+            for n in range(term):
+                take = min(due_p[n] - paid_p[n], left_p)
+                paid_p[n], left_p = paid_p[n] + take, left_p - take
+                take = min(reg_i - paid_i[n], left_i)
+                paid_i[n], left_i = paid_i[n] + take, left_i - take
+        for n in range(term):
+            assert got[(loan_id, n + 1)] == (paid_p[n], paid_i[n]), (loan_id, n + 1)

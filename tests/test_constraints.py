@@ -92,3 +92,25 @@ def test_csv_batches_are_numbered_by_position(spark):
     rows = read_incoming_csv(spark, folder).collect()
     got = sorted((r.batch_id, r.row_index, r.loan_id) for r in rows)
     assert got == [(7, i, f"LN7{i}") for i in range(5)] + [(8, i, f"LN8{i}") for i in range(3)]
+
+
+def test_gate_job_over_csv_batches(spark):
+    from loanscope.plans import gate as gate_plans
+    from tests.conftest import data_root
+    folder = tempfile.mkdtemp(prefix="landed-")
+    header = ",".join(schemas.LOAN_FIELDS)
+    rows = {
+        1: ["LN1,DISB20260501000001,C,internal_core,2026-05-01,2026-05-01,1000,0.1,12,active,CA",
+            "LN2,DISB20260501000001,C,internal_core,2026-05-01,2026-05-01,1000,0.1,12,active,CA",
+            "LN3,DISB20260501000003,C,internal_core,2026-05-01,2026-05-01,-5,0.1,12,active,"],
+        2: ["LN4,DISB20260502000004,C,partner_platform,2026-05-02,2026-05-02,900,0.2,6,active,NY"],
+    }
+    for batch, lines in rows.items():
+        with open(os.path.join(folder, f"batch_{batch}.csv"), "w") as f:
+            f.write("\n".join([header] + lines) + "\n")
+    out = tempfile.mkdtemp(prefix="gate-out-")
+    base = os.path.join(data_root(), "sf0.001")
+    lab = {(r.batch_id, r.row_index): r for r in
+           gate_plans.run_gate_on_csv(spark, folder, base, out).collect()}
+    assert [lab[(1, i)].validation_status for i in range(3)] == ["rejected"] * 3
+    assert lab[(1, 2)].has_soft_warning and lab[(2, 0)].validation_status == "accepted"
