@@ -22,6 +22,38 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
 
 
+# Settings the jobs are designed for on a cluster: adaptive execution sizes
+# shuffle partitions from the data and splits skewed join partitions, the
+# RocksDB state store keeps streaming deduplication state off the JVM heap,
+# and output files are capped so a month partition of the journal is written
+# as many moderate files.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.files.maxRecordsPerFile": "20000000",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def cluster_session(app_name: str = "loanscope",
+                    shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with :data:`CLUSTER_CONF` applied.  ``spark.checkpoint.dir``
+    and the master come from the cluster's own configuration."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in CLUSTER_CONF.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
