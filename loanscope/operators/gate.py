@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loanscope import schemas
 from loanscope.functions.columns import (
     DISBURSEMENT_ID_PATTERN,
+    NA_TOKENS,
     is_absent,
     is_missing,
     parse_number,
@@ -243,9 +244,7 @@ def history_ids_of(loans: DataFrame) -> DataFrame:
 # log) and ``lab`` (landed rows with ``has_strong`` and ``has_soft_warning``).
 _SQL_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\p{Z}]"
 _SQL_NUMBER = rf"{_SQL_WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_SQL_WS}*"
-_SQL_TOKENS = ", ".join(f"'{t}'" for t in [
-    "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None",
-    "<NA>", "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"])
+_SQL_TOKENS = ", ".join(f"'{t}'" for t in NA_TOKENS)
 
 
 def _sql_absent(c: str) -> str:
