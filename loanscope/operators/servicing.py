@@ -596,3 +596,75 @@ SELECT strftime(v, '%Y-%m') AS vintage, CAST(m AS INTEGER) AS months_on_book, lo
        {_sql_money('cum')}::DOUBLE / disbursed::DOUBLE AS cumulative_loss_rate
 FROM curve ORDER BY vintage, months_on_book
 """
+
+
+ROLL_BUCKETS = ["Current", "1-30 DPD", "31-60 DPD", "61-90 DPD", "91-120 DPD", "120+ DPD",
+                "Paid off"]
+
+
+def month_end_delinquency(loans: DataFrame, payments: DataFrame,
+                          policy: Policy = DEFAULT) -> DataFrame:
+    """Each loan's days past due at every month end from its first month to the
+    last month end before the as-of date, with the payments made by then.
+
+    Allocation is oldest first and all regular installments are equal, so the
+    oldest installment still owing principal is ``floor(P / p) + 1`` for
+    principal repaid ``P`` and regular installment ``p``; its age is the
+    loan's days past due.  No installment rows are generated: the grid is one
+    row per loan and month end.
+    """
+    book = serviceable_loans(loans).filter(
+        (F.col("term_months") > 0) & (F.col("disbursement_amount") > 0)
+    ).withColumn("_p", money(F.col("disbursement_amount") / F.col("term_months")))
+    last = F.last_day(F.add_months(F.lit(policy.as_of), -1))
+    first = F.last_day("accounting_date")
+    grid = book.filter(first <= last).select(
+        "loan_id", "accounting_date", "disbursement_amount", "term_months", "_p",
+        F.explode(F.sequence(F.trunc("accounting_date", "month"), F.trunc(last, "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("_month"),
+    ).withColumn("month_end", F.last_day("_month")).drop("_month")
+    paid = (
+        unique_payments(payments)
+        .filter((F.col("payment_status") == "successful") & F.col("loan_id").isNotNull())
+        .groupBy("loan_id", F.last_day("transaction_date").alias("_paid_month"))
+        .agg(F.sum("repayment_principal").alias("_paid"))
+    )
+    # A payment dated before a loan's first month end counts from that month end.
+    firsts = book.select("loan_id", first.alias("_first"))
+    paid = paid.join(firsts, "loan_id").select(
+        "loan_id", F.greatest("_paid_month", "_first").alias("month_end"), "_paid")
+    paid = paid.groupBy("loan_id", "month_end").agg(F.sum("_paid").alias("_paid"))
+    to_date = Window.partitionBy("loan_id").orderBy("month_end").rowsBetween(
+        Window.unboundedPreceding, 0)
+    state = grid.join(paid, ["loan_id", "month_end"], "left").withColumn(
+        "principal_paid", F.coalesce(F.sum("_paid").over(to_date), F.lit(0)))
+    oldest = F.least(F.floor(F.col("principal_paid") / F.col("_p")) + 1, F.col("term_months"))
+    due = F.add_months("accounting_date", oldest.cast("int"))
+    paid_off = F.col("principal_paid") >= F.col("disbursement_amount")
+    dpd = F.when(paid_off, F.lit(None)).when(due < F.col("month_end"),
+                                              F.datediff("month_end", due)).otherwise(0)
+    bucket = (F.when(paid_off, "Paid off").when(F.col("dpd") == 0, "Current")
+              .when(F.col("dpd") <= 30, "1-30 DPD").when(F.col("dpd") <= 60, "31-60 DPD")
+              .when(F.col("dpd") <= 90, "61-90 DPD").when(F.col("dpd") <= 120, "91-120 DPD")
+              .otherwise("120+ DPD"))
+    return state.withColumn("dpd", dpd.cast("int")).withColumn("bucket", bucket).select(
+        "loan_id", "month_end", "principal_paid", "dpd", "bucket")
+
+
+def delinquency_roll_rates(states: DataFrame) -> DataFrame:
+    """Loans moving between delinquency buckets from one month end to the next.
+
+    The previous month's bucket comes from a window per loan (one row per
+    month on book), so no loan's history is gathered beyond its own rows.
+    """
+    prev = Window.partitionBy("loan_id").orderBy("month_end")
+    moves = states.withColumn("from_bucket", F.lag("bucket").over(prev)).filter(
+        F.col("from_bucket").isNotNull())
+    counts = moves.groupBy(F.date_format("month_end", "yyyy-MM").alias("month"),
+                           "from_bucket", F.col("bucket").alias("to_bucket")).agg(
+        F.count(F.lit(1)).alias("loan_count"))
+    totals = Window.partitionBy("month", "from_bucket")
+    # The counts have at most months x buckets x buckets rows.
+    return counts.withColumn(
+        "roll_rate", F.col("loan_count") / F.sum("loan_count").over(totals)
+    ).orderBy("month", "from_bucket", "to_bucket")

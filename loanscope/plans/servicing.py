@@ -167,3 +167,9 @@ def vintage_loss_curve(spark: SparkSession, base: str) -> DataFrame:
     schedule = sv.serviced_schedule(t.loan_transactions, t.repayment_transactions)
     return sv.vintage_loss_curve(sv.serviceable_loans(t.loan_transactions),
                                  sv.loan_outcomes(schedule))
+
+
+def delinquency_roll_rates(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    states = sv.month_end_delinquency(t.loan_transactions, t.repayment_transactions)
+    return sv.delinquency_roll_rates(states)

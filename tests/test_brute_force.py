@@ -255,3 +255,75 @@ def test_allocation_on_random_loans_and_payment_orders(spark):
                 paid_i[n], left_i = paid_i[n] + take, left_i - take
         for n in range(term):
             assert got[(loan_id, n + 1)] == (paid_p[n], paid_i[n]), (loan_id, n + 1)
+
+
+def month_ends(start: dt.date, end: dt.date):
+    y, m = start.year, start.month
+    while True:
+        last = dt.date(y, m, calendar.monthrange(y, m)[1])
+        if last > end:
+            return
+        yield last
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+
+
+def test_month_end_delinquency_matches_loop(spark):
+    from loanscope.operators import servicing as sv
+    base = os.path.join(data_root(), "sf0.001")
+    t = Tables(spark, base)
+    groups = defaultdict(set)
+    rows_of = {}
+    for r in t.loan_transactions.collect():
+        groups[r.loan_id].add(tuple(r))
+        rows_of[r.loan_id] = r
+    first = {}
+    for r in sorted(t.repayment_transactions.collect(), key=lambda r: r.ingested_at):
+        first.setdefault(r.repayment_transaction_id, r)
+    pays = defaultdict(list)
+    for r in first.values():
+        if r.payment_status == "successful" and r.loan_id is not None:
+            pays[r.loan_id].append(r)
+    end = dt.date(2026, 4, 30)
+    want = {}
+    for loan_id, versions in groups.items():
+        row = rows_of[loan_id]
+        if len(versions) != 1 or row.term_months <= 0 or row.disbursement_amount <= 0:
+            continue
+        term, amount = row.term_months, row.disbursement_amount
+        p = cents(amount / term)
+        due = [p] * (term - 1) + [amount - (term - 1) * p]
+        for m in month_ends(row.accounting_date, end):
+            paid = sum((x.repayment_principal for x in pays[loan_id]
+                        if month_ends_cover(x.transaction_date, m)), Decimal("0"))
+            if paid >= amount:
+                want[(loan_id, m)] = "Paid off"
+                continue
+            left, oldest = paid, term
+            for n in range(term):
+                if left < due[n]:
+                    oldest = n + 1
+                    break
+                left -= due[n]
+            due_date = add_months(row.accounting_date, oldest)
+            days = (m - due_date).days if due_date < m else 0
+            want[(loan_id, m)] = bucket_of(days)
+    got = {(r.loan_id, r.month_end): r.bucket
+           for r in sv.month_end_delinquency(t.loan_transactions, t.repayment_transactions)
+           .collect()}
+    assert got == want
+
+
+def month_ends_cover(paid_on: dt.date, month_end: dt.date) -> bool:
+    """A payment counts at every month end from the end of its own month on."""
+    return dt.date(paid_on.year, paid_on.month,
+                   calendar.monthrange(paid_on.year, paid_on.month)[1]) <= month_end
+
+
+def bucket_of(days: int) -> str:
+    if days == 0:
+        return "Current"
+    for edge, name in [(30, "1-30 DPD"), (60, "31-60 DPD"), (90, "61-90 DPD"),
+                       (120, "91-120 DPD")]:
+        if days <= edge:
+            return name
+    return "120+ DPD"

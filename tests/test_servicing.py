@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import defaultdict
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -154,3 +155,11 @@ def test_vintage_loss_curve_ends_at_total_charge_offs(spark):
     for a, b in zip(curve, curve[1:]):
         if a.vintage == b.vintage:
             assert b.charged_off >= a.charged_off
+
+
+def test_roll_rates_sum_to_one_per_starting_bucket(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    totals = defaultdict(float)
+    for r in plans.delinquency_roll_rates(spark, base).collect():
+        totals[(r.month, r.from_bucket)] += r.roll_rate
+    assert totals and all(abs(v - 1.0) < 1e-9 for v in totals.values())
