@@ -242,22 +242,22 @@ def history_ids_of(loans: DataFrame) -> DataFrame:
 # ``loan_transactions`` registered under their own names.  ``GATE_SQL_CTES``
 # defines ``landed`` (one row per batch_id, row_index), ``log`` (the error
 # log) and ``lab`` (landed rows with ``has_strong`` and ``has_soft_warning``).
-_SQL_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\p{Z}]"
-_SQL_NUMBER = rf"{_SQL_WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_SQL_WS}*"
+SQL_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\p{Z}]"
+SQL_NUMBER = rf"{SQL_WS}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){SQL_WS}*"
 _SQL_TOKENS = ", ".join(f"'{t}'" for t in NA_TOKENS)
 
 
-def _sql_absent(c: str) -> str:
+def sql_absent(c: str) -> str:
     return f"({c} IS NULL OR {c} IN ({_SQL_TOKENS}))"
 
 
 def _sql_missing(c: str) -> str:
-    return f"({_sql_absent(c)} OR regexp_full_match({c}, '{_SQL_WS}*'))"
+    return f"({sql_absent(c)} OR regexp_full_match({c}, '{SQL_WS}*'))"
 
 
 def _sql_number(c: str) -> str:
-    value = f"TRY_CAST(regexp_extract({c}, '^{_SQL_NUMBER}$', 1) AS DOUBLE)"
-    return (f"(CASE WHEN NOT {_sql_absent(c)} AND regexp_full_match({c}, '{_SQL_NUMBER}')"
+    value = f"TRY_CAST(regexp_extract({c}, '^{SQL_NUMBER}$', 1) AS DOUBLE)"
+    return (f"(CASE WHEN NOT {sql_absent(c)} AND regexp_full_match({c}, '{SQL_NUMBER}')"
             f" AND isfinite({value}) THEN {value} END)")
 
 
@@ -273,14 +273,14 @@ _SQL_RULES = [
     _sql_rule("strong", "disbursement_amount", "INVALID_AMOUNT",
               f"{_sql_number('disbursement_amount')} <= 0"),
     _sql_rule("strong", "disbursement_amount", "INVALID_AMOUNT_TYPE",
-              f"NOT {_sql_absent('disbursement_amount')} "
+              f"NOT {sql_absent('disbursement_amount')} "
               f"AND {_sql_number('disbursement_amount')} IS NULL"),
     _sql_rule("strong", "interest_rate", "INVALID_INTEREST_RATE",
               f"({_sql_number('interest_rate')} <= 0 OR {_sql_number('interest_rate')} > 0.36)"),
     _sql_rule("strong", "interest_rate", "INVALID_INTEREST_RATE_TYPE",
-              f"NOT {_sql_absent('interest_rate')} AND {_sql_number('interest_rate')} IS NULL"),
+              f"NOT {sql_absent('interest_rate')} AND {_sql_number('interest_rate')} IS NULL"),
     _sql_rule("strong", "disbursement_id", "INVALID_DISBURSEMENT_ID_FORMAT",
-              f"NOT {_sql_absent('disbursement_id')} "
+              f"NOT {sql_absent('disbursement_id')} "
               "AND NOT regexp_full_match(disbursement_id, 'DISB[0-9]{14}')"),
     _sql_rule("strong", "disbursement_id", "DUPLICATE_IN_BATCH", "copies > 1", "landed_ids"),
     _sql_rule("strong", "disbursement_id", "DUPLICATE_WITH_HISTORY",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanscope import schemas
 from loanscope.functions.columns import NUMBER_PATTERN
+from loanscope.operators.gate import GATE_SQL_CTES, SQL_NUMBER, SQL_WS
 
 BOOK_COLUMNS = schemas.LOAN_FIELDS
 
@@ -59,16 +60,15 @@ def merge_accepted(loans: DataFrame, accepted: DataFrame, batch_firsts: DataFram
 
 
 def _history_sql() -> str:
-    from loanscope.operators.gate import GATE_SQL_CTES, _SQL_NUMBER, _SQL_WS
     def number(c: str, dtype: str) -> str:
-        return (f"CASE WHEN regexp_full_match({c}, '{_SQL_NUMBER}') THEN "
-                f"TRY_CAST(regexp_extract({c}, '^{_SQL_NUMBER}$', 1) AS {dtype}) END")
+        return (f"CASE WHEN regexp_full_match({c}, '{SQL_NUMBER}') THEN "
+                f"TRY_CAST(regexp_extract({c}, '^{SQL_NUMBER}$', 1) AS {dtype}) END")
 
     def date(c: str) -> str:
         return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                 f"THEN TRY_CAST({c} AS DATE) END")
 
-    integer = (f"CASE WHEN regexp_full_match(term_months, '{_SQL_WS}*[+-]?[0-9]+{_SQL_WS}*') "
+    integer = (f"CASE WHEN regexp_full_match(term_months, '{SQL_WS}*[+-]?[0-9]+{SQL_WS}*') "
                f"THEN TRY_CAST(regexp_extract(term_months, '[+-]?[0-9]+') AS INTEGER) END")
     return GATE_SQL_CTES + f"""
 , firsts AS (SELECT batch_id, min(ingested_at) AS f FROM incoming_loans GROUP BY batch_id),

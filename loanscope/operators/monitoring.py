@@ -274,7 +274,7 @@ FROM lab GROUP BY batch_id
 """
 
 REJECTION_BY_SOURCE_SQL = gate.GATE_SQL_CTES + f"""
-SELECT CASE WHEN NOT {gate._sql_absent('source_system')} THEN source_system END
+SELECT CASE WHEN NOT {gate.sql_absent('source_system')} THEN source_system END
          AS source_system,
        count(*) AS total_records, count(*) FILTER (WHERE has_strong) AS rejected_records,
        round(100.0 * count(*) FILTER (WHERE has_strong) / count(*), 2) AS rejection_rate_pct

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from loanscope import schemas
 from loanscope.functions.columns import money
 from loanscope.functions.ordering import number_rows
+from loanscope.operators import ledger
 from loanscope.operators.audit import unique_payments
 from loanscope.policy import DEFAULT, Policy
 
@@ -496,18 +497,17 @@ SELECT * FROM priced
 
 
 def _servicing_legs_sql() -> dict[str, str]:
-    from loanscope.operators.ledger import _sql_legs
     inst = "printf('%02d', installment_no)"
-    interest = _sql_legs(
+    interest = ledger.sql_legs(
         f"(SELECT *, 'ACCRUAL_' || loan_id || '_' || {inst} AS txn, {_sql_money('i')} AS amount "
         "FROM schedule)", "txn", "interest_accrual", ("due_date", "due_date"),
         [("DR", "1320", "amount", "0.00"), ("CR", "4610", "0.00", "amount")])
-    overdue = _sql_legs(
+    overdue = ledger.sql_legs(
         f"(SELECT *, 'OD_ACCRUAL_' || loan_id || '_' || {inst} AS txn, "
         f"{_sql_money('penalty')} AS amount FROM aged WHERE penalty > 0)", "txn",
         "overdue_interest_accrual", ("due_date", "due_date"),
         [("DR", "1321", "amount", "0.00"), ("CR", "4611", "0.00", "amount")])
-    charge = _sql_legs(
+    charge = ledger.sql_legs(
         f"(SELECT loan_id, co_date, 'CHARGEOFF_' || loan_id AS txn, {_sql_money('co_cents')} "
         "AS amount FROM outcomes WHERE loan_status = 'written_off')", "txn", "charge_off",
         ("co_date", "co_date"), [("DR", "7111", "amount", "0.00"), ("CR", "1301", "0.00", "amount")])
@@ -534,11 +534,10 @@ FROM loans l LEFT JOIN outcomes o USING (loan_id)
 
 
 def _journal_sql() -> str:
-    from loanscope.operators import ledger
     legs = _servicing_legs_sql()
     parts = [legs[k][len(SERVICING_SQL_CTES):] for k in
              ["post_interest", "post_overdue_interest", "post_charge_offs"]]
-    parts.append(ledger._sql_legs(
+    parts.append(ledger.sql_legs(
         "loans", "disbursement_id", "disbursement", ("transaction_date", "accounting_date"),
         [("DR", "1301", "disbursement_amount", "0.00"),
          ("CR", "1002", "0.00", "disbursement_amount")]))
@@ -550,7 +549,7 @@ def _journal_sql() -> str:
         ("CR_GAIN", "6013", "0.00", "transfer_price - face_value", "transfer_price > face_value"),
     ]
     for name, account, debit, credit, where in transfers:
-        parts.append(ledger._sql_legs("priced", "transfer_id", "loan_transfer",
+        parts.append(ledger.sql_legs("priced", "transfer_id", "loan_transfer",
                                       ("transfer_date", "transfer_date"),
                                       [(name, account, debit, credit)], where))
     union = "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)

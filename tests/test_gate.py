@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanscope import schemas
 from loanscope.operators import gate, monitoring
+from loanscope.plans import gate as plans
+from tests.conftest import data_root
 
 
 def valid_row(i: int) -> dict:
@@ -168,9 +171,6 @@ def test_arrival_order_history(spark):
 
 
 def test_gate_job_outputs_agree_with_the_labelling(spark):
-    import os
-    from loanscope.plans import gate as plans
-    from tests.conftest import data_root
     base = os.path.join(data_root(), "sf0.01")
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
     out = f"{ckpt}/gate-test-{os.getpid()}"
