@@ -39,6 +39,8 @@ CLUSTER_CONF = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpointed intermediate data is removed once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
