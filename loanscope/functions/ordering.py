@@ -41,15 +41,21 @@ def cumulative_sums(df: DataFrame, order: list[Column | str], sums: list[str],
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    cum_fields = [T.StructField(f"_local_{c}", T.LongType() if isinstance(
-        df.schema[c].dataType, (T.IntegerType, T.LongType)) else T.DoubleType()) for c in sums]
+    def total_type(dtype: T.DataType) -> T.DataType:
+        if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+            return T.LongType()
+        if isinstance(dtype, T.DecimalType):
+            return T.DecimalType(38, dtype.scale)
+        return T.DoubleType()
+
+    cum_fields = [T.StructField(f"_local_{c}", total_type(df.schema[c].dataType)) for c in sums]
     out_schema = T.StructType(ranged.schema.fields + cum_fields)
 
     def running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = {c: 0 for c in sums}
         for pdf in batches:
             for c in sums:
-                values = pdf[c].fillna(0)
+                values = pdf[c].where(pdf[c].notna(), 0)
                 run = values.cumsum() + carry[c]
                 carry[c] = run.iloc[-1] if len(run) else carry[c]
                 pdf[f"_local_{c}"] = run if inclusive else run - values

@@ -135,3 +135,15 @@ def test_prediction_and_grade_laws(spark):
     assert c.tn + c.fp + c.fn + c.tp == len(pred)
     auc = plans.roc_auc(spark, base).collect()[0].auc
     assert 0.5 < auc <= 1.0
+
+
+def test_running_totals_keep_decimal_money_exact(spark):
+    from decimal import Decimal
+    amounts = [Decimal("0.10"), Decimal("0.20"), None, Decimal("1234567890123.07")] * 50
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "k long, a decimal(15,2)")
+    out = cumulative_sums(df, ["k"], ["a"], partitions=4).orderBy("k").collect()
+    running, want = Decimal("0"), []
+    for a in amounts:
+        running += a or Decimal("0")
+        want.append(running)
+    assert [r.cum_a for r in out] == want
