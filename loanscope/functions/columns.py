@@ -30,10 +30,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_na_token(c: str | Column) -> Column:
-    return col(c).isin(NA_TOKENS)
-
-
 def is_absent(c: str | Column) -> Column:
     """Null or an NA token: the value never arrived."""
     c = col(c)
@@ -58,35 +54,11 @@ def parse_number(c: str | Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def sql_number(c: str | Column) -> Column:
-    """The string read as a SQL number: trimmed, then cast; null if not a number."""
-    value = F.trim(col(c)).try_cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
-
-
 def money(c: Column) -> Column:
     """Round half-even to cents and type as money."""
     return F.bround(c, 2).cast(schemas.MONEY)
 
 
-def cents_text(c: str | Column) -> Column:
-    return col(c).cast("string")
-
-
-def equal_width_bin(x: Column, lo: Column, width: Column, bins: int, right_closed: bool) -> Column:
-    """1-based bin of ``x`` among ``bins`` equal-width bins starting at ``lo``.
-
-    Left-closed bins put the maximum into the last bin; right-closed bins put
-    the minimum into the first one.
-    """
-    pos = (x - lo) / width
-    if right_closed:
-        b = F.ceil(pos)
-    else:
-        b = F.floor(pos) + 1
-    return F.least(F.greatest(b, F.lit(1)), F.lit(bins)).cast("int")
-
-
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     days = F.floor(F.unix_micros(col(ts)) / 86_400_000_000).cast("int")
