@@ -1,0 +1 @@
+"""Column expressions and distributed running totals shared by the operators."""

@@ -1,4 +1,4 @@
-"""Reusable column expressions: missing values, numeric parsing, money, bins."""
+"""Reusable column expressions: missing values, numeric parsing, money, UTC dates, rounding."""
 
 from __future__ import annotations
 

@@ -1,0 +1 @@
+"""Readers and writers for the stored tables and landed batch files."""
