@@ -132,11 +132,17 @@ def run_servicing(spark: SparkSession, base: str, out: str,
     """The whole servicing job as of ``policy.as_of``.
 
     Writes ``schedule``, ``loans``, ``transfers`` and ``journal`` (partitioned
-    by accounting month) under ``out``; each is overwritten, so a rerun for the
-    same date replaces the outputs.  The serviced schedule is written once and
+    by accounting month) under ``out``, and the stored rows of loan ids whose
+    rows disagree under ``conflicting_loans``; each is overwritten, so a rerun
+    for the same date replaces the outputs.  The serviced schedule is written once and
     every later output reads it back, which also cuts the lineage.
     """
     t = Tables(spark, base)
+    # Loans stored with conflicting rows cannot be serviced; they are set aside
+    # for review rather than dropped silently.
+    conflicting = t.loan_transactions.join(sv.conflicting_loans(t.loan_transactions), "loan_id",
+                                           "left_semi")
+    write_table(conflicting, f"{out}/conflicting_loans")
     schedule = sv.serviced_schedule(t.loan_transactions, t.repayment_transactions, policy)
     schedule = write_and_read(schedule, f"{out}/_serviced")
     write_table(sv.schedule_table(schedule), f"{out}/schedule")

@@ -163,3 +163,15 @@ def test_roll_rates_sum_to_one_per_starting_bucket(spark):
     for r in plans.delinquency_roll_rates(spark, base).collect():
         totals[(r.month, r.from_bucket)] += r.roll_rate
     assert totals and all(abs(v - 1.0) < 1e-9 for v in totals.values())
+
+
+def test_conflicting_loans_are_set_aside(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    out = f"{ckpt}/conflicts-{os.getpid()}"
+    book = plans.run_servicing(spark, base, out)
+    conflicting = spark.read.parquet(f"{out}/conflicting_loans")
+    ids = {r.loan_id for r in conflicting.select("loan_id").distinct().collect()}
+    assert ids and not ids & {r.loan_id for r in book.select("loan_id").collect()}
+    stored = spark.read.parquet(f"{base}/loan_transactions.parquet").select("loan_id").distinct()
+    assert stored.count() == book.count() + len(ids)
