@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanscope.operators import ledger
+from loanscope.operators.audit import unique_payments
 from loanscope.operators import servicing as sv
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
@@ -132,9 +133,10 @@ def run_servicing(spark: SparkSession, base: str, out: str,
     """The whole servicing job as of ``policy.as_of``.
 
     Writes ``schedule``, ``loans``, ``transfers`` and ``journal`` (partitioned
-    by accounting month) under ``out``, and the stored rows of loan ids whose
-    rows disagree under ``conflicting_loans``; each is overwritten, so a rerun
-    for the same date replaces the outputs.  The serviced schedule is written once and
+    by accounting month) under ``out``, the stored rows of loan ids whose rows
+    disagree under ``conflicting_loans`` and successful payments that reach
+    no serviceable loan under ``unmatched_payments``; each is overwritten, so
+    a rerun for the same date replaces the outputs.  The serviced schedule is written once and
     every later output reads it back, which also cuts the lineage.
     """
     t = Tables(spark, base)
@@ -143,6 +145,15 @@ def run_servicing(spark: SparkSession, base: str, out: str,
     conflicting = t.loan_transactions.join(sv.conflicting_loans(t.loan_transactions), "loan_id",
                                            "left_semi")
     write_table(conflicting, f"{out}/conflicting_loans")
+    # Successful payments that reach no serviceable loan (no loan id, an
+    # unknown one, or a conflicting loan) are kept for follow-up as well.
+    book_ids = sv.serviceable_loans(t.loan_transactions).select("loan_id")
+    paid = unique_payments(t.repayment_transactions).filter(
+        F.col("payment_status") == "successful")
+    unmatched = paid.filter(F.col("loan_id").isNull()).unionByName(
+        paid.filter(F.col("loan_id").isNotNull()).join(book_ids, "loan_id", "left_anti")
+        .select(*paid.columns))
+    write_table(unmatched, f"{out}/unmatched_payments")
     schedule = sv.serviced_schedule(t.loan_transactions, t.repayment_transactions, policy)
     schedule = write_and_read(schedule, f"{out}/_serviced")
     write_table(sv.schedule_table(schedule), f"{out}/schedule")

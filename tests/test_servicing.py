@@ -175,3 +175,13 @@ def test_conflicting_loans_are_set_aside(spark):
     assert ids and not ids & {r.loan_id for r in book.select("loan_id").collect()}
     stored = spark.read.parquet(f"{base}/loan_transactions.parquet").select("loan_id").distinct()
     assert stored.count() == book.count() + len(ids)
+
+
+def test_unmatched_payments_are_kept(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    out = f"{ckpt}/unmatched-{os.getpid()}"
+    plans.run_servicing(spark, base, out)
+    unmatched = spark.read.parquet(f"{out}/unmatched_payments").collect()
+    assert any(r.loan_id is None for r in unmatched)
+    assert all(r.payment_status == "successful" for r in unmatched)
