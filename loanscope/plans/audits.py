@@ -9,7 +9,7 @@ from loanscope import schemas
 from loanscope.operators import audit, constraints, kpis, reconcile
 from loanscope.plans.gate import labelled
 from loanscope.session import new_work_dir
-from loanscope.sources.tables import Tables, conform, write_and_read, write_table
+from loanscope.sources.tables import Tables, conform_tagged, write_and_read, write_table
 
 
 def _core(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -141,25 +141,25 @@ def reconcile_core_tables(spark: SparkSession, base: str) -> DataFrame:
 def run_conform(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Conform the five core tables to their declared schemas.
 
-    Writes ``out/<table>/conformed`` and ``out/<table>/quarantined`` (with the
-    failing columns) and returns one row of counts per table.
+    Each table is read once and written once to ``out/<table>``, partitioned
+    by ``status``: ``status=conformed`` holds the rows in the declared types,
+    ``status=quarantined`` the rows with a value that does not fit, with the
+    failing columns and the original values.  Returns one row of counts per
+    table; the conformed and quarantined counts come from the written data.
     """
     rows = []
     for table in schemas.CORE_TABLES:
         raw = spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet")
-        good, bad = conform(raw, table)
-        good = write_and_read(good, f"{out}/{table}/conformed")
-        bad = write_and_read(bad, f"{out}/{table}/quarantined")
+        written = write_and_read(conform_tagged(raw, table), f"{out}/{table}", ["status"])
         tagged = (
             raw.select(F.lit("read").alias("_t"))
-            .unionByName(good.select(F.lit("ok").alias("_t")))
-            .unionByName(bad.select(F.lit("bad").alias("_t")))
+            .unionByName(written.select(F.col("status").alias("_t")))
         )
         rows.append(tagged.agg(
             F.lit(table).alias("table_name"),
             F.count_if(F.col("_t") == "read").alias("rows_read"),
-            F.count_if(F.col("_t") == "ok").alias("rows_conformed"),
-            F.count_if(F.col("_t") == "bad").alias("rows_quarantined"),
+            F.count_if(F.col("_t") == "conformed").alias("rows_conformed"),
+            F.count_if(F.col("_t") == "quarantined").alias("rows_quarantined"),
         ))
     out_df = rows[0]
     for r in rows[1:]:

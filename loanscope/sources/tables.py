@@ -152,20 +152,25 @@ def _castable(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return cast, value.isNotNull() & cast.isNull()
 
 
-def conform(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Cast ``df`` to the declared columns of ``table``.
+def conform_tagged(df: DataFrame, table: str) -> DataFrame:
+    """``df`` cast to the declared columns of ``table``, every row tagged.
 
     Absent columns take their declared default (or null), extra columns are
-    dropped.  Returns the conformed rows and the quarantined ones; a row is
-    quarantined when a non-null value cannot be cast, and ``failed_columns``
-    names those columns.
+    dropped.  ``failed_columns`` lists the columns whose non-null value
+    cannot be represented in the declared type, ``status`` is 'conformed' or
+    'quarantined', and ``raw`` keeps the original values (as text) of
+    quarantined rows.
     """
     schema = schemas.CORE_TABLES[table]
     defaults = DEFAULTS.get(table, {})
     present = set(df.columns)
     cols, failures = [], []
+    source_types = {f.name: f.dataType for f in df.schema.fields}
     for f in schema.fields:
-        if f.name in present:
+        if source_types.get(f.name) == f.dataType:
+            # Already in the declared type: nothing to cast, nothing can fail.
+            cast = F.col(f.name)
+        elif f.name in present:
             cast, bad = _castable(F.col(f.name), f.dataType)
             failures.append(F.when(bad, F.lit(f.name)))
         else:
@@ -173,9 +178,22 @@ def conform(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
         cols.append(cast.alias(f.name))
     failed = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
     raw = F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    tagged = df.select(*cols, failed.alias("failed_columns"), raw.alias("raw"))
-    conformed = tagged.filter(F.size("failed_columns") == 0).drop("failed_columns", "raw")
-    quarantined = tagged.filter(F.size("failed_columns") > 0).select("raw.*", "failed_columns")
+    ok = F.size(failed) == 0 if failures else F.lit(True)
+    return df.select(
+        *cols, failed.alias("failed_columns"),
+        F.when(ok, F.lit("conformed")).otherwise(F.lit("quarantined")).alias("status"),
+        F.when(~ok, raw).alias("raw"),
+    )
+
+
+def conform(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Cast ``df`` to the declared columns of ``table``: the conformed rows and
+    the quarantined ones (original values plus ``failed_columns``)."""
+    tagged = conform_tagged(df, table)
+    declared = [f.name for f in schemas.CORE_TABLES[table].fields]
+    conformed = tagged.filter(F.col("status") == "conformed").select(*declared)
+    quarantined = tagged.filter(F.col("status") == "quarantined").select(
+        "raw.*", "failed_columns")
     return conformed, quarantined
 
 
