@@ -9,6 +9,7 @@ from loanscope import schemas
 from loanscope.operators import audit, reconcile
 from loanscope.operators import servicing as sv
 
+# All rows below are made up for the tests.
 DAY = dt.date(2025, 1, 1)
 
 

@@ -16,6 +16,7 @@ from tests.conftest import data_root
 
 
 def core_tables(spark):
+    # Made-up rows, each built to break one declared constraint.
     day = dt.date(2025, 1, 1)
     loans = spark.createDataFrame([
         ("LN1", "DISB20250101000001", "C1", "internal_core", day, day, D("100.00"), D("0.1000"),

@@ -15,6 +15,7 @@ from tests.conftest import data_root
 
 
 def valid_row(i: int) -> dict:
+    """A made-up, valid landed loan record for the tests."""
     day = 1 + i % 9
     return {
         "batch_id": 1, "row_index": i, "loan_id": f"LN_NEW{i + 1:06d}",

@@ -17,6 +17,7 @@ from loanscope.policy import Policy
 from tests.conftest import data_root
 
 
+# Made-up loans and payments for the tests.
 def loan(loan_id="LN1", amount="10000.00", rate="0.1200", term=6,
          date=dt.date(2025, 1, 31), status="active"):
     return (loan_id, "DISB20250131000001", "C1", "internal_core", date, date, D(amount), D(rate),
