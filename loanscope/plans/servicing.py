@@ -136,8 +136,9 @@ def run_servicing(spark: SparkSession, base: str, out: str,
     by accounting month) under ``out``, the stored rows of loan ids whose rows
     disagree under ``conflicting_loans`` and successful payments that reach
     no serviceable loan under ``unmatched_payments``; each is overwritten, so
-    a rerun for the same date replaces the outputs.  The serviced schedule is written once and
-    every later output reads it back, which also cuts the lineage.
+    a rerun for the same date replaces the outputs.  The serviced schedule,
+    with its loan columns, is written once (``schedule_detail``) and every later
+    output reads it back, which also cuts the lineage.
     """
     t = Tables(spark, base)
     # Loans stored with conflicting rows cannot be serviced; they are set aside
@@ -155,7 +156,7 @@ def run_servicing(spark: SparkSession, base: str, out: str,
         .select(*paid.columns))
     write_table(unmatched, f"{out}/unmatched_payments")
     schedule = sv.serviced_schedule(t.loan_transactions, t.repayment_transactions, policy)
-    schedule = write_and_read(schedule, f"{out}/_serviced")
+    schedule = write_and_read(schedule, f"{out}/schedule_detail")
     write_table(sv.schedule_table(schedule), f"{out}/schedule")
     outcomes = sv.loan_outcomes(schedule, policy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
