@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from loanscope import schemas
 from loanscope.operators import gate, monitoring
+from loanscope.functions.columns import utc_date
 from loanscope.plans import gate as plans
+from loanscope.sources.tables import Tables
 from tests.conftest import data_root
 
 
@@ -184,3 +186,21 @@ def test_gate_job_outputs_agree_with_the_labelling(spark):
     assert sorted(metrics.collect()) == sorted(plans.batch_quality_metrics(spark, base).collect())
     monthly = plans.run_monthly_report(spark, base, f"{out}-monthly").collect()
     assert sum(r.total_records for r in monthly) == direct.count()
+
+
+def test_rerunning_a_landing_date_replaces_only_that_date(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    t = Tables(spark, base)
+    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    out = f"{ckpt}/gate-rerun-{os.getpid()}"
+    plans.publish_gate(t.incoming_loans, t.loan_transactions, out)
+    before = {r.landing_date: r["count"] for r in
+              spark.read.parquet(f"{out}/error_log").groupBy("landing_date").count().collect()}
+    first_date = min(before)
+    firsts = t.incoming_loans.groupBy("batch_id").agg(
+        utc_date(F.min("ingested_at")).alias("d"))
+    one_day = t.incoming_loans.join(firsts.filter(F.col("d") == first_date), "batch_id")
+    plans.publish_gate(one_day.drop("d"), t.loan_transactions, out)
+    after = {r.landing_date: r["count"] for r in
+             spark.read.parquet(f"{out}/error_log").groupBy("landing_date").count().collect()}
+    assert after == before
