@@ -610,33 +610,39 @@ def month_end_delinquency(loans: DataFrame, payments: DataFrame,
     oldest installment still owing principal is ``floor(P / p) + 1`` for
     principal repaid ``P`` and regular installment ``p``; its age is the
     loan's days past due.  No installment rows are generated: the grid is one
-    row per loan and month end.
+    row per loan and month end, and the principal repaid by each month end is
+    a running sum over the loan's payments and grid rows together (one
+    shuffle on loan_id, no join between them).
     """
     book = serviceable_loans(loans).filter(
         (F.col("term_months") > 0) & (F.col("disbursement_amount") > 0)
     ).withColumn("_p", money(F.col("disbursement_amount") / F.col("term_months")))
     last = F.last_day(F.add_months(F.lit(policy.as_of), -1))
-    first = F.last_day("accounting_date")
-    grid = book.filter(first <= last).select(
+    grid = book.filter(F.last_day("accounting_date") <= last).select(
         "loan_id", "accounting_date", "disbursement_amount", "term_months", "_p",
         F.explode(F.sequence(F.trunc("accounting_date", "month"), F.trunc(last, "month"),
                              F.expr("INTERVAL 1 MONTH"))).alias("_month"),
-    ).withColumn("month_end", F.last_day("_month")).drop("_month")
+    ).select(
+        "loan_id", F.last_day("_month").alias("month_end"), "accounting_date",
+        "disbursement_amount", "term_months", "_p",
+        F.lit(None).cast("decimal(15,2)").alias("_paid"), F.lit(True).alias("_grid"),
+    )
     paid = (
         unique_payments(payments)
         .filter((F.col("payment_status") == "successful") & F.col("loan_id").isNotNull())
-        .groupBy("loan_id", F.last_day("transaction_date").alias("_paid_month"))
-        .agg(F.sum("repayment_principal").alias("_paid"))
+        .select("loan_id", F.last_day("transaction_date").alias("month_end"),
+                F.lit(None).cast("date").alias("accounting_date"),
+                F.lit(None).cast(MONEY).alias("disbursement_amount"),
+                F.lit(None).cast("int").alias("term_months"),
+                F.lit(None).cast(MONEY).alias("_p"),
+                F.col("repayment_principal").alias("_paid"), F.lit(False).alias("_grid"))
     )
-    # A payment dated before a loan's first month end counts from that month end.
-    firsts = book.select("loan_id", first.alias("_first"))
-    paid = paid.join(firsts, "loan_id").select(
-        "loan_id", F.greatest("_paid_month", "_first").alias("month_end"), "_paid")
-    paid = paid.groupBy("loan_id", "month_end").agg(F.sum("_paid").alias("_paid"))
-    to_date = Window.partitionBy("loan_id").orderBy("month_end").rowsBetween(
+    # Payments of a month sort before that month's grid row, so they count at it.
+    to_date = Window.partitionBy("loan_id").orderBy("month_end", "_grid").rowsBetween(
         Window.unboundedPreceding, 0)
-    state = grid.join(paid, ["loan_id", "month_end"], "left").withColumn(
-        "principal_paid", F.coalesce(F.sum("_paid").over(to_date), F.lit(0)))
+    state = grid.unionByName(paid).withColumn(
+        "principal_paid", F.coalesce(F.sum("_paid").over(to_date), F.lit(0))
+    ).filter("_grid")
     oldest = F.least(F.floor(F.col("principal_paid") / F.col("_p")) + 1, F.col("term_months"))
     due = F.add_months("accounting_date", oldest.cast("int"))
     paid_off = F.col("principal_paid") >= F.col("disbursement_amount")
@@ -647,7 +653,8 @@ def month_end_delinquency(loans: DataFrame, payments: DataFrame,
               .when(F.col("dpd") <= 90, "61-90 DPD").when(F.col("dpd") <= 120, "91-120 DPD")
               .otherwise("120+ DPD"))
     return state.withColumn("dpd", dpd.cast("int")).withColumn("bucket", bucket).select(
-        "loan_id", "month_end", "principal_paid", "dpd", "bucket")
+        "loan_id", "month_end", F.col("principal_paid").cast("decimal(25,2)")
+        .alias("principal_paid"), "dpd", "bucket")
 
 
 def delinquency_roll_rates(states: DataFrame) -> DataFrame:
