@@ -643,7 +643,9 @@ def month_end_delinquency(loans: DataFrame, payments: DataFrame,
     state = grid.unionByName(paid).withColumn(
         "principal_paid", F.coalesce(F.sum("_paid").over(to_date), F.lit(0))
     ).filter("_grid")
-    oldest = F.least(F.floor(F.col("principal_paid") / F.col("_p")) + 1, F.col("term_months"))
+    # A regular installment rounded to zero leaves all principal on the last one.
+    oldest = F.least(F.coalesce(F.floor(F.try_divide(F.col("principal_paid"), F.col("_p"))) + 1,
+                                F.col("term_months")), F.col("term_months"))
     due = F.add_months("accounting_date", oldest.cast("int"))
     paid_off = F.col("principal_paid") >= F.col("disbursement_amount")
     dpd = F.when(paid_off, F.lit(None)).when(due < F.col("month_end"),
@@ -674,3 +676,54 @@ def delinquency_roll_rates(states: DataFrame) -> DataFrame:
     return counts.withColumn(
         "roll_rate", F.col("loan_count") / F.sum("loan_count").over(totals)
     ).orderBy("month", "from_bucket", "to_bucket")
+
+
+DELINQUENCY_ROLL_RATES_SQL = SERVICING_SQL_CTES + f"""
+, book AS (SELECT * FROM regular WHERE amt > 0),
+grid AS (
+  SELECT b.loan_id, b.accounting_date, b.amt, b.term, b.p, last_day(CAST(g.m AS DATE)) AS month_end
+  FROM book b, unnest(generate_series(CAST(date_trunc('month', b.accounting_date) AS TIMESTAMP),
+       CAST(date_trunc('month', DATE '2026-04-30') AS TIMESTAMP), INTERVAL 1 MONTH)) AS g(m)
+  WHERE last_day(b.accounting_date) <= DATE '2026-04-30'
+),
+paid_by_month AS (
+  SELECT loan_id, last_day(transaction_date) AS month_end,
+         CAST(repayment_principal * 100 AS BIGINT) AS c
+  FROM (SELECT DISTINCT ON (repayment_transaction_id) * FROM repayment_transactions
+        ORDER BY repayment_transaction_id, ingested_at)
+  WHERE payment_status = 'successful' AND loan_id IS NOT NULL
+),
+state AS (
+  SELECT g.*, (SELECT coalesce(sum(c), 0) FROM paid_by_month q
+               WHERE q.loan_id = g.loan_id AND q.month_end <= g.month_end) AS pp
+  FROM grid g
+),
+aged_state AS (
+  SELECT *, CAST(accounting_date + to_months(CAST(least(
+              CASE WHEN p > 0 THEN pp // p + 1 ELSE term END, term) AS INTEGER)) AS DATE) AS due
+  FROM state
+),
+buckets AS (
+  SELECT loan_id, month_end,
+         CASE WHEN pp >= amt THEN 'Paid off'
+              WHEN due >= month_end THEN 'Current'
+              WHEN month_end - due <= 30 THEN '1-30 DPD'
+              WHEN month_end - due <= 60 THEN '31-60 DPD'
+              WHEN month_end - due <= 90 THEN '61-90 DPD'
+              WHEN month_end - due <= 120 THEN '91-120 DPD'
+              ELSE '120+ DPD' END AS bucket
+  FROM aged_state
+),
+moves AS (
+  SELECT month_end, lag(bucket) OVER (PARTITION BY loan_id ORDER BY month_end) AS from_bucket,
+         bucket AS to_bucket
+  FROM buckets
+),
+counts AS (
+  SELECT strftime(month_end, '%Y-%m') AS month, from_bucket, to_bucket, count(*) AS loan_count
+  FROM moves WHERE from_bucket IS NOT NULL GROUP BY ALL
+)
+SELECT month, from_bucket, to_bucket, loan_count,
+       loan_count / sum(loan_count) OVER (PARTITION BY month, from_bucket) AS roll_rate
+FROM counts ORDER BY month, from_bucket, to_bucket
+"""
