@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from loanscope import schemas
-from loanscope.operators import audit, reconcile
+from loanscope.operators import audit, ledger, portfolio, reconcile
 from loanscope.operators import servicing as sv
 
 # All rows below are made up for the tests.
@@ -53,3 +53,33 @@ def test_payment_cutoff_is_optional(spark):
     everything = sv.payment_totals(pays).collect()[0]
     early = sv.payment_totals(pays, cutoff=dt.date(2025, 2, 1)).collect()[0]
     assert everything._paid_principal_total == D("20") and early._paid_principal_total == D("10")
+
+
+def test_extreme_loans_service_without_errors(spark):
+    """Made-up loans at the edges of the declared types go through servicing,
+    the journal and the portfolio figures without arithmetic errors."""
+    loans = spark.createDataFrame([
+        ("X1", "DISB20250101000001", "C", "internal_core", DAY, DAY, D("0.01"), D("0.1000"), 36,
+         "active", "CA", None, None),
+        ("X2", "DISB20250101000002", "C", "internal_core", DAY, DAY, D("9999999999999.99"),
+         D("0.4500"), 1, "active", None, None, None),
+        ("X3", "DISB20250101000003", "C", "partner", DAY, DAY, D("-500.00"), D("0.0000"), 12,
+         "Active", "ca", None, None),
+        ("X4", "DISB20250101000004", "C", "internal_core", DAY, DAY, D("100.00"), D("0.1200"), 0,
+         "written_off", "NY", None, D("0.00")),
+    ], schemas.LOAN_TRANSACTIONS)
+    pays = spark.createDataFrame([
+        ("P1", "X2", DAY, DAY, D("1.00"), D("1.00"), D("0.00"), D("0"), "successful",
+         dt.datetime(2025, 1, 2)),
+    ], schemas.REPAYMENT_FEED)
+    accounts = spark.createDataFrame(schemas.ACCOUNTS, schemas.CHART_OF_ACCOUNTS)
+    serviced = sv.serviced_schedule(loans, pays)
+    outcomes = sv.loan_outcomes(serviced)
+    assert {r.loan_id for r in outcomes.collect()} == {"X1", "X2", "X3"}
+    ledger.post_overdue_interest(serviced, accounts).collect()
+    ledger.post_charge_offs(sv.charge_offs(outcomes), accounts).collect()
+    sv.month_end_delinquency(loans, pays).collect()
+    for report in (portfolio.portfolio_overview, portfolio.amount_histogram,
+                   portfolio.rate_histogram, portfolio.lifecycle_kpis,
+                   portfolio.customer_concentration):
+        report(loans).collect()
