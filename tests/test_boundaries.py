@@ -83,3 +83,14 @@ def test_extreme_loans_service_without_errors(spark):
                    portfolio.rate_histogram, portfolio.lifecycle_kpis,
                    portfolio.customer_concentration):
         report(loans).collect()
+
+
+def test_day_120_ages_as_91_to_120(spark):
+    rows = [("L1", n, DAY, True, True, False, D("10"), D("0"), D("1"), D("0"), days, D("1"),
+             D("0")) for n, days in [(1, 119), (2, 120), (3, 121), (4, 0)]]
+    schedule = spark.createDataFrame(rows, schemas.REPAYMENT_SCHEDULE)
+    buckets = {r.aging_bucket: r.installment_count for r in portfolio.aging_all(schedule).collect()}
+    assert buckets == {"Current": 1, "91-120 DPD": 2, "120+ DPD (Charge-off)": 1}
+    overdue = {r.aging_bucket: r.installment_count
+               for r in portfolio.aging_overdue(schedule).collect()}
+    assert overdue["91-120 DPD"] == 2 and overdue["120+ DPD"] == 1
