@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables")
     run.add_argument("out")
     run.add_argument("--as-of", type=dt.date.fromisoformat)
+    run.add_argument("--payment-cutoff", type=dt.date.fromisoformat)
     show = sub.add_parser("show", help="print a query's result")
     show.add_argument("query", choices=sorted(REPORTS))
     show.add_argument("tables")
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = (SparkSession.builder.appName(f"loanscope-{args.command}")
              .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "run":
-        policy = Policy(as_of=args.as_of) if args.as_of else Policy()
+        policy = Policy(as_of=args.as_of or Policy().as_of, payment_cutoff=args.payment_cutoff)
         JOBS[args.job](spark, args.tables, args.out, policy).show(20, truncate=False)
     else:
         REPORTS[args.query](spark, args.tables).show(args.rows, truncate=False)

@@ -174,7 +174,8 @@ def serviced_schedule(loans: DataFrame, payments: DataFrame,
                       policy: Policy = DEFAULT) -> DataFrame:
     """Schedule with allocation, arrears and loan flags, plus the loan columns."""
     expanded = expand_schedule(serviceable_loans(loans))
-    return flag_loans(accrue(allocate(expanded, payment_totals(payments)), policy))
+    totals = payment_totals(payments, policy.payment_cutoff)
+    return flag_loans(accrue(allocate(expanded, totals), policy))
 
 
 def schedule_table(serviced: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from decimal import Decimal
 class Policy:
     # Servicing date: installments due strictly before it can be overdue.
     as_of: dt.date = dt.date(2026, 5, 4)
+    # Optional last payment date to apply (None applies every payment, as a
+    # servicing run normally does); set it to rebuild a past month-end state.
+    payment_cutoff: dt.date | None = None
     # Highest allowed annual interest rate (inclusive).
     rate_cap: float = 0.36
     # Days overdue at which a loan is written off.

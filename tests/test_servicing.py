@@ -186,3 +186,17 @@ def test_unmatched_payments_are_kept(spark):
     unmatched = spark.read.parquet(f"{out}/unmatched_payments").collect()
     assert any(r.loan_id is None for r in unmatched)
     assert all(r.payment_status == "successful" for r in unmatched)
+
+
+def test_month_end_state_with_a_payment_cutoff(spark):
+    loans = spark.createDataFrame([loan(term=3, date=dt.date(2025, 1, 15))],
+                                  schemas.LOAN_TRANSACTIONS)
+    pays = spark.createDataFrame([
+        payment("P1", "LN1", "3333.33", "100.00", at=dt.datetime(2025, 2, 15)),
+        payment("P2", "LN1", "3333.33", "100.00", at=dt.datetime(2025, 3, 15)),
+    ], schemas.REPAYMENT_FEED)
+    policy = Policy(as_of=dt.date(2025, 2, 28), payment_cutoff=dt.date(2025, 2, 28))
+    rows = {r.installment_no: r for r in sv.serviced_schedule(loans, pays, policy).collect()}
+    assert rows[1].installment_settled_flag and rows[2].paid_principal == D("0.00")
+    everything = sv.serviced_schedule(loans, pays, Policy(as_of=dt.date(2025, 2, 28)))
+    assert {r.installment_no: r.paid_principal for r in everything.collect()}[2] == D("3333.33")
