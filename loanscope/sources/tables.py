@@ -36,9 +36,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one stored table with its declared schema.
+
+    ``fmt="csv"`` reads a headed CSV folder ``<base>/<name>`` (as written by
+    :func:`write_table`), parsing dates and numbers into the declared types.
+    """
     schema = schemas.STORED_TABLES[name]
+    if fmt == "csv":
+        return (spark.read.schema(schema).option("header", True)
+                .option("dateFormat", "yyyy-MM-dd").csv(f"{base.rstrip('/')}/{name}"))
     return spark.read.schema(schema).parquet(table_path(base, name))
 
 

@@ -11,7 +11,7 @@ from decimal import Decimal as D
 from loanscope import schemas
 from loanscope.operators import constraints
 from loanscope.plans import gate as gate_plans
-from loanscope.sources.tables import conform, read_incoming_csv
+from loanscope.sources.tables import conform, read_incoming_csv, read_table, write_table
 from tests.conftest import data_root
 
 
@@ -115,3 +115,13 @@ def test_gate_job_over_csv_batches(spark):
            gate_plans.run_gate_on_csv(spark, folder, base, out).collect()}
     assert [lab[(1, i)].validation_status for i in range(3)] == ["rejected"] * 3
     assert lab[(1, 2)].has_soft_warning and lab[(2, 0)].validation_status == "accepted"
+
+
+def test_csv_round_trip_of_core_tables(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    folder = tempfile.mkdtemp(prefix="csv-tables-")
+    for name in ["loan_transactions", "repayment_schedule", "loan_transfers"]:
+        stored = read_table(spark, base, name)
+        write_table(stored, f"{folder}/{name}", fmt="csv")
+        back = read_table(spark, folder, name, fmt="csv")
+        assert sorted(back.collect(), key=repr) == sorted(stored.collect(), key=repr), name
