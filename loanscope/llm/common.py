@@ -12,7 +12,6 @@ from loanscope.sources.tables import table_path, write_and_read
 
 # The six ASCII white-space characters; everything between them is a word.
 SPACE = " \t\n\x0b\x0c\r"
-SPACE_RUN = r"[\x20\x09-\x0D]+"
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,9 +30,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for null, empty or blank text."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, SPACE_RUN))
+    spaced = F.coalesce(text, F.lit(""))
+    for other in SPACE[1:]:
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    # Splitting at a plain character is several times faster than at a pattern.
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def staged(df: DataFrame, job: str) -> DataFrame:

@@ -30,25 +30,51 @@ def _kmers(w: Column) -> Column:
             *[F.get(w, i + k) for k in range(KMER)])))
 
 
+# The k-mers of a text are handled as plain integers, which sort fast: the upper
+# bits are the hash, the lower ones the position.
+_POSITION = (1 << 24) - 1
+
+
+def _pack(h: Column, position: Column) -> Column:
+    return h.bitwiseAND(F.lit(~_POSITION)).bitwiseOR(position.cast("bigint").bitwiseAND(
+        F.lit(_POSITION)))
+
+
+def _hash(x: Column) -> Column:
+    return F.shiftright(x, 24)
+
+
+def _position(x: Column) -> Column:
+    return x.bitwiseAND(F.lit(_POSITION))
+
+
 def _numbered(hashes: Column) -> Column:
-    """(h, i) for each k-mer: its hash together with its occurrence number, its position."""
-    def by_run(s: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda j: (j == 0) | (
-            F.get(s, j - 1)["h"] != F.get(s, j)["h"]))
+    """Packed k-mers, each hashed anew together with the number of its occurrence."""
+    def twin(s: Column, x: Column, j: Column) -> Column:
+        return (j > 0) & (_hash(F.get(s, j - 1)) == _hash(x))
+
+    def number(x: Column, k: Column) -> Column:
+        return _pack(F.xxhash64(_hash(x), k.cast("int")), _position(x))
+
+    def later(s: Column) -> Column:
+        # Second and further occurrences, in runs of equal hashes.
+        starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda j: ~twin(s, F.get(s, j), j))
         return let(starts, lambda runs: F.flatten(F.transform(runs, lambda first, r: F.transform(
             F.slice(s, first + 1, F.coalesce(F.get(runs, r + 1), F.size(s)) - first),
-            lambda x, k: F.struct(F.xxhash64(x["h"], k).alias("h"), x["i"].alias("i"))))))
+            lambda x, k: number(x, k + 1)))))
 
-    return let(F.sort_array(F.transform(
-        hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), by_run)
+    def by_run(s: Column) -> Column:
+        firsts = F.transform(F.filter(s, lambda x, j: ~twin(s, x, j)), lambda x: number(x, F.lit(0)))
+        return let(F.filter(s, lambda x, j: twin(s, x, j)), lambda again: F.when(
+            F.size(again) == 0, firsts).otherwise(F.concat(firsts, later(again))))
+
+    return let(F.sort_array(F.transform(hashes, _pack)), by_run)
 
 
 def _select(kmers: Column) -> Column:
     """One hash for each part of the signature; null where a part has no k-mer."""
-    shift = 64 - PARTS.bit_length() + 1
-
     def part(x: Column) -> Column:
-        return F.shiftrightunsigned(x["h"], shift)
+        return F.shiftrightunsigned(x, 64 - PARTS.bit_length() + 1)
 
     def by_part(s: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda j: (j == 0) | (
@@ -57,7 +83,7 @@ def _select(kmers: Column) -> Column:
         def chosen(first: Column) -> Column:
             least = F.filter(F.slice(s, first + 1, TUPLE), lambda x: part(x) == part(F.get(s, first)))
             in_order = F.sort_array(F.transform(least, lambda x: F.struct(
-                x["i"].alias("i"), x["h"].alias("h"))))
+                _position(x).alias("i"), _hash(x).alias("h"))))
             return F.struct(part(F.get(s, first)).cast("int").alias("part"),
                             F.xxhash64(F.transform(in_order, lambda x: x["h"])).alias("value"))
 

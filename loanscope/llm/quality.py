@@ -56,17 +56,20 @@ def repeated_words(w: Column) -> Column:
     neighbours: the cost is that of a sort, also for very long texts.
     """
     def covered(windows: Column) -> Column:
-        located = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        # Plain integers sort fast: hash bits above, position below.  Neighbours
+        # are then compared by their full hashes.
+        low = (1 << 24) - 1
+        packed = F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(
+            i.cast("bigint"))))
+        place = F.transform(packed, lambda x: x.bitwiseAND(F.lit(low)).cast("int"))
 
         def positions(s: Column) -> Column:
-            last = F.size(s) - 1
-            twin = F.filter(F.sequence(F.lit(0), last), lambda j: (
-                (F.get(s, j - 1)["h"] == F.get(s, j)["h"])
-                | (F.get(s, j + 1)["h"] == F.get(s, j)["h"])))
-            return F.sort_array(F.transform(twin, lambda j: F.get(s, j)["i"]))
+            return F.sort_array(F.filter(s, lambda i, j: let(F.get(windows, i), lambda h: (
+                (h == F.get(windows, F.get(s, j - 1))) | (h == F.get(windows, F.get(s, j + 1)))))))
 
+        located = let(place, positions)
         return F.aggregate(
-            let(located, positions),
+            located,
             F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
             lambda a, p: F.struct((a["n"] + p + 3 - F.greatest(p, a["end"])).alias("n"),
                                   (p + 3).alias("end")),
@@ -88,9 +91,10 @@ def measures(text: Column) -> Column:
 
     def of_words(w: Column) -> Column:
         n = F.size(w)
-        word_chars = F.length(F.translate(text, SPACE, ""))
-        symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
-        letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
+        word_chars = F.length(F.array_join(w, ""))
+        symbols = F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))
+        others = F.length(text) - F.length(F.regexp_replace(text, r"[^\p{L}\x20\x09-\x0D]+", ""))
+        letters = word_chars - others
         capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
         lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
 
