@@ -6,10 +6,10 @@ each document (or for each piece of one).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language, mixing, quality
+from loanscope.llm import language, mixing, privacy, quality
 from loanscope.llm.common import documents
 
 
@@ -36,3 +36,21 @@ def language_labels(spark: SparkSession, tables: str) -> DataFrame:
         (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
     learned = language.learn(docs.where(~F.coalesce("held_out", F.lit(False))))
     return language.identify(docs, learned).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and all spans as kind:start:end."""
+    found = privacy.find(documents(spark, tables).select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    direct = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select(
+        "doc_id",
+        *[counted(kind) for kind in privacy.KINDS],
+        F.sha2(listed(direct), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
