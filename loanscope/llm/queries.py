@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language, mixing, privacy, quality
+from loanscope.llm import language, mixing, packing, pieces, privacy, quality
 from loanscope.llm.common import documents
 
 
@@ -54,3 +54,16 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id",
         *[counted(kind) for kind in privacy.KINDS],
         F.sha2(listed(direct), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    return packing.pack(documents(spark, tables)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Words and greedy word pieces of each document."""
+    return pieces.count_pieces(documents(spark, tables).select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_pieces")
