@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language, mixing, packing, pieces, privacy, quality
+from loanscope.llm import language, mixing, ngram_join, packing, pieces, privacy, quality
 from loanscope.llm.common import documents
 
 
@@ -67,3 +67,8 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Words and greedy word pieces of each document."""
     return pieces.count_pieces(documents(spark, tables).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_pieces")
+
+
+def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 90 percent of their three-word shingles."""
+    return ngram_join.link(documents(spark, tables), width=3, percent=90)
