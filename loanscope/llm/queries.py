@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language, mixing, ngram_join, packing, pieces, privacy, quality
+from loanscope.llm import (
+    language,
+    mixing,
+    ngram_join,
+    packing,
+    pieces,
+    privacy,
+    quality,
+    recompression,
+)
 from loanscope.llm.common import documents
 
 
@@ -72,3 +81,8 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 90 percent of their three-word shingles."""
     return ngram_join.link(documents(spark, tables), width=3, percent=90)
+
+
+def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Words each document keeps when sequences of 13 words are kept only where they come first."""
+    return recompression.remove_repeats(documents(spark, tables))
