@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language, mixing
+from loanscope.llm import language, mixing, ngram_join, packing, privacy
 from loanscope.llm.common import documents, staged
 
 
@@ -21,14 +21,33 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     return found.where(F.col("lang_pred") != language.UNDECIDED).select(*docs.columns)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep one document of each group that shares 80 percent of its five-word shingles."""
+    return ngram_join.first_of_each(docs)
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Replace personal data, and terms that give it away, by placeholders."""
+    return privacy.sanitised(docs).withColumn("n_chars", F.length("text").cast(
+        docs.schema["n_chars"].dataType))
+
+
 def source_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
     return mixing.mixed(docs)
 
 
+def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Pack the tokens into training sequences, each with the same mix of sources."""
+    return packing.pack(docs)
+
+
 STAGES = [
     ("language", known_language),
+    ("near copies", without_near_copies),
+    ("personal data", without_personal_data),
     ("mixing", source_weights),
+    ("packing", sequences),
 ]
 
 
@@ -36,5 +55,5 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the stored documents; each reads what the last one wrote."""
     docs = documents(spark, tables)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables), f"pipeline-{name}")
+        docs = staged(stage(spark, docs, tables), f"pipeline-{name.replace(' ', '-')}")
     return docs

@@ -18,6 +18,7 @@ from loanscope.llm import (
     privacy,
     quality,
     recompression,
+    suffix_dedup,
 )
 from loanscope.llm.common import documents
 
@@ -85,4 +86,9 @@ def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Words each document keeps when sequences of 13 words are kept only where they come first."""
-    return recompression.remove_repeats(documents(spark, tables))
+    return recompression.remove_repeats(documents(spark, tables)).drop("n_spans")
+
+
+def without_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes each document keeps when strings of 100 bytes are kept only where they come first."""
+    return suffix_dedup.remove_repeats(documents(spark, tables)).withColumnRenamed("length", "n_bytes")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanscope.llm.common import staged
 from loanscope.llm.hashing import mix, windows, word_hashes
-from loanscope.llm.repeats import least_in_windows, member, survey, suspects
+from loanscope.llm.repeats import after_removal, least_in_windows, member, survey, suspects
 from loanscope.llm.tokens import split_words
 
 WIDTH = 13      # words in a window
@@ -71,8 +71,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     """Remove every word in a ``WIDTH``-word window that a smaller ``doc_id`` has too.
 
     Windows are judged on the input.  One row for each input row: ``doc_id``,
-    ``n_words``, ``n_removed`` and ``kept_sha256`` of the kept words joined by
-    single spaces.  Null, empty and short texts lose nothing.  Rows that repeat
+    ``n_words``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of the kept words
+    joined by single spaces.  Null, empty and short texts lose nothing.  Rows that repeat
     a ``doc_id`` do not remove each other's words.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -95,36 +95,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         hashed, f"doc_id {id_type}, content long, at long, window long"), "repeats-windows")
     earliest = seen.groupBy("window").agg(F.min("doc_id").alias("earliest"),
                                           F.max("doc_id").alias("latest")).where("earliest < latest")
-    covered = staged(seen.join(earliest, "window").where("doc_id > earliest").groupBy("content").agg(
-        F.collect_set("at").alias("at")), "repeats-covered")
-
-    known = surveyed.drop("keys").join(firsts, "content", "left")
-    copies = (F.col("doc_id") > F.col("first")) & (F.col("length") >= WIDTH)
-    whole = known.join(covered.select("content"), "content", "left_anti").unionByName(
-        known.join(covered.select("content"), "content", "left_semi").where(copies)).select(
-        "doc_id", F.col("length").alias("n_words"),
-        F.when(copies, F.col("length")).otherwise(0).alias("n_removed"),
-        F.when(copies, F.sha2(F.lit(""), 256)).otherwise(F.col("sha256")).alias("kept_sha256"))
-
-    def rewritten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc, text_, content, at in zip(
-                    batch["doc_id"], batch["text"], batch["content"], batch["at"]):
-                if _content(word_hashes(text_)) != content:
-                    continue
-                words = split_words(text_)
-                change = np.zeros(len(words) + 1, np.int64)
-                np.add.at(change, at, 1)
-                np.add.at(change, np.asarray(at) + WIDTH, -1)
-                keep = np.cumsum(change)[:-1] == 0
-                kept = " ".join(w for w, k in zip(words, keep) if k)
-                out.append((doc, len(words), int((~keep).sum()),
-                            hashlib.sha256(kept.encode("utf-8", "surrogatepass")).hexdigest()))
-            yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept_sha256"])
-
-    parts = known.where(~F.coalesce(copies, F.lit(False))).join(covered, "content").select(
-        "doc_id", "content", "at").dropDuplicates(["doc_id", "content"])
-    return whole.unionByName(rows.join(parts, "doc_id").mapInPandas(
-        rewritten, f"doc_id {id_type}, n_words long, n_removed long, kept_sha256 string"))
-
+    repeated = seen.join(earliest, "window").where("doc_id > earliest").select(
+        "content", F.col("at").alias("start"), F.lit(1).cast("long").alias("n"))
+    return after_removal(
+        rows, surveyed, firsts, repeated, WIDTH, lambda t: _content(word_hashes(t)), split_words,
+        lambda words, keep: " ".join(w for w, k in zip(words, keep) if k).encode(
+            "utf-8", "surrogatepass")).withColumnRenamed("length", "n_words")

@@ -9,6 +9,7 @@ several places need a closer look.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -81,3 +82,48 @@ def suspects(surveyed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def member(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which hashes are among ``keys``, a list of signed integers from Spark."""
     return np.isin(values, np.asarray(keys, np.int64).view(np.uint64))
+
+
+def after_removal(rows: DataFrame, surveyed: DataFrame, firsts: DataFrame, windows: DataFrame,
+                  width: int, content_of: Callable[[str | None], int],
+                  units_of: Callable[[str | None], list | bytes],
+                  join: Callable[[list | bytes, np.ndarray], bytes]) -> DataFrame:
+    """What is left of each document when repeated windows go.
+
+    ``windows`` has (content, start, n): ``n`` neighbouring windows of that
+    content that occur earlier.  Later copies of a whole content go entirely.
+    Gives ``doc_id``, ``length``, ``n_removed``, ``n_spans`` (maximal removed
+    runs) and ``kept_sha256``.  Only documents with partial repeats are read again.
+    """
+    covered = staged(windows.groupBy("content").agg(
+        F.collect_set(F.struct("start", "n")).alias("windows")), "repeats-covered")
+    known = surveyed.drop("keys").join(firsts, "content", "left").withColumn(
+        "copy", F.coalesce((F.col("doc_id") > F.col("first")) & (F.col("length") >= width), F.lit(False)))
+    partial = covered.select("content", F.lit(True).alias("partial"))
+    whole = known.join(partial, "content", "left").where("copy or partial is null").select(
+        "doc_id", "length", F.when(F.col("copy"), F.col("length")).otherwise(0).alias("n_removed"),
+        F.when(F.col("copy"), 1).otherwise(0).cast("long").alias("n_spans"),
+        F.when(F.col("copy"), F.sha2(F.lit(""), 256)).otherwise(F.col("sha256")).alias("kept_sha256"))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for doc, text, content, found in zip(
+                    batch["doc_id"], batch["text"], batch["content"], batch["windows"]):
+                if content_of(text) != content:     # another row with the same doc_id
+                    continue
+                units = units_of(text)
+                change = np.zeros(len(units) + 1, np.int64)
+                np.add.at(change, [w["start"] for w in found], 1)
+                np.add.at(change, [w["start"] + w["n"] - 1 + width for w in found], -1)
+                gone = np.cumsum(change)[:-1] > 0
+                spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                out.append((doc, len(units), int(gone.sum()), spans,
+                            hashlib.sha256(join(units, ~gone)).hexdigest()))
+            yield pd.DataFrame(out, columns=["doc_id", "length", "n_removed", "n_spans", "kept_sha256"])
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    parts = known.where("not copy").join(covered, "content").select(
+        "doc_id", "content", "windows").dropDuplicates(["doc_id", "content"])
+    return whole.unionByName(rows.join(parts, "doc_id").mapInPandas(
+        cut, f"doc_id {id_type}, length long, n_removed long, n_spans long, kept_sha256 string"))
