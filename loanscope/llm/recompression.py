@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.common import staged
-from loanscope.llm.hashing import mix, windows, word_hashes
+from loanscope.llm.hashing import mix, powers, windows, word_hashes
 from loanscope.llm.repeats import after_removal, least_in_windows, member, survey, suspects
 from loanscope.llm.tokens import split_words
 
@@ -35,19 +35,22 @@ def symbol_borders(names: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     """
     starts = np.arange(len(names))
     for r in range(rounds):
-        half = (mix(names ^ np.uint64(r + 1)) & np.uint64(1)).astype(bool)
-        joined = np.flatnonzero(~half[:-1] & half[1:])
+        half = (names >> np.uint64(r)) & np.uint64(1) == 1
+        joined = ~half[:-1] & half[1:]
+        left = np.flatnonzero(joined)
+        paired = mix(names[left] * np.uint64(3) + names[left + 1])
+        keep = np.append(True, ~joined)
         names = names.copy()
-        names[joined] = mix(names[joined] * np.uint64(3) + names[joined + 1])
-        names, starts = np.delete(names, joined + 1), np.delete(starts, joined + 1)
+        names[left] = paired
+        names, starts = names[keep], starts[keep]
     return starts
 
 
 def window_keys(words: np.ndarray) -> np.ndarray:
     """The key of each window: the smallest hash of the words around a symbol border in it."""
-    around = windows(words, CONTEXT)
     if len(words) < WIDTH:
-        return around[:0]
+        return words[:0]
+    around = windows(words, CONTEXT)
     at_border = np.zeros(len(words) + 1, bool)
     at_border[symbol_borders(words)] = True
     middle = at_border[CONTEXT // 2:CONTEXT // 2 + len(around)]
@@ -56,8 +59,8 @@ def window_keys(words: np.ndarray) -> np.ndarray:
 
 def _content(words: np.ndarray) -> int:
     """One number for a whole word sequence."""
-    place = mix(np.arange(1, len(words) + 1, dtype=np.uint64))
-    return int(mix((words * (place | np.uint64(1))).sum(keepdims=True)).view(np.int64)[0])
+    place, _ = powers(len(words))
+    return int(mix((words * place[:len(words)]).sum(keepdims=True)).view(np.int64)[0])
 
 
 def _describe(text: str | None) -> tuple:

@@ -69,14 +69,15 @@ def suspects(surveyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     occur in several places, and those of them that occur in very many.
     """
     firsts = staged(surveyed.groupBy("content").agg(F.min("doc_id").alias("first")), "repeats-firsts")
-    places = surveyed.join(firsts, "content").where("doc_id = first").dropDuplicates(["content"]) \
-        .select("doc_id", "content", F.explode("keys").alias("key"))
-    places = staged(places, "repeats-places")
+    unique = staged(surveyed.join(firsts, "content").where("doc_id = first").select(
+        "doc_id", "content", "keys").dropDuplicates(["content"]), "repeats-unique")
+    places = unique.select("doc_id", F.explode("keys").alias("key"))
     repeated = places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = places.join(repeated, "key").groupBy("doc_id", "content").agg(
+    # Only the ids travel with the keys; each document's content id joins afterwards.
+    found = places.join(repeated, "key").groupBy("doc_id").agg(
         F.collect_set("key").alias("keys"),
         F.collect_set(F.when(F.col("n") > COMMON_KEY, F.col("key"))).alias("common"))
-    return firsts, staged(found, "repeats-suspects")
+    return firsts, staged(unique.drop("keys").join(found, "doc_id"), "repeats-suspects")
 
 
 def member(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
