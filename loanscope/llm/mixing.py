@@ -95,7 +95,10 @@ def balance(chance: np.ndarray, size: np.ndarray, draws: np.ndarray,
             p[i] += step * v
         nearest = min(undecided, key=lambda i: min(p[i], 1 - p[i]))
         p[nearest] = float(round(p[nearest]))
-        undecided = [i for i in undecided if 1e-9 < p[i] < 1 - 1e-9]
+        for i in undecided:
+            if not 1e-9 < p[i] < 1 - 1e-9:
+                p[i] = float(round(p[i]))
+        undecided = [i for i in undecided if 0 < p[i] < 1]
     if land:
         # Largest first: take a document if that brings the word total closer.
         rest = undecided + list(range(flight, len(p)))
