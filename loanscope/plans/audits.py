@@ -150,7 +150,8 @@ def run_conform(spark: SparkSession, base: str, out: str) -> DataFrame:
     rows = []
     for table in schemas.CORE_TABLES:
         raw = spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet")
-        written = write_and_read(conform_tagged(raw, table), f"{out}/{table}", ["status"])
+        written = write_and_read(conform_tagged(raw, table), f"{out}/{table}", ["status"],
+                                 whole=True)
         tagged = (
             raw.select(F.lit("read").alias("_t"))
             .unionByName(written.select(F.col("status").alias("_t")))

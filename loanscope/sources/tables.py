@@ -97,21 +97,24 @@ class Tables:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> None:
+                fmt: str = "parquet", whole: bool = False) -> None:
     """Overwrite a table.  With ``partition_by`` only the partitions present in
-    ``df`` are replaced, so rerunning one batch or month replaces just its output."""
+    ``df`` are replaced, so rerunning one batch or month replaces just its output;
+    ``whole`` replaces all partitions, also those that ``df`` no longer fills."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "static" if whole else "dynamic")
     writer.save(path)
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   whole: bool = False) -> DataFrame:
     """Write ``df`` with :func:`write_table` and read it back with its own schema
     (so an output with no rows still reads as an empty table)."""
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, whole=whole)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
