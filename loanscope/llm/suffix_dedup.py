@@ -214,19 +214,21 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     firsts, found = suspects(surveyed)
     id_type = rows.schema["doc_id"].dataType.simpleString()
     pieces = staged(rows.join(found, "doc_id").mapInPandas(
-        _segments, f"doc_id {id_type}, content long, key long, same long, twice boolean, start long, data binary")
-        .dropDuplicates(["content", "start"]), "suffix-segments")
+        _segments, f"doc_id {id_type}, content long, key long, same long, twice boolean, start long, data binary"),
+        "suffix-segments")
 
     # Equal segments need no sorting: all but the first are repeats as a whole.
+    # The bytes stay behind until it is known which are needed.
     here = F.struct("doc_id", "start")
-    leaders = pieces.groupBy("same").agg(F.min(here).alias("leader"))
-    compared = pieces.join(leaders, "same")
-    copied = compared.where(here != F.col("leader")).select(
-        "content", "start", (F.length("data") - WIDTH + 1).cast("long").alias("n"))
-    several = pieces.groupBy("key").agg(
+    places = pieces.select("doc_id", "content", "key", "same", "twice", "start",
+                           (F.length("data") - WIDTH + 1).cast("long").alias("n"))
+    compared = places.join(places.groupBy("same").agg(F.min(here).alias("leader")), "same")
+    copied = compared.where(here != F.col("leader")).select("content", "start", "n")
+    several = places.groupBy("key").agg(
         F.min("same").alias("low"), F.max("same").alias("high"),
         F.max("twice").alias("twice")).where("low <> high or twice").select("key")
-    open_ = staged(compared.where(here == F.col("leader")).join(several, "key").select(
+    needed = compared.where(here == F.col("leader")).join(several, "key").select("content", "start")
+    open_ = staged(pieces.join(needed, ["content", "start"], "left_semi").select(
         "doc_id", "content", "key", "start", "data"), "suffix-open")
     total = open_.agg(F.sum(F.length("data"))).first()[0] or 0
     shards = 1 + total // SHARD_BYTES

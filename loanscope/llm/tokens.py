@@ -10,7 +10,7 @@ from collections.abc import Callable
 from loanscope.llm.common import SPACE
 
 # Entries of a per-task cache; it starts anew when full, so memory is bounded.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 
 
 def split_words(text: str | None) -> list[str]:
