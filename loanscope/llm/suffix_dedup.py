@@ -48,8 +48,10 @@ def _describe(text: str | None) -> tuple:
     # Every place of a string that is some window's key: the largest key around it is its own.
     edge = np.zeros(WIDTH - GRAM, np.uint64)
     largest = ~least_in_windows(~np.concatenate([edge, keys, edge]), WIDTH - GRAM + 1)
-    chosen = grams[grams == largest] if len(keys) else keys
-    return (len(data), _content(text), hashlib.sha256(data).hexdigest(), chosen.view(np.int64))
+    chosen, times = np.unique(grams[grams == largest] if len(keys) else keys, return_counts=True)
+    # Twice is enough to show that a key occurs again in this text.
+    return (len(data), _content(text), hashlib.sha256(data).hexdigest(),
+            np.concatenate([chosen, chosen[times > 1]]).view(np.int64))
 
 
 # Suffix arrays ------------------------------------------------------------------------------
