@@ -9,8 +9,10 @@ In each root, classes are first compared with its smallest one, which settles
 most groups of copies without forming their pairs.  Where a root still holds
 several components, its tree is traversed: nodes carry the OR of their members'
 token bitmaps and their range of sizes, and a pair of nodes is dropped when the
-largest overlap it allows is too small.  Every surviving pair is compared
-exactly on the whole shingle sets.
+largest overlap it allows is too small.  The most promising pairs of each
+component are compared first, exactly and on the whole shingle sets.  Roots that
+held back pairs are traversed again with the components joined since, and with
+room for more pairs, until none is left.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ BITMAP_WORDS = 16       # 1024 bits
 KEY_HASHES = 4          # minimum hashes that a root's members share
 LEAF_ROWS = 1024        # rows of a root that one task compares with as many others
 NODE_ROWS = 16          # members of a tree node
+FIRST_PAIRS = 4         # pairs that a component may send from a leaf pair at first
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -113,7 +116,9 @@ def traverse(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFr
     """Pairs of rows, in different components, that the bitmaps cannot rule out.
 
     Rows have ``set_id``, ``n``, ``bitmap`` and ``component``.  At most
-    popcount(a AND b) tokens plus those that share a bit can be common.
+    popcount(a AND b) tokens plus those that share a bit can be common.  Gives
+    ``a``, ``b``, their components and ``likeness``, which grows with the largest
+    similarity that the bitmaps allow.
     """
     def levels(rows: pd.DataFrame):
         rows = rows.sort_values(["n", "set_id"], ignore_index=True)
@@ -128,7 +133,7 @@ def traverse(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFr
     rows_a, bits_a, n_a, extra_a, at_a, (or_a, low_a, high_a, more_a) = levels(left)
     rows_b, bits_b, n_b, extra_b, at_b, (or_b, low_b, high_b, more_b) = levels(right)
     comp_a, comp_b = rows_a["component"].to_numpy(), rows_b["component"].to_numpy()
-    found_a, found_b = [], []
+    found_a, found_b, likeness = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
     for i, start in enumerate(at_a):
         common = np.bitwise_count(or_a[i] & or_b).sum(axis=1) + np.minimum(more_a[i], more_b)
         common = np.minimum(common, np.minimum(high_a[i], high_b))
@@ -143,13 +148,28 @@ def traverse(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFr
             p, q = np.nonzero(open_)
             found_a.append(p + start)
             found_b.append(q + at_b[j])
-    a = rows_a["set_id"].to_numpy()[np.concatenate(found_a or [np.zeros(0, int)])]
-    b = rows_b["set_id"].to_numpy()[np.concatenate(found_b or [np.zeros(0, int)])]
-    return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
+            likeness.append(shared[p, q] / (n_a[found_a[-1]] + n_b[found_b[-1]]))
+    at_left, at_right = np.concatenate(found_a), np.concatenate(found_b)
+    a, b = rows_a["set_id"].to_numpy()[at_left], rows_b["set_id"].to_numpy()[at_right]
+    return pd.DataFrame({
+        "a": np.maximum(a, b), "b": np.minimum(a, b), "component_a": comp_a[at_left],
+        "component_b": comp_b[at_right], "likeness": np.concatenate(likeness),
+    }).drop_duplicates(["a", "b"])
 
 
-def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of all roots whose members (key, set_id, n, bitmap, component) differ."""
+def promising(pairs: pd.DataFrame, most: int) -> pd.DataFrame:
+    """The pairs that are among the ``most`` likeliest of one of their components."""
+    pairs = pairs.sort_values(["likeness", "a", "b"], ascending=False)
+    return pairs[(pairs.groupby("component_a").cumcount() < most)
+                 | (pairs.groupby("component_b").cumcount() < most)]
+
+
+def _tree_pairs(members: DataFrame, percent: int, most: int) -> DataFrame:
+    """Candidate pairs of all roots whose members (key, set_id, n, bitmap, component) differ.
+
+    A leaf pair with more than :func:`promising` lets through adds a row without
+    ``a`` and ``b``, which says that its ``key`` needs another traversal.
+    """
     sizes = members.groupBy("key").agg(
         F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"),
         F.max("component").alias("high")).where("low <> high")
@@ -163,12 +183,34 @@ def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
         "leaf", "set_id", "n", "bitmap", "component")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        i, j = group["i"].iloc[0], group["j"].iloc[0]
-        return traverse(group[group["leaf"] == i], group[group["leaf"] == j], percent) \
-            if (group["leaf"] == i).any() and (group["leaf"] == j).any() \
-            else pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
-
-    return placed.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+        left = group[group["leaf"] == group["i"].iloc[0]]
+        right = group[group["leaf"] == group["j"].iloc[0]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"key": [], "a": [], "b": []}, dtype="Int64")
+        pairs = traverse(left, right, percent)
+        sent = promising(pairs, most)[["a", "b"]].astype("Int64")
+        if len(sent) < len(pairs):
+            sent = pd.concat([sent, pd.DataFrame({"a": [pd.NA], "b": [pd.NA]}, dtype="Int64")])
+        return sent.assign(key=group["key"].iloc[0])[["key", "a", "b"]]
+
+    return placed.groupBy("key", "i", "j").applyInPandas(compare, "key long, a long, b long")
+
+
+def _tree_links(members: DataFrame, facts: DataFrame, sets: DataFrame, settled: DataFrame,
+                percent: int) -> DataFrame:
+    """Join the components ``settled`` further by the links that the trees reveal."""
+    most = FIRST_PAIRS
+    while True:
+        apart = members.join(facts, "set_id").join(
+            settled.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left") \
+            .withColumn("component", F.coalesce("root", "set_id")).drop("root")
+        found = staged(_tree_pairs(apart, percent, most), "join-pairs")
+        pairs = found.where("a is not null").select("a", "b").distinct()
+        settled = components(settled.unionByName(_verified(pairs, sets, percent)))
+        again = found.where("a is null").select("key").distinct()
+        if again.isEmpty():
+            return settled
+        members, most = members.join(again, "key", "left_semi"), most * 8
 
 
 def link(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
@@ -207,13 +249,7 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
     near = members.where("set_id <> pivot").select(
         F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
     links = staged(_verified(near, sets, percent), "join-links")
-    settled = components(links)
-    apart = members.select("key", "set_id").join(facts, "set_id").join(
-        settled.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left") \
-        .withColumn("component", F.coalesce("root", "set_id")).drop("root")
-    more = staged(_verified(staged(_tree_pairs(apart, percent), "join-pairs"), sets, percent),
-                  "join-links")
-    final = components(settled.unionByName(more))
+    final = _tree_links(members.select("key", "set_id"), facts, sets, components(links), percent)
 
     rooted_rows = signed.select("doc_id", "n", "set_id").join(
         final.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left").select(

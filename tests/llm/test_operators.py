@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -211,3 +214,29 @@ def test_terms_that_reveal(spark):
 def test_crc_of_pieces(docs):
     got = packing.pack(docs.where("doc_id = 3")).select("ids", F.crc32("ids").alias("c")).collect()
     assert all(zlib.crc32(r["ids"]) == r["c"] for r in got)
+
+
+def test_large_group_of_near_copies_joins_without_all_pairs(spark):
+    # Copies of one made-up text with random words changed, around the threshold.
+    draw = random.Random(1)
+    texts = []
+    for _ in range(200):
+        text = [f"w{i}" for i in range(120)]
+        for _ in range(draw.randint(0, 7)):
+            text[draw.randrange(120)] = f"x{draw.randrange(10 ** 6)}"
+        texts.append(text)
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in ngram_join.link(docs).collect()} == dict(enumerate(group))
+
+
+def test_promising_pairs_keep_the_best_of_each_component():
+    pairs = pd.DataFrame({"a": range(1, 101), "b": 0, "component_a": [*range(1, 3)] * 50,
+                          "component_b": 0, "likeness": np.linspace(0, 0.5, 100)})
+    assert sorted(ngram_join.promising(pairs, 2)["a"]) == [97, 98, 99, 100]
+    assert len(ngram_join.promising(pairs, 100)) == 100
