@@ -15,7 +15,7 @@ from loanscope.functions.columns import utc_date
 from loanscope.operators import gate, monitoring
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
-from loanscope.sources.tables import Tables, read_incoming_csv, write_and_read, write_table
+from loanscope.sources.tables import Tables, read_incoming_csv, replace_partitions
 
 
 def labelled(spark: SparkSession, base: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -67,9 +67,9 @@ def quality_assessment(spark: SparkSession, base: str) -> DataFrame:
     return monitoring.quality_assessment(labelled(spark, base))
 
 
-def landing_dates(lab: DataFrame) -> DataFrame:
+def landing_dates(incoming: DataFrame) -> DataFrame:
     """Each batch's landing date: the UTC date of its first arrival."""
-    return lab.groupBy("batch_id").agg(utc_date(F.min("ingested_at")).alias("landing_date"))
+    return incoming.groupBy("batch_id").agg(utc_date(F.min("ingested_at")).alias("landing_date"))
 
 
 def run_gate(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -92,27 +92,29 @@ def publish_gate(incoming: DataFrame, loans: DataFrame, out: str,
     """Validate every landed batch and publish the outputs.
 
     Writes ``accepted``, ``rejected``, ``error_log``, ``batch_metrics`` and
-    ``issue_summary`` under ``out``, each partitioned by landing date.  Only the
-    dates present in the input are replaced, and a date is always recomputed
-    from all of its batches, so rerunning a batch (by rerunning its landing
-    date) replaces its outputs and leaves other dates alone.
+    ``issue_summary`` under ``out``, each partitioned by batch and with the
+    batch's landing date.  Rerunning a batch replaces all its outputs, also those
+    that have no rows now, and leaves other batches alone.
 
-    Returns the labelled batch read back from the written outputs.
+    Returns the labelled batches of this run read back from the written outputs.
     """
+    dates = landing_dates(incoming)
     lab = gate.label(incoming, gate.history_ids_of(loans), policy)
-    lab = lab.join(landing_dates(lab), "batch_id").persist(StorageLevel.MEMORY_AND_DISK)
-    dates = lab.select("batch_id", "landing_date").distinct()
+    lab = lab.join(dates, "batch_id").persist(StorageLevel.MEMORY_AND_DISK)
+    batches = lab.select("batch_id", "landing_date").distinct()
+
+    def publish(rows: DataFrame, name: str) -> DataFrame:
+        stored = replace_partitions(rows, f"{out}/{name}", "batch_id", batches)
+        return stored.join(batches.select("batch_id"), "batch_id", "left_semi")
+
     try:
-        key = ["landing_date"]
-        acc = write_and_read(gate.accepted(lab).join(dates, "batch_id"), f"{out}/accepted", key)
-        rej = write_and_read(gate.rejected(lab).join(dates, "batch_id"), f"{out}/rejected", key)
-        log = write_and_read(lab.select("landing_date", *gate.ROW_KEY, "loan_id",
-                                        "disbursement_id", F.inline("errors")),
-                             f"{out}/error_log", key)
-        write_table(monitoring.quality_metrics(lab, ["landing_date", "batch_id"], policy),
-                    f"{out}/batch_metrics", key)
-        write_table(monitoring.issue_summary(log, ["landing_date", "batch_id"]),
-                    f"{out}/issue_summary", key)
+        acc = publish(gate.accepted(lab).join(batches, "batch_id"), "accepted")
+        rej = publish(gate.rejected(lab).join(batches, "batch_id"), "rejected")
+        log = publish(lab.select("landing_date", *gate.ROW_KEY, "loan_id", "disbursement_id",
+                                 F.inline("errors")), "error_log")
+        publish(monitoring.quality_metrics(lab, ["landing_date", "batch_id"], policy),
+                "batch_metrics")
+        publish(monitoring.issue_summary(log, ["landing_date", "batch_id"]), "issue_summary")
     finally:
         lab.unpersist()
     cols = ["batch_id", "row_index", *gate.schemas.LOAN_FIELDS, "validation_status",
@@ -138,19 +140,24 @@ def run_monthly_report(spark: SparkSession, base: str, out: str,
     ``assessment`` under ``out`` partitioned by month (a rerun replaces the
     months it covers) and returns the metrics with the assessment columns.
     """
-    lab = labelled(spark, base, policy)
-    lab = lab.join(monitoring.batch_months(lab), "batch_id").persist(
+    arrived = monitoring.batch_months(Tables(spark, base).incoming_loans)
+    lab = labelled(spark, base, policy).join(arrived, "batch_id").persist(
         StorageLevel.MEMORY_AND_DISK)
+    months = lab.select("month").distinct()
+
+    def publish(rows: DataFrame, name: str) -> DataFrame:
+        stored = replace_partitions(rows, f"{out}/{name}", "month", months)
+        return stored.join(months, "month", "left_semi")
+
     try:
-        report = write_and_read(monitoring.monthly_report(lab.drop("month"), policy),
-                                f"{out}/metrics", ["month"])
+        report = publish(monitoring.monthly_report(lab.drop("month"), policy), "metrics")
         log = lab.select("month", *gate.ROW_KEY, "loan_id", "disbursement_id",
                          F.inline("errors"))
-        write_table(monitoring.issue_summary(log, ["month"]), f"{out}/issue_summary", ["month"])
-        write_table(monitoring.key_observations(log, ["month"], lab.select("month")),
-                    f"{out}/key_observations", ["month"])
-        write_table(report.select("month", "rejection_rate", "rejection_tier", "has_issues",
-                                  "has_soft_warnings"), f"{out}/assessment", ["month"])
+        publish(monitoring.issue_summary(log, ["month"]), "issue_summary")
+        publish(monitoring.key_observations(log, ["month"], lab.select("month")),
+                "key_observations")
+        publish(report.select("month", "rejection_rate", "rejection_tier", "has_issues",
+                              "has_soft_warnings"), "assessment")
     finally:
         lab.unpersist()
     cols = ["month", *monitoring.METRIC_COLUMNS, "rejection_tier", "has_issues",

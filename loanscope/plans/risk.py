@@ -57,8 +57,18 @@ def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     return risk.standardize_long(risk.standardized(split, sources, means, scales), names)
 
 
+def run_fit(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Fit the scorecard; writes its ``split`` and ``coefficients`` under ``out``."""
+    tr = _train(spark, base, policy)
+    try:
+        write_table(tr.split.select("loan_id", "is_bad", "is_test"), f"{out}/split")
+        return write_and_read(risk.coefficients_frame(spark, tr.card), f"{out}/coefficients")
+    finally:
+        tr.split.unpersist()
+
+
 def fit_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return risk.coefficients_frame(spark, _train(spark, base).card)
+    return run_fit(spark, base, new_work_dir(spark, "fit_scorecard"))
 
 
 def predict_default(spark: SparkSession, base: str) -> DataFrame:

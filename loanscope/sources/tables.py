@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,6 +119,32 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, key: str, covered: DataFrame) -> DataFrame:
+    """Overwrite the partitions of a table whose ``key`` occurs in ``covered``.
+
+    A covered partition that ``df`` no longer fills becomes empty; partitions
+    that are not covered stay.  Returns the whole table.  Only the keys of
+    partitions that become empty reach the Spark driver.
+    """
+    spark = df.sparkSession
+    emptied = covered.select(key).distinct().join(df.select(key).distinct(), key, "left_anti")
+    try:
+        stored = spark.read.schema(df.schema).parquet(path).select(key).distinct()
+        emptied = emptied.join(stored, key, "left_semi")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # One empty partition lets any reader find the columns of a table without rows.
+        emptied = emptied.limit(1)
+    keys = [row[0] for row in emptied.collect()]
+    write_table(df, path, [key])
+    nothing = spark.createDataFrame([], df.drop(key).schema)
+    for value in keys:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        write_table(nothing, f"{path}/{key}={folder}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_incoming_csv(spark: SparkSession, path: str,
                       batch_pattern: str = r"(\d+)[^/]*$") -> DataFrame:
     """Read headed CSV batch files as landed, every field a string.

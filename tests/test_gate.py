@@ -182,8 +182,9 @@ def test_gate_job_outputs_agree_with_the_labelling(spark):
     assert sorted(written.collect()) == sorted(direct.collect())
     rerun = plans.run_gate(spark, base, out)
     assert rerun.count() == direct.count()
-    metrics = spark.read.parquet(f"{out}/batch_metrics").drop("landing_date")
-    assert sorted(metrics.collect()) == sorted(plans.batch_quality_metrics(spark, base).collect())
+    expected = plans.batch_quality_metrics(spark, base)
+    metrics = spark.read.parquet(f"{out}/batch_metrics").select(*expected.columns)
+    assert sorted(metrics.collect()) == sorted(expected.collect())
     monthly = plans.run_monthly_report(spark, base, f"{out}-monthly").collect()
     assert sum(r.total_records for r in monthly) == direct.count()
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from loanscope import schemas
 from loanscope.operators.portfolio import zero_filled_grid
-from loanscope.sources.tables import write_and_read
+from loanscope.plans import gate
+from loanscope.sources.tables import replace_partitions, write_and_read
 
 
 def test_whole_overwrite_drops_partitions_that_are_no_longer_filled(spark, tmp_path):
@@ -26,3 +28,40 @@ def test_grid_of_many_values(spark):
         F.count(F.lit(1)), F.sum("n")).first()
     assert tuple(grid) == (20_002, 10_001)
     assert zero_filled_grid(rows.where("false"), "month", "status", "n").count() == 0
+
+
+def test_covered_partitions_are_replaced_even_by_nothing(spark, tmp_path):
+    rows = spark.range(10).withColumn("batch_id", F.col("id") % 3)
+    path, batches = f"{tmp_path}/t", rows.select("batch_id")
+    assert replace_partitions(rows.where("false"), path, "batch_id", batches).count() == 0
+    assert spark.read.parquet(path).columns == ["id", "batch_id"]
+    assert replace_partitions(rows, path, "batch_id", batches).count() == 10
+    left = replace_partitions(rows.where("false"), path, "batch_id", batches.where("batch_id = 1"))
+    assert {r["batch_id"] for r in left.collect()} == {0, 2}
+
+
+def test_corrected_batch_replaces_its_outputs_and_spares_others_of_the_day(spark, tmp_path):
+    # Made-up loans: the amount of batch 1 is wrong at first, then corrected.
+    def landed(batch: int, amount: str):
+        row = {"loan_id": f"LN{batch:06d}", "disbursement_id": f"DISB-2026-{batch:06d}",
+               "customer_id": "C1", "source_system": "core", "transaction_date": "2026-01-02",
+               "accounting_date": "2026-01-02", "disbursement_amount": amount,
+               "interest_rate": "0.1", "term_months": "12", "loan_status": "active", "region": "North"}
+        return spark.range(1).select(
+            F.lit(batch).cast("long").alias("batch_id"), F.lit(0).cast("long").alias("row_index"),
+            *[F.lit(row[c]).alias(c) for c in schemas.LOAN_FIELDS],
+            F.lit("2026-01-03 00:00:00").cast("timestamp").alias("ingested_at"))
+
+    loans = spark.createDataFrame([], "disbursement_id string")
+    out = f"{tmp_path}/gate"
+
+    def codes():
+        return {(r["batch_id"], r["error_code"]) for r in spark.read.parquet(f"{out}/error_log").collect()}
+
+    gate.publish_gate(landed(1, "-5"), loans, out)
+    assert (1, "INVALID_AMOUNT") in codes()
+    gate.publish_gate(landed(2, "-5"), loans, out)
+    again = gate.publish_gate(landed(1, "5"), loans, out)
+    assert again.count() == 1
+    assert (1, "INVALID_AMOUNT") not in codes() and (2, "INVALID_AMOUNT") in codes()
+    assert {r["batch_id"] for r in spark.read.parquet(f"{out}/rejected").collect()} >= {2}
