@@ -11,7 +11,6 @@ can cut its own documents: only running totals pass between partitions.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.common import staged
-from loanscope.llm.tokens import WordCache, default_tokenizer, read_vocabulary, split_words
+from loanscope.llm.tokens import WordCache, WordEncoder, default_tokenizer, read_vocabulary, split_words
 
 SEQUENCE = 2048
 END_ID = 1
@@ -85,16 +84,7 @@ def tokenised(docs: DataFrame, tokenizer: str, text: str, source: str, doc_id: s
     content = read_vocabulary(tokenizer)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(content)
-
-        def ids_of(new: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes()
-                    for e in model.encode_batch_fast(new, add_special_tokens=False)]
-
-        cache, end = WordCache(ids_of), np.array([end_id], "<u4").tobytes()
+        cache, end = WordCache(WordEncoder(content)), np.array([end_id], "<u4").tobytes()
         task, placed = TaskContext.get().partitionId(), {}
         for batch in batches:
             ids = [b"".join([*cache.values_of(split_words(t)), end]) for t in batch["text"]]

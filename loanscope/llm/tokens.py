@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import string
+import unicodedata
 from collections import deque
 from collections.abc import Callable
 
+import numpy as np
+
 from loanscope.llm.common import SPACE
 
 # Entries of a per-task cache; it starts anew when full, so memory is bounded.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 
 def split_words(text: str | None) -> list[str]:
@@ -29,13 +33,14 @@ class WordCache(dict):
         self.compute = compute
 
     def values_of(self, words: list[str]) -> list:
-        new = [w for w in dict.fromkeys(words) if w not in self]
-        if new:
+        found = list(map(self.get, words))
+        if None in found:
+            new = list(dict.fromkeys(w for w, value in zip(words, found) if value is None))
             if len(self) + len(new) > CACHE_WORDS:
                 self.clear()
-                new = list(dict.fromkeys(words))
             self.update(zip(new, self.compute(new)))
-        return [self[w] for w in words]
+            found = [self[w] if value is None else value for w, value in zip(words, found)]
+        return found
 
 
 def read_vocabulary(path: str) -> str:
@@ -49,6 +54,44 @@ def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class WordEncoder:
+    """Token ids of words, as little-endian unsigned 32-bit integers.
+
+    The tokenizer must mark word ends and drop white space.  It then treats
+    letters and the punctuation behind them apart, so each run of letters is
+    encoded once, whatever follows it, and many runs go through one call.
+    """
+
+    def __init__(self, content: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(content)
+        tokens, word_end = self.model.get_vocab(), json.loads(content)["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends[[i for token, i in tokens.items() if token.endswith(word_end)]] = True
+        self.letters, self.others = WordCache(self._together), WordCache(self._apart)
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        stems = [w.rstrip(string.punctuation) for w in words]
+        # Composing or lower-casing can turn a letter into one with a separate mark.
+        stems = [s if unicodedata.normalize("NFC", s).lower().isalpha() else "" for s in stems]
+        rest = self.others.values_of([w[len(s):] for w, s in zip(words, stems)])
+        return [a + b for a, b in zip(self.letters.values_of(stems), rest)]
+
+    def _apart(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes()
+                for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        found = self._apart([" ".join(words)])[0]
+        ends = ((np.flatnonzero(self.ends[np.frombuffer(found, "<u4")]) + 1) * 4).tolist()
+        # Each word has at least one end; if one has more, or is empty, the cuts are unclear.
+        if len(ends) != len(words) or "" in words:
+            return self._apart(words)
+        return [found[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def word_end_vocabulary(content: str) -> tuple[list[str], str]:
     """Tokens of a byte-level vocabulary with word ends, and the word-end marker."""
     model = json.loads(content)["model"]

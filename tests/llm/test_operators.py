@@ -240,3 +240,16 @@ def test_promising_pairs_keep_the_best_of_each_component():
                           "component_b": 0, "likeness": np.linspace(0, 0.5, 100)})
     assert sorted(ngram_join.promising(pairs, 2)["a"]) == [97, 98, 99, 100]
     assert len(ngram_join.promising(pairs, 100)) == 100
+
+
+def test_word_encoder_gives_the_ids_of_the_whole_text():
+    """Texts of made-up characters: letters with marks, signs, digits, odd spaces."""
+    from loanscope.llm.tokens import WordCache, WordEncoder, default_tokenizer, read_vocabulary, split_words
+
+    encoder = WordEncoder(read_vocabulary(default_tokenizer()))
+    cache, pick = WordCache(encoder), random.Random(5)
+    signs = [*"abΣςİıßé'sdtll.,!?<|>01½ﬁ̸́ ​\x01\x85שׁיִ中カﾞ각😀\n\t    ", "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(pick.choices(signs, k=pick.randint(0, 25)))
+        whole = np.array(encoder.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert b"".join(cache.values_of(split_words(text))) == whole
