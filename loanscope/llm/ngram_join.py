@@ -79,17 +79,18 @@ def _signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of (a, b) pairs: (a, b) with b the smallest member, a any other.
 
-    Alternates two steps until nothing changes: each vertex links its larger
-    neighbours to its smallest one, then its smaller neighbours and itself.
+    Alternates two steps: each vertex links its larger neighbours to its smallest
+    one, then its smaller neighbours and itself.  It is done when every vertex
+    has one link, to a vertex that has none.
     """
     stars = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a <> b").distinct(), "components")
-    state = None
     while True:
-        seen = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if seen == state or seen[0] == 0:
+        links = stars.select("a", F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+            stars.select("b", F.lit(0), F.lit(1)))
+        if links.groupBy("a").agg(F.sum("out").alias("out"), F.sum("into").alias("into")) \
+                .where("out > 1 or (out > 0 and into > 0)").isEmpty():
             return stars
-        state = seen
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
         large = both.join(least, "a").where("b > a").select(
@@ -167,12 +168,15 @@ def promising(pairs: pd.DataFrame, most: int) -> pd.DataFrame:
 def _tree_pairs(members: DataFrame, percent: int, most: int) -> DataFrame:
     """Candidate pairs of all roots whose members (key, set_id, n, bitmap, component) differ.
 
+    Texts that are much alike share many roots; of roots with the same members one is traversed.
     A leaf pair with more than :func:`promising` lets through adds a row without
     ``a`` and ``b``, which says that its ``key`` needs another traversal.
     """
     sizes = members.groupBy("key").agg(
         F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"),
-        F.max("component").alias("high")).where("low <> high")
+        F.max("component").alias("high"), F.bit_xor("set_id").alias("same"),
+        F.bit_xor(F.xxhash64("set_id")).alias("members")).where("low <> high") \
+        .groupBy("rows", "low", "high", "same", "members").agg(F.min("key").alias("key"))
     leaves = F.ceil(F.col("rows") / LEAF_ROWS).cast("int")
     dealt = members.join(sizes.select("key", leaves.alias("leaves")), "key").withColumn(
         "leaf", F.pmod(F.hash("set_id"), F.col("leaves")))
@@ -249,7 +253,9 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
     near = members.where("set_id <> pivot").select(
         F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
     links = staged(_verified(near, sets, percent), "join-links")
-    final = _tree_links(members.select("key", "set_id"), facts, sets, components(links), percent)
+    # The pivots have been compared with all others of their roots.
+    others = members.where("set_id <> pivot").select("key", "set_id")
+    final = _tree_links(others, facts, sets, components(links), percent)
 
     rooted_rows = signed.select("doc_id", "n", "set_id").join(
         final.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left").select(
