@@ -70,15 +70,17 @@ def identifiers(text: Column) -> Column:
 
 
 def revealing_terms(found: DataFrame, reach: int = 5, min_texts: int = 5,
-                    threshold: float = 0.8) -> DataFrame:
+                    threshold: float = 0.8, min_share: float = 0.5) -> DataFrame:
     """Terms of the corpus that reveal a protected value: one column ``term``.
 
     ``found`` has ``text`` and ``spans`` (see :func:`identifiers`).  Terms are
     words of at least three letters.  Those within ``reach`` words of a value
     count as co-occurring with it.  A term is revealing when its mutual
     information with a value is at least ``threshold`` of the value's own
-    information, log(texts / texts with the value).  Equal texts count once, and
-    fewer than ``min_texts`` different texts are no evidence.
+    information, log(texts / texts with the value), and it stands beside the value
+    in at least ``min_share`` of the texts that hold the term, however large the
+    corpus is.  Equal texts count once, and fewer than ``min_texts`` different
+    texts are no evidence.
     """
     values = found.where(F.size("spans") > 0).select(
         F.xxhash64("text").alias("text_id"), "text", F.explode("spans").alias("s"))
@@ -107,7 +109,8 @@ def revealing_terms(found: DataFrame, reach: int = 5, min_texts: int = 5,
     information = F.log(F.lit(float(texts)) / F.col("n_value"))
     mutual = F.log(F.col("n_both") * F.lit(float(texts)) / (F.col("n_term") * F.col("n_value")))
     return together.join(per_term, "term").where(
-        (information > 0) & (mutual >= threshold * information)).select("term").distinct()
+        (information > 0) & (mutual >= threshold * information)
+        & (F.col("n_both") >= min_share * F.col("n_term"))).select("term").distinct()
 
 
 def find(docs: DataFrame, text: str = "text", **settings) -> DataFrame:

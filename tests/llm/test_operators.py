@@ -211,6 +211,16 @@ def test_terms_that_reveal(spark):
     assert got[100]["text"] == "note 0: write someone at <EMAIL> please"
 
 
+def test_words_mostly_used_elsewhere_reveal_nothing_in_a_large_corpus(spark):
+    # Invented texts: "harbour" stands beside one address in 5 of the 15 texts that hold it.
+    rows = [(i, f"{i}: the harbour z@corp.example") for i in range(5)]
+    rows += [(100 + i, f"the harbour of town {i}") for i in range(10)]
+    rows += [(1000 + i, f"plain text {i}") for i in range(3000)]
+    got = by_id(privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[100]["text"] == "the harbour of town 0"
+    assert got[0]["text"] == "0: the harbour <EMAIL>"
+
+
 def test_crc_of_pieces(docs):
     got = packing.pack(docs.where("doc_id = 3")).select("ids", F.crc32("ids").alias("c")).collect()
     assert all(zlib.crc32(r["ids"]) == r["c"] for r in got)
