@@ -12,6 +12,8 @@ Everything is built from DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def identifiers(text: Column) -> Column:
 
 def revealing_terms(found: DataFrame, reach: int = 5, min_texts: int = 5,
                     threshold: float = 0.8, min_share: float = 0.5) -> DataFrame:
-    """Terms of the corpus that reveal a protected value: one column ``term``.
+    """Terms of the corpus that reveal protected values: one column ``term``.
 
     ``found`` has ``text`` and ``spans`` (see :func:`identifiers`).  Terms are
     words of at least three letters.  Those within ``reach`` words of a value
@@ -81,6 +83,10 @@ def revealing_terms(found: DataFrame, reach: int = 5, min_texts: int = 5,
     in at least ``min_share`` of the texts that hold the term, however large the
     corpus is.  Equal texts count once, and fewer than ``min_texts`` different
     texts are no evidence.
+
+    Most values are rare, so the same is asked of all values together, of whatever
+    kind: a name beside another address or number in each text is found too.
+    Where more than half of the texts hold some value, that says nothing.
     """
     values = found.where(F.size("spans") > 0).select(
         F.xxhash64("text").alias("text_id"), "text", F.explode("spans").alias("s"))
@@ -91,24 +97,43 @@ def revealing_terms(found: DataFrame, reach: int = 5, min_texts: int = 5,
             "text", F.greatest(F.lit(1), F.col("s.start") + 1 - near),
             F.least(F.col("s.start"), F.lit(near))))), 1, reach),
         F.slice(words(F.substring("text", F.col("s.end") + 1, F.lit(near))), 1, reach))
+    # A value without words beside it has one row, with a null term.
     pairs = staged(values.select(
         "text_id", F.xxhash64("s.value").alias("value"),
-        F.explode(F.regexp_extract_all(beside, F.lit(r"\p{L}{3,}"), F.lit(0))).alias("term"))
+        F.explode_outer(F.regexp_extract_all(beside, F.lit(r"\p{L}{3,}"), F.lit(0))).alias("term"))
         .distinct(), "privacy-pairs")
-    per_value = pairs.groupBy("value").agg(F.countDistinct("text_id").alias("n_value"))
-    together = staged(
-        pairs.groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both"))
-        .where(F.col("n_both") >= min_texts).join(per_value, "value"), "privacy-candidates")
-    candidates = together.select("term").distinct()
-    # Texts that hold each candidate; the planner broadcasts the candidates if they are few.
-    per_term = (found.select(F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(
-        F.regexp_extract_all("text", F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-        .join(candidates, "term").groupBy("term").agg(F.countDistinct("text_id").alias("n_term"))
-        if not together.isEmpty() else candidates.withColumn("n_term", F.lit(0).cast("long")))
     texts = found.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    with_any = pairs.select("text_id").distinct().count()
+    terms = pairs.where("term is not null")
+    per_value = pairs.groupBy("value").agg(F.countDistinct("text_id").alias("n_value"))
+    together = terms.groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")) \
+        .where(F.col("n_both") >= min_texts).join(per_value, "value").select("term", "n_both", "n_value")
+    if 2 * with_any <= texts:
+        together = together.unionByName(
+            terms.select("text_id", "term").distinct().groupBy("term")
+            .agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_texts)
+            .withColumn("n_value", F.lit(with_any).cast("long")))
+    together = staged(together, "privacy-candidates")
+    if together.isEmpty():
+        return together.select("term")
+
+    def with_counts(candidates: DataFrame, count: Callable[[str], Column]) -> DataFrame:
+        """Add the texts that hold each term; the planner broadcasts the terms if they are few."""
+        return candidates.join(
+            found.select(F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(
+                F.regexp_extract_all("text", F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
+            .join(candidates.select("term").distinct(), "term")
+            .groupBy("term").agg(count("text_id").alias("n_term")), "term")
+
+    # Everyday words are in far too many texts, which an estimate shows without
+    # moving a row for each; its error is a twentieth, so twice the limit is safe.
+    rare = staged(with_counts(together, F.approx_count_distinct).where(
+        2 * F.col("n_both") >= min_share * F.col("n_term")).drop("n_term"), "privacy-rare")
+    if rare.isEmpty():
+        return rare.select("term")
     information = F.log(F.lit(float(texts)) / F.col("n_value"))
     mutual = F.log(F.col("n_both") * F.lit(float(texts)) / (F.col("n_term") * F.col("n_value")))
-    return together.join(per_term, "term").where(
+    return with_counts(rare, F.countDistinct).where(
         (information > 0) & (mutual >= threshold * information)
         & (F.col("n_both") >= min_share * F.col("n_term"))).select("term").distinct()
 
@@ -128,7 +153,7 @@ def find(docs: DataFrame, text: str = "text", **settings) -> DataFrame:
     rows = found.withColumn("_row", F.xxhash64(text))
     hits = staged(rows.select("_row", F.explode(F.array_distinct(F.regexp_extract_all(
         F.coalesce(text, F.lit("")), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-        .distinct().join(terms, "term").groupBy("_row").agg(F.collect_set("term").alias("_terms")),
+        .join(terms, "term").groupBy("_row").agg(F.collect_set("term").alias("_terms")),
         "privacy-hits")
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     added = F.when(F.col("_terms").isNull(), F.array().cast(_SPANS)).otherwise(

@@ -211,6 +211,16 @@ def test_terms_that_reveal(spark):
     assert got[100]["text"] == "note 0: write someone at <EMAIL> please"
 
 
+def test_names_beside_values_that_occur_once_are_found(spark):
+    # Invented name, addresses and numbers; each value is in one text only.
+    rows = [(i, f"{i}: the Zaphodia z{i}@corp.example") for i in range(3)]
+    rows += [(10 + i, f"{i}: the Zaphodia +1 (555) 010-999{i}") for i in range(3)]
+    rows += [(100 + i, f"the town {i}") for i in range(40)] + [(999, "Zaphodia was here")]
+    got = by_id(privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[999]["text"] == "<TERM> was here" and got[100]["text"] == "the town 0"
+    assert got[0]["text"] == "0: the <TERM> <EMAIL>" and got[10]["text"] == "0: the <TERM> <PHONE>"
+
+
 def test_words_mostly_used_elsewhere_reveal_nothing_in_a_large_corpus(spark):
     # Invented texts: "harbour" stands beside one address in 5 of the 15 texts that hold it.
     rows = [(i, f"{i}: the harbour z@corp.example") for i in range(5)]
