@@ -1,9 +1,10 @@
 """Credit-risk scorecard: features, stratified split, scaling, a weighted L2
 logistic regression, holdout evaluation and portfolio grading.
 
-Only small things reach the Spark driver: the region levels (size-checked), the
-per-feature means and deviations, and the fitted coefficients.  The fit is
-MLlib's logistic regression, whose gradients are aggregated on the executors.
+Only per-feature values reach the Spark driver: names, means, deviations and the
+fitted coefficients.  Each region but one is a feature; a row holds just the
+position of its region, and its features are a sparse vector.  The fit is MLlib's
+logistic regression, whose gradients are aggregated on the executors.
 Ranked statistics (the split, the ROC curve and its area) use range-partitioned
 running totals instead of a global window.
 """
@@ -14,7 +15,8 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from loanscope.policy import DEFAULT, Policy
 
 BASE_FEATURES = ["disbursement_amount", "interest_rate", "term_months", "monthly_payment",
                  "is_partner"]
-MAX_REGION_LEVELS = 1000
+SOURCES = ["_amount", "_rate", "term_months", "monthly_payment", "is_partner"]
 LOAN_COLUMNS = ["loan_id", "disbursement_id", "customer_id", "source_system",
                 "transaction_date", "accounting_date", "disbursement_amount", "interest_rate",
                 "term_months", "loan_status", "region", "charge_off_date", "charge_off_amount"]
@@ -31,12 +33,8 @@ LOAN_COLUMNS = ["loan_id", "disbursement_id", "customer_id", "source_system",
 
 def region_levels(loans: DataFrame) -> list[str]:
     """Distinct non-null regions except the smallest (the baseline level)."""
-    rows = loans.select("region").filter(F.col("region").isNotNull()).distinct() \
-        .limit(MAX_REGION_LEVELS + 1).collect()
-    if len(rows) > MAX_REGION_LEVELS:
-        raise ValueError(f"more than {MAX_REGION_LEVELS} distinct regions")
-    levels = sorted(r[0] for r in rows)
-    return levels[1:]
+    rows = loans.select("region").filter(F.col("region").isNotNull()).distinct().collect()
+    return sorted(r[0] for r in rows)[1:]
 
 
 def dummy_name(level: str) -> str:
@@ -47,25 +45,19 @@ def feature_names(levels: list[str]) -> list[str]:
     return BASE_FEATURES + [dummy_name(v) for v in levels]
 
 
-def source_columns(levels: list[str]) -> list[str]:
-    """Internal column of each feature in the feature table.  Region values
-    may differ only in case, so their indicators get positional names."""
-    return ["_amount", "_rate", "term_months", "monthly_payment", "is_partner"] + [
-        f"_d{i}" for i in range(len(levels))]
-
-
 def z_columns(names: list[str]) -> list[str]:
     return [f"_z{i}" for i in range(len(names))]
 
 
 def feature_table(loans: DataFrame, levels: list[str], seed: int = DEFAULT.seed) -> DataFrame:
-    """Distinct loan rows with label, features as flat columns, ``trainable``
-    and a seeded row hash ``_h`` used to order rows for the split."""
+    """Distinct loan rows with label, features, ``trainable`` and a
+    seeded row hash ``_h`` used to order rows for the split.  ``_region`` is the
+    position of the row's region in ``levels``, or their number if it is not there."""
     amount = F.col("disbursement_amount").cast("double")
     term = F.col("term_months")
-    dummies = [F.when(F.col("region") == v, 1).otherwise(0).alias(f"_d{i}")
-               for i, v in enumerate(levels)]
-    rows = loans.select(*LOAN_COLUMNS).distinct()
+    positions = loans.sparkSession.createDataFrame(
+        [(v, i) for i, v in enumerate(levels)], "region string, _position int")
+    rows = loans.select(*LOAN_COLUMNS).distinct().join(F.broadcast(positions), "region", "left")
     out = rows.select(
         *LOAN_COLUMNS,
         F.col("loan_status").isin("defaulted", "written_off").cast("int").alias("is_bad"),
@@ -73,7 +65,7 @@ def feature_table(loans: DataFrame, levels: list[str], seed: int = DEFAULT.seed)
         F.col("interest_rate").cast("double").alias("_rate"),
         F.try_divide(amount, term.cast("double")).alias("monthly_payment"),
         (F.col("source_system") == "partner_platform").cast("int").alias("_partner"),
-        *dummies,
+        F.coalesce("_position", F.lit(len(levels))).alias("_region"),
         F.xxhash64(F.lit(seed), *LOAN_COLUMNS).alias("_h"),
     ).withColumn("is_partner", F.coalesce(F.col("_partner"), F.lit(0)))
     trainable = (F.col("_amount").isNotNull() & F.col("_rate").isNotNull()
@@ -83,11 +75,10 @@ def feature_table(loans: DataFrame, levels: list[str], seed: int = DEFAULT.seed)
 
 def risk_features(table: DataFrame, levels: list[str]) -> DataFrame:
     """The public feature layout, region indicators as a map."""
-    pairs = []
-    for i, v in enumerate(levels):
-        pairs += [F.lit(v), F.col(f"_d{i}")]
-    dummies = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
-    return table.select(
+    all_levels = table.sparkSession.createDataFrame([(levels,)], "_levels array<string>")
+    dummies = F.map_from_entries(F.transform("_levels", lambda v, i: F.struct(
+        v, F.when(F.col("_region") == i, 1).otherwise(0))))
+    return table.crossJoin(F.broadcast(all_levels)).select(
         "loan_id", "is_bad", F.col("_amount").alias("disbursement_amount"),
         F.col("_rate").alias("interest_rate"), "term_months", "monthly_payment",
         "is_partner", dummies.alias("region_dummies"), "trainable",
@@ -125,6 +116,7 @@ def stratified_split(table: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scorecard:
+    """Features are first those read from the columns ``sources``, then the regions."""
     features: tuple[str, ...]
     sources: tuple[str, ...]
     means: tuple[float, ...]
@@ -133,43 +125,61 @@ class Scorecard:
     intercept: float
 
     def z(self, fill_zero: bool = False) -> list[Column]:
-        """z-scores computed from the feature table's columns."""
+        """z-scores computed from the feature table's columns ``sources``."""
         raw = _numeric(list(self.sources), fill_zero)
         return [(r - m) / s for r, m, s in zip(raw, self.means, self.scales)]
 
-    def probability(self, z_cols: list[Column] | None = None) -> Column:
+    def with_probability(self, rows: DataFrame, z_cols: list[Column] | None = None) -> DataFrame:
+        """Add ``default_prob``; ``rows`` has ``_region`` and the z-scores of ``sources``."""
         z_cols = z_cols if z_cols is not None else [
-            F.col(c) for c in z_columns(list(self.features))]
-        margin = F.lit(self.intercept)
+            F.col(c) for c in z_columns(list(self.sources))]
+        n = len(self.sources)
+        regions = list(zip(self.coefficients[n:], self.means[n:], self.scales[n:]))
+        # What the regions add when a row is in none of them, and what its own one adds to that.
+        margin = F.lit(self.intercept - math.fsum(w * m / s for w, m, s in regions))
+        effects = rows.sparkSession.createDataFrame(
+            [(i, w / s) for i, (w, _, s) in enumerate(regions)], "_region int, _effect double")
         for c, w in zip(z_cols, self.coefficients):
             margin = margin + c * F.lit(w)
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+        margin = margin + F.coalesce("_effect", F.lit(0.0))
+        return rows.join(F.broadcast(effects), "_region", "left").withColumn(
+            "default_prob", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 
-def scaling(split: DataFrame, sources: list[str]) -> tuple[list[float], list[float]]:
+def scaling(split: DataFrame, levels: list[str]) -> tuple[list[float], list[float]]:
     """Training mean and population deviation of each feature (1 when 0)."""
-    train = split.filter(~F.col("is_test")).select(*_numeric(sources))
+    train = split.filter(~F.col("is_test"))
     aggs = []
-    for i, n in enumerate(sources):
+    for i, n in enumerate(SOURCES):
         aggs += [F.avg(n).alias(f"m{i}"), F.stddev_pop(n).alias(f"s{i}")]
-    row = train.agg(*aggs).collect()[0]
-    means = [float(row[f"m{i}"] or 0.0) for i in range(len(sources))]
-    scales = [float(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(len(sources))]
-    return means, scales
-
-
-def standardized(split: DataFrame, sources: list[str], means: list[float],
-                 scales: list[float]) -> DataFrame:
-    """loan_id, is_bad, is_test and one z-score column ``_z<i>`` per feature."""
-    raw = _numeric(sources)
-    z = [((r - m) / s).alias(f"_z{i}") for i, (r, m, s) in enumerate(zip(raw, means, scales))]
-    return split.select("loan_id", "is_bad", "is_test", *z)
-
-
-def standardize_long(z_table: DataFrame, names: list[str]) -> DataFrame:
-    return z_table.select("loan_id", "is_test", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("feature"), F.col(f"_z{i}").alias("z"))
-        for i, n in enumerate(names)])))
+    row = train.select(*_numeric(SOURCES)).agg(*aggs).collect()[0]
+    means = [float(row[f"m{i}"] or 0.0) for i in range(len(SOURCES))]
+    scales = [float(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(len(SOURCES))]
+    found = {r["_region"]: r["n"] for r in
+             train.groupBy("_region").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = max(sum(found.values()), 1)
+    shares = [found.get(i, 0) / total for i in range(len(levels))]
+    return means + shares, scales + [math.sqrt(p * (1 - p)) or 1.0 for p in shares]
+
+
+def standardized(split: DataFrame, means: list[float], scales: list[float]) -> DataFrame:
+    """loan_id, is_bad, is_test, ``_region`` and a z-score ``_z<i>`` for each other feature."""
+    z = [((r - m) / s).alias(f"_z{i}")
+         for i, (r, m, s) in enumerate(zip(_numeric(SOURCES), means, scales))]
+    return split.select("loan_id", "is_bad", "is_test", "_region", *z)
+
+
+def standardize_long(z_table: DataFrame, names: list[str], means: list[float],
+                     scales: list[float]) -> DataFrame:
+    """One row for each loan row and feature, regions included."""
+    features = z_table.sparkSession.createDataFrame(
+        [(i, *f) for i, f in enumerate(zip(names, means, scales))],
+        "_i int, feature string, _mean double, _scale double")
+    n = len(SOURCES)
+    here = F.when(F.col("_region") == F.col("_i") - n, 1.0).otherwise(0.0)
+    z = F.when(F.col("_i") < n, F.get(F.array(*z_columns(SOURCES)), F.col("_i"))).otherwise(
+        (here - F.col("_mean")) / F.col("_scale"))
+    return z_table.crossJoin(F.broadcast(features)).select("loan_id", "is_test", "feature", z.alias("z"))
 
 
 def class_weights(z_table: DataFrame) -> DataFrame:
@@ -187,17 +197,30 @@ def fit(z_table: DataFrame, names: list[str], sources: list[str], means: list[fl
 
     MLlib minimises the weighted mean loss plus (λ/2)‖w‖², so λ = 1 / Σ weight
     gives the same optimum; with balanced weights Σ weight is the row count.
+    Region indicators are scaled but not centred, which keeps them sparse and
+    changes the intercept only.
     """
     weighted = class_weights(z_table)
     n_rows = weighted.count()
-    vec = VectorAssembler(inputCols=z_columns(names), outputCol="_features").transform(weighted)
+    columns, n = z_columns(sources), len(sources)
+    if len(names) > n:
+        places = z_table.sparkSession.range(len(names) - n + 1).select(
+            F.col("id").cast("int").alias("_region"))
+        weighted = OneHotEncoder(inputCol="_region", outputCol="_indicators").fit(places).transform(weighted)
+        weighted = ElementwiseProduct(
+            scalingVec=Vectors.dense([1 / s for s in scales[n:]]),
+            inputCol="_indicators", outputCol="_regions").transform(weighted)
+        columns = [*columns, "_regions"]
+    vec = VectorAssembler(inputCols=columns, outputCol="_features").transform(weighted)
     model = LogisticRegression(
         featuresCol="_features", labelCol="_label", weightCol="_w",
         regParam=1.0 / max(n_rows, 1), elasticNetParam=0.0, standardization=False,
         fitIntercept=True, maxIter=max_iter, tol=1e-12, family="binomial",
     ).fit(vec.withColumn("_label", F.col("is_bad").cast("double")))
-    return Scorecard(tuple(names), tuple(sources), tuple(means), tuple(scales),
-                     tuple(float(w) for w in model.coefficients), float(model.intercept))
+    weights = tuple(float(w) for w in model.coefficients.toArray())
+    centred = math.fsum(w * m / s for w, m, s in zip(weights[n:], means[n:], scales[n:]))
+    return Scorecard(tuple(names), tuple(sources), tuple(means), tuple(scales), weights,
+                     float(model.intercept) + centred)
 
 
 def coefficients_frame(spark, card: Scorecard) -> DataFrame:
@@ -209,8 +232,7 @@ def coefficients_frame(spark, card: Scorecard) -> DataFrame:
 def predict(z_table: DataFrame, card: Scorecard, policy: Policy = DEFAULT) -> DataFrame:
     """Holdout probability of default and the 0/1 prediction (≥ threshold is bad)."""
     test = z_table.filter(F.col("is_test"))
-    prob = card.probability()
-    return test.select("loan_id", "is_bad", prob.alias("default_prob")).withColumn(
+    return card.with_probability(test).select("loan_id", "is_bad", "default_prob").withColumn(
         "predicted_bad", (F.col("default_prob") >= policy.decision_threshold).cast("int"))
 
 
@@ -336,11 +358,10 @@ def risk_grade(prob: Column, policy: Policy = DEFAULT) -> Column:
 
 def score_portfolio(table: DataFrame, card: Scorecard, policy: Policy = DEFAULT) -> DataFrame:
     """Every distinct loan row scored (null features as 0 before scaling) and graded."""
-    prob = card.probability(card.z(fill_zero=True))
-    return table.select(
+    return card.with_probability(table, card.z(fill_zero=True)).select(
         "loan_id", "disbursement_id", "loan_status", "is_bad", "disbursement_amount",
         "interest_rate", "term_months", "source_system", "region",
-        prob.alias("default_prob"),
+        "default_prob",
     ).withColumn("risk_grade", risk_grade(F.col("default_prob"), policy))
 
 

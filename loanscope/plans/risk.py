@@ -26,12 +26,12 @@ class _Training:
 def _train(spark: SparkSession, base: str, policy: Policy = DEFAULT) -> _Training:
     loans = Tables(spark, base).loan_transactions
     levels = risk.region_levels(loans)
-    names, sources = risk.feature_names(levels), risk.source_columns(levels)
+    names = risk.feature_names(levels)
     table = risk.feature_table(loans, levels, policy.seed)
     split = risk.stratified_split(table, policy).persist(StorageLevel.MEMORY_AND_DISK)
-    means, scales = risk.scaling(split, sources)
-    z = risk.standardized(split, sources, means, scales)
-    card = risk.fit(z, names, sources, means, scales)
+    means, scales = risk.scaling(split, levels)
+    z = risk.standardized(split, means, scales)
+    card = risk.fit(z, names, risk.SOURCES, means, scales)
     return _Training(levels, table, split, z, card)
 
 
@@ -51,10 +51,10 @@ def stratified_split(spark: SparkSession, base: str) -> DataFrame:
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     loans = Tables(spark, base).loan_transactions
     levels = risk.region_levels(loans)
-    names, sources = risk.feature_names(levels), risk.source_columns(levels)
     split = risk.stratified_split(risk.feature_table(loans, levels))
-    means, scales = risk.scaling(split, sources)
-    return risk.standardize_long(risk.standardized(split, sources, means, scales), names)
+    means, scales = risk.scaling(split, levels)
+    return risk.standardize_long(
+        risk.standardized(split, means, scales), risk.feature_names(levels), means, scales)
 
 
 def run_fit(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT) -> DataFrame:

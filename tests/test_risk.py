@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanscope.functions.ordering import cumulative_sums, number_rows
 from loanscope.operators import risk
 from loanscope.plans import risk as plans
+from loanscope.sources.tables import Tables, write_table
 from tests.conftest import data_root
 
 
@@ -46,6 +47,35 @@ def test_fit_matches_newton(spark):
     assert math.isclose(card.intercept, beta[-1], abs_tol=1e-4)
 
 
+def test_more_than_a_thousand_regions(spark, sf001, tmp_path):
+    loans = Tables(spark, sf001).loan_transactions.distinct().limit(400)
+    numbered = number_rows(loans.crossJoin(spark.range(6)), ["loan_id", "id"], "n").withColumn(
+        "region", F.format_string("r%04d", F.col("n") % 1001))
+    write_table(numbered.select(*loans.columns), f"{tmp_path}/loan_transactions.parquet")
+    base = str(tmp_path)
+    coefs = {r.feature: r.coefficient for r in plans.fit_scorecard(spark, base).collect()}
+    assert len(coefs) == 5 + 1000 + 1 and "region_r0000" not in coefs and "region_r1000" in coefs
+    levels = plans.risk_features(spark, base).select(F.size("region_dummies").alias("n")).distinct()
+    assert [r.n for r in levels.collect()] == [1000]
+
+    # The same fit on whole vectors.
+    train = plans.standardize_features(spark, base).where("not is_test").groupBy("loan_id").count()
+    assert train.where("count % 1005 <> 0").count() == 0
+    table = risk.feature_table(Tables(spark, base).loan_transactions, risk.region_levels(
+        Tables(spark, base).loan_transactions))
+    rows = risk.stratified_split(table).where("not is_test").select(
+        "is_bad", "_region", *risk.SOURCES).toPandas()
+    x = np.hstack([rows[risk.SOURCES].to_numpy(float),
+                   rows["_region"].to_numpy()[:, None] == np.arange(1000)])
+    scale = x.std(axis=0)
+    x = (x - x.mean(axis=0)) / np.where(scale == 0, 1, scale)
+    y = rows["is_bad"].to_numpy()
+    weights = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    beta = newton_logistic(x, y.astype(float), weights, iters=15)
+    names = risk.feature_names([f"r{i:04d}" for i in range(1, 1001)])
+    assert np.allclose([coefs[n] for n in [*names, "intercept"]], beta, atol=1e-3)
+
+
 def test_split_keeps_class_ratio_and_is_layout_free(spark):
     base = os.path.join(data_root(), "sf0.01")
     split = plans.stratified_split(spark, base)
