@@ -46,7 +46,7 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def survey(docs: DataFrame, describe: Callable[[str | None], tuple]) -> DataFrame:
-    """One stored row for each document: its length, content id, checksum and window keys.
+    """One stored row for each document: its text's hash, length, content id, checksum and window keys.
 
     ``describe(text)`` gives (length, content id, checksum, keys).
     """
@@ -54,11 +54,11 @@ def survey(docs: DataFrame, describe: Callable[[str | None], tuple]) -> DataFram
         for batch in batches:
             found = pd.DataFrame([describe(t) for t in batch["text"]],
                                  columns=["length", "content", "sha256", "keys"])
-            yield pd.concat([batch[["doc_id"]], found], axis=1)
+            yield pd.concat([batch[["doc_id", "text_id"]], found], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return staged(docs.mapInPandas(
-        scan, f"doc_id {id_type}, length long, content long, sha256 string, keys array<long>"),
+    return staged(docs.withColumn("text_id", F.xxhash64("text")).mapInPandas(
+        scan, f"doc_id {id_type}, text_id long, length long, content long, sha256 string, keys array<long>"),
         "repeats-survey")
 
 
@@ -125,6 +125,10 @@ def after_removal(rows: DataFrame, surveyed: DataFrame, firsts: DataFrame, windo
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     parts = known.where("not copy").join(covered, "content").select(
-        "doc_id", "content", "windows").dropDuplicates(["doc_id", "content"])
-    return whole.unionByName(rows.join(parts, "doc_id").mapInPandas(
+        F.col("doc_id").alias("id"), F.col("text_id").alias("id_of_text"), "content", "windows") \
+        .dropDuplicates(["id", "id_of_text"])
+    # Ids may be null or repeated; with the text's hash each row meets its own windows only.
+    cuttable = rows.join(parts, F.col("doc_id").eqNullSafe(F.col("id"))
+                         & (F.xxhash64("text") == F.col("id_of_text")))
+    return whole.unionByName(cuttable.select("doc_id", "text", "content", "windows").mapInPandas(
         cut, f"doc_id {id_type}, length long, n_removed long, n_spans long, kept_sha256 string"))

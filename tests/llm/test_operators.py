@@ -177,6 +177,15 @@ def test_repeated_bytes(docs, nothing):
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("operator", [recompression, suffix_dedup])
+def test_null_ids_keep_their_rows_where_texts_repeat_in_part(spark, operator):
+    rows = [(1, LINE), (2, "start " + LINE), (None, "start " + LINE), (None, "alone")]
+    got = operator.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = {r["n_removed"] for r in got if r["doc_id"] == 2}
+    assert len(got) == 4 and removed != {0}
+    assert {r["n_removed"] for r in got if r["doc_id"] is None} == removed | {0}
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.binary(min_size=1, max_size=40), st.integers(1, 12))
 def test_suffix_array(block, times):
