@@ -15,8 +15,13 @@ from loanscope.llm.common import documents, staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
+    """Drop documents in which no language can be recognised.
+
+    Without any labelled text there is nothing to compare with, and all texts with a letter stay.
+    """
     learned = language.learn(docs)
+    if learned.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, learned)
     return found.where(F.col("lang_pred") != language.UNDECIDED).select(*docs.columns)
 

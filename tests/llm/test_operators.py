@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanscope.llm import (
     fingerprints,
     language,
@@ -186,6 +187,12 @@ def test_null_ids_keep_their_rows_where_texts_repeat_in_part(spark, operator):
     assert {r["n_removed"] for r in got if r["doc_id"] is None} == removed | {0}
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 34", None)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, made, "").collect()] == [1]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.binary(min_size=1, max_size=40), st.integers(1, 12))
 def test_suffix_array(block, times):
