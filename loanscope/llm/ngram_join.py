@@ -266,12 +266,15 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def first_of_each(docs: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """One document of each linked group, the one with the smallest ``doc_id``.
+def first_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """One document of each linked group, the one with the smallest ``doc_id``; null ids come last.
 
-    Documents without words are kept.  Of several rows with that id one remains.
+    Documents without words are kept.  Of equal rows, with one id and text, one remains.
     """
-    kept = link(docs, doc_id=doc_id, **settings).where(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.alias("d").join(kept.alias("k"), F.col(f"d.{doc_id}").eqNullSafe(F.col("k.doc_id")),
-                                "left_semi").dropDuplicates([doc_id])
+    keyed = docs.withColumn("_row", F.xxhash64(doc_id, text))
+    groups = link(keyed, doc_id="_row", text=text, **settings).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col("_row").alias("row"))
+    kept = keyed.select("_row", doc_id).join(groups, "_row").groupBy("component_id").agg(
+        F.min(order)["row"].alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

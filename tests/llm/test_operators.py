@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -187,6 +188,13 @@ def test_null_ids_keep_their_rows_where_texts_repeat_in_part(spark, operator):
     assert {r["n_removed"] for r in got if r["doc_id"] is None} == removed | {0}
 
 
+def test_only_linked_texts_are_dropped(spark):
+    rows = [(None, "one"), (None, "two"), (7, "three"), (7, "four"), (8, "four"), (None, "four"), (9, "five")]
+    got = ngram_join.first_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, got.collect())) == sorted(str(Row(doc_id=i, text=t)) for i, t in [
+        (None, "one"), (None, "two"), (7, "three"), (7, "four"), (9, "five")])
+
+
 def test_texts_stay_when_no_language_is_labelled(spark):
     rows = [(1, "some words", None), (2, None, None), (3, "12 34", None)]
     made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
