@@ -30,31 +30,51 @@ def _kmers(w: Column) -> Column:
             *[F.get(w, i + k) for k in range(KMER)])))
 
 
-# The k-mers of a text are handled as plain integers, which sort fast: the upper
-# bits are the hash, the lower ones the position.
-_POSITION = (1 << 24) - 1
+class _Packed:
+    """K-mers as plain integers, which sort fast: the upper bits are the hash, the lower ones the position."""
 
+    MOST = 1 << 24      # k-mers of a text whose positions fit
 
-def _pack(h: Column, position: Column) -> Column:
-    return h.bitwiseAND(F.lit(~_POSITION)).bitwiseOR(position.cast("bigint").bitwiseAND(
-        F.lit(_POSITION)))
+    @staticmethod
+    def pack(h: Column, position: Column) -> Column:
+        return h.bitwiseAND(F.lit(-1 << 24)).bitwiseOR(position.cast("bigint"))
 
+    @staticmethod
+    def top(x: Column) -> Column:
+        """An integer that starts with the bits of the hash."""
+        return x
 
-def _hash(x: Column) -> Column:
-    return F.shiftright(x, 24)
+    @staticmethod
+    def position(x: Column) -> Column:
+        return x.bitwiseAND(F.lit((1 << 24) - 1))
 
 
-def _position(x: Column) -> Column:
-    return x.bitwiseAND(F.lit(_POSITION))
+class _Paired:
+    """The same hashes and order for texts of any length, as pairs of hash and position."""
 
+    @staticmethod
+    def pack(h: Column, position: Column) -> Column:
+        return F.struct(h.bitwiseAND(F.lit(-1 << 24)).alias("h"), position.cast("bigint").alias("i"))
 
-def _numbered(hashes: Column) -> Column:
+    @staticmethod
+    def top(x: Column) -> Column:
+        return x["h"]
+
+    @staticmethod
+    def position(x: Column) -> Column:
+        return x["i"]
+
+
+def _numbered(hashes: Column, form: type) -> Column:
     """Packed k-mers, each hashed anew together with the number of its occurrence."""
+    def hash_of(x: Column) -> Column:
+        return F.shiftright(form.top(x), 24)
+
     def twin(s: Column, x: Column, j: Column) -> Column:
-        return (j > 0) & (_hash(F.get(s, j - 1)) == _hash(x))
+        return (j > 0) & (hash_of(F.get(s, j - 1)) == hash_of(x))
 
     def number(x: Column, k: Column) -> Column:
-        return _pack(F.xxhash64(_hash(x), k.cast("int")), _position(x))
+        return form.pack(F.xxhash64(hash_of(x), k.cast("int")), form.position(x))
 
     def later(s: Column) -> Column:
         # Second and further occurrences, in runs of equal hashes.
@@ -68,13 +88,13 @@ def _numbered(hashes: Column) -> Column:
         return let(F.filter(s, lambda x, j: twin(s, x, j)), lambda again: F.when(
             F.size(again) == 0, firsts).otherwise(F.concat(firsts, later(again))))
 
-    return let(F.sort_array(F.transform(hashes, _pack)), by_run)
+    return let(F.sort_array(F.transform(hashes, lambda h, i: form.pack(h, i))), by_run)
 
 
-def _select(kmers: Column) -> Column:
+def _select(kmers: Column, form: type) -> Column:
     """One hash for each part of the signature; null where a part has no k-mer."""
     def part(x: Column) -> Column:
-        return F.shiftrightunsigned(x, 64 - PARTS.bit_length() + 1)
+        return F.shiftrightunsigned(form.top(x), 64 - PARTS.bit_length() + 1)
 
     def by_part(s: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda j: (j == 0) | (
@@ -83,7 +103,7 @@ def _select(kmers: Column) -> Column:
         def chosen(first: Column) -> Column:
             least = F.filter(F.slice(s, first + 1, TUPLE), lambda x: part(x) == part(F.get(s, first)))
             in_order = F.sort_array(F.transform(least, lambda x: F.struct(
-                _position(x).alias("i"), _hash(x).alias("h"))))
+                form.position(x).alias("i"), F.shiftright(form.top(x), 24).alias("h"))))
             return F.struct(part(F.get(s, first)).cast("int").alias("part"),
                             F.xxhash64(F.transform(in_order, lambda x: x["h"])).alias("value"))
 
@@ -101,8 +121,9 @@ def signature(text: Column) -> Column:
     empty or blank text has only nulls.
     """
     nothing = F.transform(F.sequence(F.lit(1), F.lit(PARTS)), lambda _: F.lit(None).cast("bigint"))
-    return let(let(words(text), _kmers), lambda h: F.when(F.size(h) == 0, nothing).otherwise(
-        _select(_numbered(h))))
+    return let(let(words(text), _kmers), lambda h: F.when(F.size(h) == 0, nothing).when(
+        F.size(h) <= _Packed.MOST, _select(_numbered(h, _Packed), _Packed)).otherwise(
+        _select(_numbered(h, _Paired), _Paired)))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanscope.llm.common import SPACE, let, words
 
 SYMBOLS = "#*$%&|<>"
+POSITION_BITS = 24      # of a sorted integer; the others are hash bits
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = [
@@ -57,11 +58,15 @@ def repeated_words(w: Column) -> Column:
     """
     def covered(windows: Column) -> Column:
         # Plain integers sort fast: hash bits above, position below.  Neighbours
-        # are then compared by their full hashes.
-        low = (1 << 24) - 1
+        # are then compared by their full hashes.  Where the positions need more
+        # bits, pairs are sorted instead.
+        low = (1 << POSITION_BITS) - 1
         packed = F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(
             i.cast("bigint"))))
-        place = F.transform(packed, lambda x: x.bitwiseAND(F.lit(low)).cast("int"))
+        pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        place = F.when(F.size(windows) <= low + 1, F.transform(
+            packed, lambda x: x.bitwiseAND(F.lit(low)).cast("int"))).otherwise(
+            F.transform(pairs, lambda x: x["i"]))
 
         def positions(s: Column) -> Column:
             return F.sort_array(F.filter(s, lambda i, j: let(F.get(windows, i), lambda h: (

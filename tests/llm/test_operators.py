@@ -83,6 +83,18 @@ def test_fingerprints(docs):
     assert near[5] == 1.0 and 0.4 < near[6] < 1.0 and near[8] == 0.0 and near[0] == 1.0
 
 
+def test_texts_with_more_words_than_positions_fit(docs, monkeypatch):
+    def found():
+        return [tuple(r) for r in docs.orderBy("doc_id").select(
+            fingerprints.signature(F.col("text")), quality.measures(F.col("text"))).collect()]
+
+    usual = found()
+    # A text of 2^24 words is too large for a test, so fewer positions fit here.
+    monkeypatch.setattr(quality, "POSITION_BITS", 3)
+    monkeypatch.setattr(fingerprints._Packed, "MOST", 8)
+    assert found() == usual
+
+
 def test_language(spark, docs, nothing):
     rows = [(1, "the cat and the dog of the house", "en"), (2, "der Hund und die Katze und das Haus", "de"),
             (3, "the men with the hats and the shoes", None), (4, "die Frau und der Mann", None),
