@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from loanscope.sources.tables import table_path, write_and_read
 # The six ASCII white-space characters; everything between them is a word.
 SPACE = " \t\n\x0b\x0c\r"
 
+# Where each intermediate table lies that this process wrote.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     """The stored ``documents`` table of a folder of tables."""
@@ -45,6 +49,15 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     nothing refers to them, so it is asked to look after each step.
     """
     spark = df.sparkSession
-    out = write_and_read(df, new_work_dir(spark, job))
+    path = new_work_dir(spark, job)
+    out = write_and_read(df, path)
+    _written[out] = path
     spark.sparkContext._jvm.System.gc()
     return out
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`staged` returned, once nothing will read them again."""
+    for df in tables:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(df))
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
