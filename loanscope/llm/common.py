@@ -41,6 +41,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def map_documents(rows: DataFrame, function: Callable, added: str) -> DataFrame:
+    """``mapInPandas`` over rows with a ``doc_id``, which comes first in the result.
+
+    The id travels as text: pandas would turn a batch's integers into doubles if one is null.
+    """
+    kind = rows.schema["doc_id"].dataType
+    return rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        function, f"doc_id string, {added}").withColumn("doc_id", F.col("doc_id").cast(kind))
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate table to the shared work folder and read it back.
 

@@ -8,7 +8,10 @@ language with the smallest distance wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,28 +22,74 @@ from loanscope.llm.common import staged
 
 PROFILE_SIZE = 400
 UNDECIDED = "und"
-_LETTER = r"\p{L}"
+PIECE = 1 << 20  # characters counted at once
+_SPACE = 32
+_NOT_LETTER = re.compile(r"[\W\d_]")
 
 
-def _clean(text: str) -> str:
-    """Lower-cased letters, with every run of other characters as one space."""
-    return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool)
 
 
-def ngram_codes(text: str) -> np.ndarray:
-    """The 1-, 2- and 3-grams of a text as integers, words padded with spaces.
+def _clean(text: str) -> np.ndarray:
+    """Code points of the lower-cased letters, with a space around each word."""
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    points = np.where(_letters()[points], points, _SPACE).astype(np.int64)
+    return points[np.append(True, (points[1:] != _SPACE) | (points[:-1] != _SPACE))]
+
+
+def ngram_codes(points: np.ndarray) -> np.ndarray:
+    """The 1-, 2- and 3-grams of cleaned text as integers, words padded with spaces.
 
     Code points take 21 bits each, so a code names its n-gram exactly.
     """
-    points = np.frombuffer(f" {_clean(text)} ".encode("utf-32-le"), np.uint32).astype(np.int64)
     pairs = (points[:-1] << 21) | points[1:]
     triples = (pairs[:-1] << 21) | points[2:]
-    middle = triples[(triples >> 21) & 0x1FFFFF != 32]
-    return np.concatenate([points[points != 32], pairs, middle])
+    middle = triples[points[1:-1] != _SPACE]
+    return np.concatenate([points[points != _SPACE], pairs[pairs != _SPACE << 21 | _SPACE], middle])
 
 
-def _counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(ngram_codes(text), return_counts=True)
+def _counts(texts: Iterable[str], piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
+    """How often each n-gram occurs in texts taken together.
+
+    Texts are counted about ``piece`` characters at a time, cut between words, so the
+    memory needed follows the number of different n-grams and not the length of the texts.
+    """
+    grams, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    waiting: list[np.ndarray] = []
+    size = 0
+
+    def add() -> None:
+        nonlocal grams, n
+        found, times = np.unique(ngram_codes(np.concatenate(waiting)), return_counts=True)
+        grams, at = np.unique(np.concatenate([grams, found]), return_inverse=True)
+        # Sums of doubles are exact here: counts stay far below 2^53.
+        n = np.bincount(at, np.concatenate([n, times])).astype(np.int64)
+
+    for text in texts:
+        for part in _pieces(text, piece):
+            waiting.append(_clean(part))
+            size += len(part)
+            if size >= piece:
+                add()
+                waiting, size = [], 0
+    if waiting:
+        add()
+    return grams, n
+
+
+def _pieces(text: str, piece: int) -> Iterator[str]:
+    """The text in parts of about ``piece`` characters that end before a non-letter."""
+    start = 0
+    while len(text) - start > piece:
+        cut = _NOT_LETTER.search(text, start + piece)
+        if not cut:
+            break
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 def profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -54,7 +103,7 @@ def profiles(docs: DataFrame, text: str = "text", lang: str = "lang",
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, texts in batch.groupby("lang")["text"]:
-                grams, n = _counts(" ".join(texts))
+                grams, n = _counts(texts)
                 yield pd.DataFrame({"lang": label, "gram": grams, "n": n})
 
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")) \
@@ -81,7 +130,7 @@ class Profiles:
         """The nearest language and a score: 1 for equal profiles, 0 for nothing in common."""
         if not text or not self.langs:
             return UNDECIDED, 0.0
-        grams, n = _counts(text)
+        grams, n = _counts([text])
         if not (grams < 1 << 21).any():
             return UNDECIDED, 0.0
         if len(grams) > self.size:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.llm.common import staged
+from loanscope.llm.common import map_documents, release, staged
 from loanscope.llm.hashing import mix, windows, word_hashes
 
 BITMAP_WORDS = 16       # 1024 bits
@@ -71,9 +71,7 @@ def _signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
                 "keys": list((keys + np.arange(roots, dtype=np.uint64)).view(np.int64)),
                 "bitmap": [row.tobytes() for row in packed]})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(
-        sign, f"doc_id {id_type}, n long, set_id long, keys array<long>, bitmap binary")
+    return map_documents(docs, sign, "n long, set_id long, keys array<long>, bitmap binary")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -236,7 +234,7 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
     members = staged(rooted.join(pivots, "key"), "join-members")
 
     wanted = signed.join(members.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+        F.min("doc_id").alias("wanted")).select("wanted").distinct()
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -246,7 +244,8 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
                                     for s in sets], np.uint64).view(np.int64),
                 "shingles": [s.view(np.int64) for s in sets]})
 
-    sets = staged(rows.join(wanted, "doc_id", "left_semi").mapInPandas(
+    # A class whose ids are all null is found among the rows without an id.
+    sets = staged(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").mapInPandas(
         sets_of, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "join-sets")
 
     facts = classes.select("set_id", "n", "bitmap")

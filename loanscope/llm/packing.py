@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanscope.llm.common import staged
+from loanscope.llm.common import map_documents, staged
 from loanscope.llm.tokens import WordCache, WordEncoder, default_tokenizer, read_vocabulary, split_words
 
 SEQUENCE = 2048
@@ -95,12 +95,11 @@ def tokenised(docs: DataFrame, tokenizer: str, text: str, source: str, doc_id: s
             yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"], "task": task,
                                 "start": starts, "n": [len(i) // 4 for i in ids], "ids": ids})
 
-    id_type = docs.schema[doc_id].dataType.simpleString()
     # A null source is a queue of its own, told apart from an empty name by the prefix.
     queue = F.when(F.col(source).isNull(), "null").otherwise(F.concat(F.lit("="), F.col(source)))
-    return docs.select(F.col(doc_id).alias("doc_id"), queue.alias("source"),
-                       F.col(text).alias("text")).mapInPandas(
-        encode, f"doc_id {id_type}, source string, task long, start long, n long, ids binary")
+    return map_documents(
+        docs.select(F.col(doc_id).alias("doc_id"), queue.alias("source"), F.col(text).alias("text")),
+        encode, "source string, task long, start long, n long, ids binary")
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, text: str = "text",
@@ -150,9 +149,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, text: str = "text",
                     "sequence_id": cut["window"].to_numpy()[window],
                     "offset": cut["offset"].to_numpy()[window] + begin - edges[window]})
 
-    id_type = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.join(carried, ["source", "task"]).select(
-        "doc_id", "source", (F.col("start") + F.col("before")).alias("start"), "n", "ids").mapInPandas(
-        pieces, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, "
-                "sequence_id long, offset long")
+    return map_documents(
+        tokens.join(carried, ["source", "task"]).select(
+            "doc_id", "source", (F.col("start") + F.col("before")).alias("start"), "n", "ids"),
+        pieces, "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 

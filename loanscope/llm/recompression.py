@@ -103,4 +103,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     return after_removal(
         rows, surveyed, firsts, repeated, WIDTH, lambda t: _content(word_hashes(t)), split_words,
         lambda words, keep: " ".join(w for w, k in zip(words, keep) if k).encode(
-            "utf-8", "surrogatepass")).withColumnRenamed("length", "n_words")
+            "utf-8", "surrogatepass"), [found, seen]).withColumnRenamed("length", "n_words")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.llm.common import staged
+from loanscope.llm.common import map_documents, release, staged
 
 # A key with more places than this is shared by unrelated texts.
 COMMON_KEY = 2_000
@@ -56,10 +56,9 @@ def survey(docs: DataFrame, describe: Callable[[str | None], tuple]) -> DataFram
                                  columns=["length", "content", "sha256", "keys"])
             yield pd.concat([batch[["doc_id", "text_id"]], found], axis=1)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return staged(docs.withColumn("text_id", F.xxhash64("text")).mapInPandas(
-        scan, f"doc_id {id_type}, text_id long, length long, content long, sha256 string, keys array<long>"),
-        "repeats-survey")
+    return staged(map_documents(
+        docs.withColumn("text_id", F.xxhash64("text")), scan,
+        "text_id long, length long, content long, sha256 string, keys array<long>"), "repeats-survey")
 
 
 def suspects(surveyed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +76,9 @@ def suspects(surveyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = places.join(repeated, "key").groupBy("doc_id").agg(
         F.collect_set("key").alias("keys"),
         F.collect_set(F.when(F.col("n") > COMMON_KEY, F.col("key"))).alias("common"))
-    return firsts, staged(unique.drop("keys").join(found, "doc_id"), "repeats-suspects")
+    suspected = staged(unique.drop("keys").join(found, "doc_id"), "repeats-suspects")
+    release(unique)
+    return firsts, suspected
 
 
 def member(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -88,16 +89,19 @@ def member(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def after_removal(rows: DataFrame, surveyed: DataFrame, firsts: DataFrame, windows: DataFrame,
                   width: int, content_of: Callable[[str | None], int],
                   units_of: Callable[[str | None], list | bytes],
-                  join: Callable[[list | bytes, np.ndarray], bytes]) -> DataFrame:
+                  join: Callable[[list | bytes, np.ndarray], bytes],
+                  used: list[DataFrame]) -> DataFrame:
     """What is left of each document when repeated windows go.
 
     ``windows`` has (content, start, n): ``n`` neighbouring windows of that
     content that occur earlier.  Later copies of a whole content go entirely.
+    ``used`` are the stored tables behind ``windows``, deleted once that is written.
     Gives ``doc_id``, ``length``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept_sha256``.  Only documents with partial repeats are read again.
     """
     covered = staged(windows.groupBy("content").agg(
         F.collect_set(F.struct("start", "n")).alias("windows")), "repeats-covered")
+    release(*used)
     known = surveyed.drop("keys").join(firsts, "content", "left").withColumn(
         "copy", F.coalesce((F.col("doc_id") > F.col("first")) & (F.col("length") >= width), F.lit(False)))
     partial = covered.select("content", F.lit(True).alias("partial"))
@@ -123,12 +127,12 @@ def after_removal(rows: DataFrame, surveyed: DataFrame, firsts: DataFrame, windo
                             hashlib.sha256(join(units, ~gone)).hexdigest()))
             yield pd.DataFrame(out, columns=["doc_id", "length", "n_removed", "n_spans", "kept_sha256"])
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
     parts = known.where("not copy").join(covered, "content").select(
         F.col("doc_id").alias("id"), F.col("text_id").alias("id_of_text"), "content", "windows") \
         .dropDuplicates(["id", "id_of_text"])
     # Ids may be null or repeated; with the text's hash each row meets its own windows only.
     cuttable = rows.join(parts, F.col("doc_id").eqNullSafe(F.col("id"))
                          & (F.xxhash64("text") == F.col("id_of_text")))
-    return whole.unionByName(cuttable.select("doc_id", "text", "content", "windows").mapInPandas(
-        cut, f"doc_id {id_type}, length long, n_removed long, n_spans long, kept_sha256 string"))
+    return whole.unionByName(map_documents(
+        cuttable.select("doc_id", "text", "content", "windows"), cut,
+        "length long, n_removed long, n_spans long, kept_sha256 string"))

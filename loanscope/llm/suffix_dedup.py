@@ -238,4 +238,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         lambda shard: earlier_windows(shard), "content long, start long, n long")
     return after_removal(
         rows, surveyed, firsts, copied.unionByName(sorted_), WIDTH, _content, _bytes,
-        lambda data, keep: np.frombuffer(data, np.uint8)[keep].tobytes())
+        lambda data, keep: np.frombuffer(data, np.uint8)[keep].tobytes(), [found, pieces, open_])

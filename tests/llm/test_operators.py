@@ -309,3 +309,28 @@ def test_word_encoder_gives_the_ids_of_the_whole_text():
         text = "".join(pick.choices(signs, k=pick.randint(0, 25)))
         whole = np.array(encoder.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         assert b"".join(cache.values_of(split_words(text))) == whole
+
+
+def test_large_ids_stay_exact_beside_a_null_id(spark):
+    low, high = 2**53 + 1, 2**53 + 3
+    rows = [(low, "start " + LINE), (None, LINE), (None, LINE.replace("w58 ", "other ")), (high, "alone")]
+    made = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for result in (ngram_join.link(made), packing.pack(made, source="text"),
+                   recompression.remove_repeats(made), suffix_dedup.remove_repeats(made)):
+        assert {r["doc_id"] for r in result.collect()} == {low, high, None}
+
+
+def test_near_copies_without_ids_are_linked(spark):
+    rows = [(None, LINE), (None, LINE.replace("w58 ", "other ")), (None, "alone"), (5, LINE + " end")]
+    got = ngram_join.link(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r["component_id"]) for r in got) == ["5", "5", "5", "None"]
+
+
+def test_ngrams_of_long_texts_are_counted_in_pieces():
+    texts = ["Ein kürzerer Text, 12 mal.", "", "word " * 50]
+    whole = language._counts(texts)
+    for piece in (1, 7, 60):
+        assert all((a == b).all() for a, b in zip(language._counts(texts, piece), whole))
+    assert dict(zip(*map(np.ndarray.tolist, language._counts(["ab a"])))) == {
+        97: 2, 98: 1, 32 << 21 | 97: 2, 97 << 21 | 98: 1, 98 << 21 | 32: 1, 97 << 21 | 32: 1,
+        (32 << 21 | 97) << 21 | 98: 1, (97 << 21 | 98) << 21 | 32: 1, (32 << 21 | 97) << 21 | 32: 1}
