@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.llm import language, mixing, ngram_join, packing, privacy
-from loanscope.llm.common import documents, staged
+from loanscope.llm.common import documents, release, staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -59,6 +59,8 @@ STAGES = [
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the stored documents; each reads what the last one wrote."""
     docs = documents(spark, tables)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables), f"pipeline-{name.replace(' ', '-')}")
+    for position, (name, stage) in enumerate(STAGES):
+        before, docs = docs, staged(stage(spark, docs, tables), f"pipeline-{name.replace(' ', '-')}")
+        if position:
+            release(before)
     return docs
