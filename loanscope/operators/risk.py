@@ -11,6 +11,7 @@ running totals instead of a global window.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -49,6 +50,11 @@ def z_columns(names: list[str]) -> list[str]:
     return [f"_z{i}" for i in range(len(names))]
 
 
+def constant(values: list, kind: str) -> Column:
+    """A list as one constant column of type ``kind``, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def feature_table(loans: DataFrame, levels: list[str], seed: int = DEFAULT.seed) -> DataFrame:
     """Distinct loan rows with label, features, ``trainable`` and a
     seeded row hash ``_h`` used to order rows for the split.  ``_region`` is the
@@ -57,7 +63,7 @@ def feature_table(loans: DataFrame, levels: list[str], seed: int = DEFAULT.seed)
     term = F.col("term_months")
     positions = loans.sparkSession.createDataFrame(
         [(v, i) for i, v in enumerate(levels)], "region string, _position int")
-    rows = loans.select(*LOAN_COLUMNS).distinct().join(F.broadcast(positions), "region", "left")
+    rows = loans.select(*LOAN_COLUMNS).distinct().join(positions, "region", "left")
     out = rows.select(
         *LOAN_COLUMNS,
         F.col("loan_status").isin("defaulted", "written_off").cast("int").alias("is_bad"),
@@ -75,10 +81,9 @@ def feature_table(loans: DataFrame, levels: list[str], seed: int = DEFAULT.seed)
 
 def risk_features(table: DataFrame, levels: list[str]) -> DataFrame:
     """The public feature layout, region indicators as a map."""
-    all_levels = table.sparkSession.createDataFrame([(levels,)], "_levels array<string>")
-    dummies = F.map_from_entries(F.transform("_levels", lambda v, i: F.struct(
+    dummies = F.map_from_entries(F.transform(constant(levels, "array<string>"), lambda v, i: F.struct(
         v, F.when(F.col("_region") == i, 1).otherwise(0))))
-    return table.crossJoin(F.broadcast(all_levels)).select(
+    return table.select(
         "loan_id", "is_bad", F.col("_amount").alias("disbursement_amount"),
         F.col("_rate").alias("interest_rate"), "term_months", "monthly_payment",
         "is_partner", dummies.alias("region_dummies"), "trainable",
@@ -142,7 +147,7 @@ class Scorecard:
         for c, w in zip(z_cols, self.coefficients):
             margin = margin + c * F.lit(w)
         margin = margin + F.coalesce("_effect", F.lit(0.0))
-        return rows.join(F.broadcast(effects), "_region", "left").withColumn(
+        return rows.join(effects, "_region", "left").withColumn(
             "default_prob", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 
@@ -172,14 +177,15 @@ def standardized(split: DataFrame, means: list[float], scales: list[float]) -> D
 def standardize_long(z_table: DataFrame, names: list[str], means: list[float],
                      scales: list[float]) -> DataFrame:
     """One row for each loan row and feature, regions included."""
-    features = z_table.sparkSession.createDataFrame(
-        [(i, *f) for i, f in enumerate(zip(names, means, scales))],
-        "_i int, feature string, _mean double, _scale double")
+    features = constant(
+        [{"i": i, "feature": f, "mean": m, "scale": d} for i, (f, m, d) in enumerate(zip(names, means, scales))],
+        "array<struct<i:int,feature:string,mean:double,scale:double>>")
     n = len(SOURCES)
-    here = F.when(F.col("_region") == F.col("_i") - n, 1.0).otherwise(0.0)
-    z = F.when(F.col("_i") < n, F.get(F.array(*z_columns(SOURCES)), F.col("_i"))).otherwise(
-        (here - F.col("_mean")) / F.col("_scale"))
-    return z_table.crossJoin(F.broadcast(features)).select("loan_id", "is_test", "feature", z.alias("z"))
+    here = F.when(F.col("_region") == F.col("_f.i") - n, 1.0).otherwise(0.0)
+    z = F.when(F.col("_f.i") < n, F.get(F.array(*z_columns(SOURCES)), F.col("_f.i"))).otherwise(
+        (here - F.col("_f.mean")) / F.col("_f.scale"))
+    return z_table.select("*", F.explode(features).alias("_f")).select(
+        "loan_id", "is_test", "_f.feature", z.alias("z"))
 
 
 def class_weights(z_table: DataFrame) -> DataFrame:
