@@ -251,7 +251,7 @@ def sql_absent(c: str) -> str:
     return f"({c} IS NULL OR {c} IN ({_SQL_TOKENS}))"
 
 
-def _sql_missing(c: str) -> str:
+def sql_missing(c: str) -> str:
     return f"({sql_absent(c)} OR regexp_full_match({c}, '{SQL_WS}*'))"
 
 
@@ -269,7 +269,7 @@ def _sql_rule(rule: str, field: str, code: str, cond: str, source: str = "landed
 
 
 _SQL_RULES = [
-    *[_sql_rule("strong", c, "MISSING_REQUIRED_FIELD", _sql_missing(c)) for c in REQUIRED_FIELDS],
+    *[_sql_rule("strong", c, "MISSING_REQUIRED_FIELD", sql_missing(c)) for c in REQUIRED_FIELDS],
     _sql_rule("strong", "disbursement_amount", "INVALID_AMOUNT",
               f"{_sql_number('disbursement_amount')} <= 0"),
     _sql_rule("strong", "disbursement_amount", "INVALID_AMOUNT_TYPE",
@@ -284,9 +284,9 @@ _SQL_RULES = [
               "AND NOT regexp_full_match(disbursement_id, 'DISB[0-9]{14}')"),
     _sql_rule("strong", "disbursement_id", "DUPLICATE_IN_BATCH", "copies > 1", "landed_ids"),
     _sql_rule("strong", "disbursement_id", "DUPLICATE_WITH_HISTORY",
-              f"NOT {_sql_missing('disbursement_id')} AND disbursement_id IN "
+              f"NOT {sql_missing('disbursement_id')} AND disbursement_id IN "
               "(SELECT disbursement_id FROM loan_transactions)"),
-    _sql_rule("soft", "region", "MISSING_OPTIONAL_FIELD", _sql_missing("region")),
+    _sql_rule("soft", "region", "MISSING_OPTIONAL_FIELD", sql_missing("region")),
 ]
 
 GATE_SQL_CTES = f"""
@@ -296,7 +296,7 @@ WITH landed AS (
 landed_ids AS (
   SELECT l.*, c.copies FROM landed l JOIN (
     SELECT batch_id, disbursement_id, count(*) AS copies FROM landed
-    WHERE NOT {_sql_missing('disbursement_id')} GROUP BY batch_id, disbursement_id
+    WHERE NOT {sql_missing('disbursement_id')} GROUP BY batch_id, disbursement_id
   ) c USING (batch_id, disbursement_id)
 ),
 log AS (
@@ -341,7 +341,7 @@ FROM lab
 _SQL_LOCAL_RULES = [r for r in _SQL_RULES if "DUPLICATE_WITH_HISTORY" not in r]
 _SQL_ARRIVAL_HISTORY = _sql_rule(
     "strong", "disbursement_id", "DUPLICATE_WITH_HISTORY",
-    f"NOT {_sql_missing('disbursement_id')} AND (disbursement_id IN "
+    f"NOT {sql_missing('disbursement_id')} AND (disbursement_id IN "
     "(SELECT disbursement_id FROM loan_transactions) OR first_clean < batch_rank)",
     "ranked")
 
@@ -356,7 +356,7 @@ order_of AS (
 clean AS (
   SELECT l.disbursement_id, min(o.batch_rank) AS first_clean
   FROM landed l JOIN order_of o USING (batch_id)
-  WHERE NOT {_sql_missing('l.disbursement_id')} AND NOT EXISTS (
+  WHERE NOT {sql_missing('l.disbursement_id')} AND NOT EXISTS (
     SELECT 1 FROM local_log g WHERE g.batch_id = l.batch_id AND g.row_index = l.row_index
       AND g.rule_type = 'strong')
   GROUP BY l.disbursement_id

@@ -22,10 +22,11 @@ def _number(c: str, dtype) -> F.Column:
     return F.when(F.col(c).rlike(NUMBER_PATTERN), core.try_cast(dtype))
 
 
-def cast_to_book(accepted: DataFrame) -> DataFrame:
-    """Accepted records in the loan schema; unparseable values become null."""
+def cast_to_book(accepted: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Accepted records in the loan schema, after the columns ``keep``; unparseable values become null."""
     date = "yyyy-MM-dd"
     return accepted.select(
+        *(keep or []),
         "loan_id", "disbursement_id", "customer_id", "source_system",
         F.try_to_date(F.col("transaction_date"), date).alias("transaction_date"),
         F.try_to_date(F.col("accounting_date"), date).alias("accounting_date"),

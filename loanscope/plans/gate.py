@@ -11,11 +11,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope import schemas
 from loanscope.functions.columns import utc_date
-from loanscope.operators import gate, monitoring
+from loanscope.operators import corrections, gate, monitoring
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
-from loanscope.sources.tables import Tables, read_incoming_csv, replace_partitions
+from loanscope.sources.tables import (
+    Tables,
+    read_incoming_csv,
+    replace_partitions,
+    write_and_read,
+    write_table,
+)
 
 
 def labelled(spark: SparkSession, base: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -79,12 +86,53 @@ def run_gate(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT)
     return publish_gate(t.incoming_loans, t.loan_transactions, out, policy)
 
 
-def run_gate_on_csv(spark: SparkSession, landed: str, base: str, out: str,
-                    policy: Policy = DEFAULT) -> DataFrame:
-    """The whole gate job over headed CSV batch files (one batch per file, the
-    batch id in the file name), checked against the stored loan book."""
-    incoming = read_incoming_csv(spark, landed)
-    return publish_gate(incoming, Tables(spark, base).loan_transactions, out, policy)
+def run_gate_on_csv(spark: SparkSession, landed: str | list[str], base: str, out: str,
+                    policy: Policy = DEFAULT, batch_pattern: str = r"(\d+)[^/]*$") -> DataFrame:
+    """The whole gate job over headed CSV batch files: one batch per file, its id the number
+    that ``batch_pattern`` finds in the file's path, checked against the stored loan book.
+
+    Writes ``accepted``, ``rejected`` and ``error_log`` under ``out`` as headed CSV, and the
+    labelled records they come from as ``labelled``; a rerun overwrites them.
+    """
+    incoming = read_incoming_csv(spark, landed, batch_pattern)
+    # Positions are unique, so no record needs to be looked up twice.
+    lab = gate.label(incoming, gate.history_ids_of(Tables(spark, base).loan_transactions), policy, dedupe=False)
+    lab = write_and_read(lab, f"{out}/labelled")
+    write_table(gate.accepted(lab), f"{out}/accepted", fmt="csv")
+    write_table(gate.rejected(lab), f"{out}/rejected", fmt="csv")
+    write_table(gate.error_log(lab), f"{out}/error_log", fmt="csv")
+    return gate.labelled_batch(lab)
+
+
+def record_counts(spark: SparkSession, out: str) -> DataFrame:
+    """One row for a finished CSV gate job: incoming, accepted and rejected records, and issues."""
+    return spark.read.parquet(f"{out}/labelled").agg(
+        F.count(F.lit(1)).alias("incoming"), F.count_if(~F.col("has_strong")).alias("accepted"),
+        F.count_if("has_strong").alias("rejected"),
+        F.coalesce(F.sum(F.size("errors")), F.lit(0)).alias("issues"))
+
+
+def run_corrections(spark: SparkSession, base: str, out: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Follow every rejected record to the later batch that corrects it.
+
+    Writes ``corrections`` and, for the systems that sent them, the ``uncorrected`` records
+    with their errors in a folder for each known source system, and one for all others.
+    """
+    incoming = Tables(spark, base).incoming_loans
+    lab = labelled(spark, base, policy).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = write_and_read(corrections.follow(lab, corrections.arrivals(incoming)), f"{out}/corrections")
+    finally:
+        lab.unpersist()
+    write_table(found.where("corrected_batch_id is null").withColumn(
+        "sent_by", F.when(F.col("source_system").isin(schemas.SOURCE_SYSTEMS), F.col("source_system"))
+        .otherwise("unknown")), f"{out}/uncorrected", ["sent_by"], whole=True)
+    return found
+
+
+def partner_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records with their errors and the batch that corrects them."""
+    return run_corrections(spark, base, new_work_dir(spark, "partner_corrections"))
 
 
 def publish_gate(incoming: DataFrame, loans: DataFrame, out: str,

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.operators import risk
+from loanscope.operators import drift, gate, history, monitoring, risk
+from loanscope.plans.gate import labelled
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
 from loanscope.sources.tables import Tables, write_and_read, write_table
@@ -109,6 +110,16 @@ def calibration(spark: SparkSession, base: str) -> DataFrame:
     return risk.calibration(score_portfolio(spark, base))
 
 
+def scorecard_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far accepted incoming loans of each arrival month are from the loan book."""
+    t = Tables(spark, base)
+    accepted = write_and_read(
+        history.cast_to_book(gate.accepted(labelled(spark, base)), ["batch_id"]).join(
+            monitoring.batch_months(t.incoming_loans), "batch_id"),
+        f"{new_work_dir(spark, 'scorecard_drift')}/accepted")
+    return drift.input_drift(accepted, t.loan_transactions.distinct())
+
+
 def run_scorecard(spark: SparkSession, base: str, out: str,
                   policy: Policy = DEFAULT) -> DataFrame:
     """The whole scoring job.

@@ -10,11 +10,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanscope import schemas
+from loanscope.functions.columns import is_absent
 
 # Defaults the declared schema gives to columns a source may omit.
 DEFAULTS = {
@@ -33,6 +34,12 @@ DEFAULTS = {
 }
 
 
+# How records are written and read as CSV: quotes are doubled, values keep their
+# white space, and a quoted value may hold commas, quotes and line breaks.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -45,7 +52,7 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     """
     schema = schemas.STORED_TABLES[name]
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True)
+        return (spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True)
                 .option("dateFormat", "yyyy-MM-dd").csv(f"{base.rstrip('/')}/{name}"))
     return spark.read.schema(schema).parquet(table_path(base, name))
 
@@ -104,7 +111,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     ``whole`` replaces all partitions, also those that ``df`` no longer fills."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_FORMAT, quoteAll=True)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option(
             "partitionOverwriteMode", "static" if whole else "dynamic")
@@ -145,41 +152,30 @@ def replace_partitions(df: DataFrame, path: str, key: str, covered: DataFrame) -
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_incoming_csv(spark: SparkSession, path: str,
+def read_incoming_csv(spark: SparkSession, path: str | list[str],
                       batch_pattern: str = r"(\d+)[^/]*$") -> DataFrame:
-    """Read headed CSV batch files as landed, every field a string.
-
-    ``row_index`` is the 0-based position of a record in its file and
-    ``batch_id`` the number in the file name (``batch_pattern``); ``ingested_at``
-    is the file's modification time.  Positions come from the file block each
-    row was read from plus its order inside the block, so the numbering is
-    exact whether a file is read by one task or split across many.
+    """Read headed CSV batch files as landed, every field as unchanged text.
+
+    Empty fields and NA tokens are null.  ``row_index`` is the 0-based position of a
+    record in its file, whatever line breaks its values hold, and ``batch_id`` the number
+    that ``batch_pattern`` finds in the file's path; ``ingested_at`` is the file's
+    modification time.  One task reads a whole file, as only its start tells whether a
+    line break is inside a value; where lines end with CR LF, such a break in a value
+    is read as LF.  A header that differs from the declared fields raises
+    an error.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in schemas.LOAN_FIELDS])
-    raw = (
-        spark.read.schema(schema).option("header", True).csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("ingested_at"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-    )
-    blocks = raw.groupBy("_file", "_block").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    # One row per file block: bounded by the number of input splits, so the
-    # planner can broadcast it when it is small and shuffle it otherwise.
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    out = raw.join(blocks.drop("_rows"), ["_file", "_block"])
-    return out.select(
-        F.regexp_extract("_file", batch_pattern, 1).cast("long").alias("batch_id"),
-        (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("row_index"),
-        *schemas.LOAN_FIELDS,
-        "ingested_at",
+    raw = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, enforceSchema=False).csv(path).select(
+        *[F.when(~is_absent(c) & (F.col(c) != ""), F.col(c)).alias(c) for c in schemas.LOAN_FIELDS],
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        F.monotonically_increasing_id().alias("_position"),
     )
+    # One row per file: the planner broadcasts it when it is small.
+    starts = raw.groupBy("_file").agg(F.min("_position").alias("_start"))
+    return raw.join(starts, "_file").select(
+        F.regexp_extract(F.url_decode("_file"), batch_pattern, 1).cast("long").alias("batch_id"),
+        (F.col("_position") - F.col("_start")).alias("row_index"), *schemas.LOAN_FIELDS, "ingested_at")
 
 
 def _castable(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
