@@ -40,20 +40,37 @@ KINDS = {
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
+def running_sums(numbers: Column, block: int = 256) -> Column:
+    """Running totals of an array of at least one integer.
+
+    An array that grows by one entry is copied each time, so totals are built for
+    blocks of entries, and then for the blocks.
+    """
+    def within(part: Column, start: Column) -> Column:
+        return F.aggregate(
+            part, F.struct(start.alias("sum"), F.array().cast("array<int>").alias("all")),
+            lambda a, x: F.struct((a["sum"] + x).alias("sum"), F.array_append(a["all"], a["sum"] + x).alias("all")),
+            lambda a: a["all"])
+
+    zero = F.lit(0)
+    blocks = let(numbers, lambda n: F.transform(
+        F.sequence(zero, F.floor((F.size(n) - 1) / block).cast("int")),
+        lambda b: F.slice(n, b * block + 1, block)))
+    return let(blocks, lambda parts: let(
+        within(F.transform(parts, lambda p: F.aggregate(p, zero, lambda a, x: a + x)), zero),
+        lambda totals: F.flatten(F.transform(parts, lambda p, i: within(
+            p, F.coalesce(F.get(totals, i - 1), zero))))))
+
+
 def _locate(text: Column, kind: str, pattern: Column, test) -> Column:
     """Spans of one kind, with code-point offsets, from the matches and the gaps between them."""
     def place(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        located = let(gaps, lambda g: F.aggregate(
-            F.zip_with(found, g, lambda v, gap: F.struct(v.alias("v"), F.length(gap).alias("gap"))),
-            F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
-            lambda a, x: F.when(x["v"].isNull(), a).otherwise(F.struct(
-                (a["at"] + x["gap"] + F.length(x["v"])).alias("at"),
-                F.concat(a["spans"], F.array(F.struct(
-                    F.lit(kind).alias("kind"), (a["at"] + x["gap"]).alias("start"),
-                    (a["at"] + x["gap"] + F.length(x["v"])).alias("end"),
-                    x["v"].alias("value")))).alias("spans"))),
-            lambda a: a["spans"]))
+        # There is one gap more than matches, behind the last one.
+        steps = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)),
+                           lambda v, gap: F.length(gap) + F.length(v))
+        located = let(running_sums(steps), lambda ends: F.transform(found, lambda v, i: F.struct(
+            F.lit(kind).alias("kind"), (ends[i] - F.length(v)).alias("start"), ends[i].alias("end"),
+            v.alias("value"))))
         return F.when(F.size(found) == 0, F.array().cast(_SPANS)).otherwise(
             F.filter(located, lambda s: test(s["value"])))
 

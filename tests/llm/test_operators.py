@@ -334,3 +334,12 @@ def test_ngrams_of_long_texts_are_counted_in_pieces():
     assert dict(zip(*map(np.ndarray.tolist, language._counts(["ab a"])))) == {
         97: 2, 98: 1, 32 << 21 | 97: 2, 97 << 21 | 98: 1, 98 << 21 | 32: 1, 97 << 21 | 32: 1,
         (32 << 21 | 97) << 21 | 98: 1, (97 << 21 | 98) << 21 | 32: 1, (32 << 21 | 97) << 21 | 32: 1}
+
+
+def test_text_with_very_many_addresses(spark):
+    # Made-up addresses; more of them than one block of running totals holds.
+    text = " é ".join(f"{i % 256}.{i // 256}.0.1" for i in range(60_000))
+    got = spark.createDataFrame([(text,)], "text string").select(
+        F.filter(privacy.identifiers(F.col("text")), lambda s: s["kind"] == "ip").alias("s")).first()["s"]
+    want = [m.span() for m in re.finditer(r"[0-9.]+", text)]
+    assert [(s["start"], s["end"]) for s in got] == want
