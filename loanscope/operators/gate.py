@@ -169,8 +169,13 @@ def locally_clean(flagged: DataFrame, policy: Policy = DEFAULT) -> Column:
     return ~strong_row_rules & ~F.coalesce(F.col("_dup_in_batch"), F.lit(False))
 
 
-def label_in_arrival_order(rows: DataFrame, history_ids: DataFrame,
-                           policy: Policy = DEFAULT) -> DataFrame:
+def batch_arrivals(rows: DataFrame) -> DataFrame:
+    """When each batch first arrived: ``batch_id`` and ``_first``."""
+    return rows.groupBy("batch_id").agg(F.min("ingested_at").alias("_first"))
+
+
+def label_in_arrival_order(rows: DataFrame, history_ids: DataFrame, policy: Policy = DEFAULT,
+                           arrivals: DataFrame | None = None) -> DataFrame:
     """Label rows of many batches as if the batches were validated one after
     another in arrival order, each adding its accepted ids to the history.
 
@@ -180,9 +185,10 @@ def label_in_arrival_order(rows: DataFrame, history_ids: DataFrame,
     row with a batch-local strong error is rejected whatever the history, and
     a row whose batch repeats its id is rejected too.  This makes the
     sequential rule a join against each id's first clean batch instead of a
-    loop over batches.
+    loop over batches.  ``arrivals`` (see :func:`batch_arrivals`) is needed when
+    ``rows`` does not hold all rows of each batch.
     """
-    order = rows.groupBy("batch_id").agg(F.min("ingested_at").alias("_first"))
+    order = batch_arrivals(rows) if arrivals is None else arrivals
     flagged = (
         _join_usable(rows, batch_duplicate_flags(rows), ["batch_id", "disbursement_id"])
         .join(order, "batch_id")

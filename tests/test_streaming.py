@@ -3,6 +3,7 @@ re-delivered payments are applied once."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ from loanscope.operators import servicing as sv
 from loanscope.operators.gate import STREAM_VALIDATE_INCOMING_SQL
 from loanscope.plans import history as load
 from loanscope.plans import servicing as service_plans
+from loanscope.schemas import INCOMING_LOANS
 from loanscope.sources.tables import Tables
 from loanscope.streaming import jobs
 from tests.conftest import assert_same_rows, data_root, duck
@@ -60,6 +62,34 @@ def test_stream_gate_restart_equals_sequential_labelling(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_batches_split_over_triggers_equal_a_single_run(spark, tmp_path):
+    """Batches made up for the test: rows of one batch, and an earlier batch, come later."""
+    def row(batch, index, number, day, rate="0.1"):
+        ident = f"DISB2026050100{number:04d}"
+        return (batch, index, f"LN{number}", ident, "C1", "internal_core", "2026-05-01", "2026-05-01", "1000",
+                rate, "12", "active", "CA", dt.datetime(2026, 5, day))
+
+    triggers = [
+        [row(1, 0, 1, 2), row(1, 1, 2, 2), row(2, 0, 1, 3), row(2, 1, 3, 3)],
+        [row(1, 2, 2, 2), row(1, 1, 2, 2), row(3, 0, 2, 4), row(3, 1, 5, 4)],   # repeats id 2 in batch 1
+        [row(4, 0, 3, 1), row(4, 1, 5, 1, rate="9"), row(2, 2, 9, 3)],          # arrived before all others
+    ]
+    history = spark.createDataFrame([("DISB20260501000009",)], "disbursement_id string")
+    land, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land.mkdir()
+    for i, rows in enumerate(triggers):
+        spark.createDataFrame(rows, INCOMING_LOANS).coalesce(1).write.parquet(str(tmp_path / f"t{i}"))
+        [file] = (tmp_path / f"t{i}").glob("*.parquet")
+        os.link(file, land / f"{i}.parquet")
+        jobs.stream_gate(spark, str(land), history, out, ckpt)     # stopped and started again
+    everything = spark.createDataFrame(sum(triggers, []), INCOMING_LOANS)
+    want = gate.label_in_arrival_order(gate.distinct_landed(everything), history)
+    assert sorted(spark.read.parquet(f"{out}/error_log").collect()) == sorted(gate.error_log(want).collect())
+    accepted = {(r.batch_id, r.row_index) for r in spark.read.parquet(f"{out}/accepted").collect()}
+    assert accepted == {(1, 0), (3, 0), (3, 1), (4, 0)}
+    assert spark.read.parquet(f"{out}/batch_metrics").count() == 4
+
+
 def test_stream_servicing_equals_batch_allocation(spark):
     base = os.path.join(data_root(), "sf0.001")
     work = tempfile.mkdtemp(prefix="stream-pay-")
