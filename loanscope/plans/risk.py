@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanscope.operators import drift, gate, history, monitoring, risk
+from loanscope.operators import backtest, drift, gate, history, monitoring, risk
 from loanscope.plans.gate import labelled
 from loanscope.policy import DEFAULT, Policy
 from loanscope.session import new_work_dir
@@ -110,6 +113,39 @@ def calibration(spark: SparkSession, base: str) -> DataFrame:
     return risk.calibration(score_portfolio(spark, base))
 
 
+def run_backtest(spark: SparkSession, base: str, out: str, at_once: int = 4) -> DataFrame:
+    """Test the scorecard on each origination month but the first.
+
+    Writes under ``out`` the ``coefficients`` of each month's scorecard, the ``scored`` loans
+    and the ``results``, which it returns.  Loans of later months never change a row.  One
+    model is fitted for each month, ``at_once`` of them at the same time, as the jobs of a
+    single fit are too small to fill a cluster.
+    """
+    loans = write_and_read(Tables(spark, base).loan_transactions.distinct(), f"{out}/loans")
+    sizes = risk.feature_table(loans, []).where("trainable").groupBy(
+        backtest.month_of().alias("month")).agg(F.count(F.lit(1)).alias("n")).orderBy("month").collect()
+    months = [row["month"] for row in sizes[1:]]
+    with ThreadPoolExecutor(at_once) as pool:
+        fitted = list(pool.map(lambda month: backtest.fit_before(loans, month), months))
+    cards = [(month, feature, weight) for month, (card, _) in zip(months, fitted) if card
+             for feature, weight in [*zip(card.features, card.coefficients), ("intercept", card.intercept)]]
+    write_table(spark.createDataFrame(cards, "month string, feature string, coefficient double"),
+                f"{out}/coefficients")
+    scored = spark.createDataFrame([], "is_bad int, default_prob double, month string")
+    for month, (_, found) in zip(months, fitted):
+        scored = scored.unionByName(found.withColumn("month", F.lit(month)))
+    scored = write_and_read(scored, f"{out}/scored")
+    earlier = list(accumulate(row["n"] for row in sizes))
+    train = spark.createDataFrame(list(zip(months, earlier)), "month string, train_rows long")
+    return write_and_read(train.join(backtest.month_results(scored), "month").select(
+        "month", "train_rows", "test_rows", "bad_rate", "mean_default_prob", "auc"), f"{out}/results")
+
+
+def backtest_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """How well a scorecard fitted on earlier months ranks each month's loans."""
+    return run_backtest(spark, base, new_work_dir(spark, "backtest_scorecard"))
+
+
 def scorecard_drift(spark: SparkSession, base: str) -> DataFrame:
     """How far accepted incoming loans of each arrival month are from the loan book."""
     t = Tables(spark, base)
