@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.common import map_documents, staged
-from loanscope.llm.tokens import WordCache, WordEncoder, default_tokenizer, read_vocabulary, split_words
+from loanscope.llm.tokens import default_tokenizer, read_vocabulary, split_words, word_ids
 
 SEQUENCE = 2048
 END_ID = 1
@@ -84,7 +84,7 @@ def tokenised(docs: DataFrame, tokenizer: str, text: str, source: str, doc_id: s
     content = read_vocabulary(tokenizer)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache, end = WordCache(WordEncoder(content)), np.array([end_id], "<u4").tobytes()
+        cache, end = word_ids(content), np.array([end_id], "<u4").tobytes()
         task, placed = TaskContext.get().partitionId(), {}
         for batch in batches:
             ids = [b"".join([*cache.values_of(split_words(t)), end]) for t in batch["text"]]

@@ -8,13 +8,14 @@ import string
 import unicodedata
 from collections import deque
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
 from loanscope.llm.common import SPACE
 
-# Entries of a per-task cache; it starts anew when full, so memory is bounded.
-CACHE_WORDS = 500_000
+# Entries of a cache; it starts anew when full, so memory is bounded.
+CACHE_WORDS = 1_000_000
 
 
 def split_words(text: str | None) -> list[str]:
@@ -25,22 +26,22 @@ def split_words(text: str | None) -> list[str]:
     return [w for w in text.split(" ") if w]
 
 
-class WordCache(dict):
+class WordCache:
     """Values of words, computed for all new words of a text together."""
 
     def __init__(self, compute: Callable[[list[str]], list]):
-        super().__init__()
         self.compute = compute
+        self.known: dict[str, object] = {}
 
     def values_of(self, words: list[str]) -> list:
-        found = list(map(self.get, words))
-        if None in found:
-            new = list(dict.fromkeys(w for w, value in zip(words, found) if value is None))
-            if len(self) + len(new) > CACHE_WORDS:
-                self.clear()
-            self.update(zip(new, self.compute(new)))
-            found = [self[w] if value is None else value for w, value in zip(words, found)]
-        return found
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > CACHE_WORDS:
+            self.known.clear()
+            new = set(words)
+        if new:
+            ordered = list(new)
+            self.known.update(zip(ordered, self.compute(ordered)))
+        return list(map(self.known.__getitem__, words))
 
 
 def read_vocabulary(path: str) -> str:
@@ -75,7 +76,8 @@ class WordEncoder:
     def __call__(self, words: list[str]) -> list[bytes]:
         stems = [w.rstrip(string.punctuation) for w in words]
         # Composing or lower-casing can turn a letter into one with a separate mark.
-        stems = [s if unicodedata.normalize("NFC", s).lower().isalpha() else "" for s in stems]
+        stems = [s if (s if s.isascii() else unicodedata.normalize("NFC", s).lower()).isalpha() else ""
+                 for s in stems]
         rest = self.others.values_of([w[len(s):] for w, s in zip(words, stems)])
         return [a + b for a, b in zip(self.letters.values_of(stems), rest)]
 
@@ -92,6 +94,12 @@ class WordEncoder:
         return [found[a:b] for a, b in zip([0, *ends], ends)]
 
 
+@lru_cache(maxsize=1)
+def word_ids(content: str) -> WordCache:
+    """Token ids of words; a Python worker keeps them for its next tasks."""
+    return WordCache(WordEncoder(content))
+
+
 def word_end_vocabulary(content: str) -> tuple[list[str], str]:
     """Tokens of a byte-level vocabulary with word ends, and the word-end marker."""
     model = json.loads(content)["model"]
