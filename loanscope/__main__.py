@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from loanscope.plans import audits, closing, gate, history, portfolio, risk, servicing
+from loanscope.plans import audits, closing, gate, history, portfolio, receivables, risk, servicing
 from loanscope.policy import Policy
 
 JOBS = {
@@ -28,6 +28,12 @@ JOBS = {
     "trial-balance": lambda spark, base, out, policy: closing.run_trial_balance(spark, base, out),
     "journal-completeness": lambda spark, base, out, policy: closing.run_journal_completeness(
         spark, base, out),
+    "rate-compliance": lambda spark, base, out, policy: receivables.run_rate_compliance(
+        spark, base, out, policy.rate_cap),
+    "cash-application": lambda spark, base, out, policy: receivables.run_cash_application(
+        spark, base, out, policy),
+    "loss-allowance": lambda spark, base, out, policy: receivables.run_loss_allowance(
+        spark, base, out, policy=policy),
     "reconcile": lambda spark, base, out, policy: audits.run_reconciliation(spark, base, out),
     "conform": lambda spark, base, out, policy: audits.run_conform(spark, base, out),
     "servicing": lambda spark, base, out, policy: servicing.run_servicing(
@@ -38,7 +44,7 @@ JOBS = {
 
 REPORTS = {
     name: getattr(module, name)
-    for module in (portfolio, audits, closing, gate, servicing, risk)
+    for module in (portfolio, audits, closing, gate, receivables, servicing, risk)
     for name in dir(module)
     if not name.startswith(("_", "run_")) and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
