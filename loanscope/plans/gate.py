@@ -148,7 +148,9 @@ def publish_gate(incoming: DataFrame, loans: DataFrame, out: str,
     """
     dates = landing_dates(incoming)
     lab = gate.label(incoming, gate.history_ids_of(loans), policy)
-    lab = lab.join(dates, "batch_id").persist(StorageLevel.MEMORY_AND_DISK)
+    # Rows of a batch are brought together, so that each output has few files for it however
+    # many tasks there are; a very large batch is still shared between tasks.
+    lab = lab.join(dates, "batch_id").hint("rebalance", "batch_id").persist(StorageLevel.MEMORY_AND_DISK)
     batches = lab.select("batch_id", "landing_date").distinct()
 
     def publish(rows: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanscope import schemas
@@ -10,6 +11,20 @@ from loanscope.plans import gate
 from loanscope.sources.tables import replace_partitions, write_and_read
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Shuffles keep all their partitions, as they do on large tables."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def files_in(folder, key: str) -> dict[str, int]:
+    return {part.name: len(list(part.glob("*.parquet"))) for part in folder.glob(f"{key}=*")}
+
+
 def test_whole_overwrite_drops_partitions_that_are_no_longer_filled(spark, tmp_path):
     rows = spark.range(10).withColumn("month", F.col("id") % 3)
     assert write_and_read(rows, f"{tmp_path}/t", ["month"], whole=True).count() == 10
@@ -65,3 +80,18 @@ def test_corrected_batch_replaces_its_outputs_and_spares_others_of_the_day(spark
     assert again.count() == 1
     assert (1, "INVALID_AMOUNT") not in codes() and (2, "INVALID_AMOUNT") in codes()
     assert {r["batch_id"] for r in spark.read.parquet(f"{out}/rejected").collect()} >= {2}
+
+
+def test_gate_writes_few_files_for_a_batch(spark, tmp_path, many_tasks):
+    # Made-up loans: three batches of 200, every other one without an amount.
+    n = F.col("id")
+    row = {"loan_id": F.format_string("LN%06d", n), "disbursement_id": F.format_string("DISB20260102%06d", n),
+           "disbursement_amount": F.when(n % 2 == 0, "100"), "interest_rate": F.lit("0.1"), "term_months": F.lit("12")}
+    landed = spark.range(0, 600, numPartitions=20).select(
+        (n % 3).alias("batch_id"), n.alias("row_index"),
+        *[row.get(c, F.lit("2026-01-02")).alias(c) for c in schemas.LOAN_FIELDS],
+        F.lit("2026-01-03 00:00:00").cast("timestamp").alias("ingested_at"))
+    found = gate.publish_gate(landed, spark.createDataFrame([], "disbursement_id string"), f"{tmp_path}/gate")
+    assert dict(found.groupBy("validation_status").count().collect()) == {"accepted": 300, "rejected": 300}
+    for name in ("accepted", "rejected", "error_log"):
+        assert files_in(tmp_path / "gate" / name, "batch_id") == {f"batch_id={b}": 1 for b in range(3)}
