@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanscope import schemas
 from loanscope.operators.portfolio import zero_filled_grid
 from loanscope.plans import gate
-from loanscope.sources.tables import replace_partitions, write_and_read
+from loanscope.sources.tables import replace_partitions, write_and_read, write_table
 
 
 @pytest.fixture
@@ -82,6 +82,13 @@ def test_corrected_batch_replaces_its_outputs_and_spares_others_of_the_day(spark
     assert {r["batch_id"] for r in spark.read.parquet(f"{out}/rejected").collect()} >= {2}
 
 
+def test_partitions_are_gathered_into_few_files(spark, tmp_path, many_tasks):
+    rows = spark.range(0, 600, numPartitions=20).withColumn("month", F.col("id") % 3)
+    write_table(rows, f"{tmp_path}/t", ["month"], whole=True, gather=True)
+    assert files_in(tmp_path / "t", "month") == {f"month={m}": 1 for m in range(3)}
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 600
+
+
 def test_gate_writes_few_files_for_a_batch(spark, tmp_path, many_tasks):
     # Made-up loans: three batches of 200, every other one without an amount.
     n = F.col("id")
