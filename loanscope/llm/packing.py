@@ -118,9 +118,10 @@ def pack(docs: DataFrame, tokenizer: str | None = None, text: str = "text",
                     "packing-tokens")
     per_task = tokens.groupBy("source", "task").agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_task.select("source", "task", F.coalesce(
-        F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    totals = {r["source"]: r["n"] for r in per_task.groupBy("source").agg(
+    # Stored, its size is known: a small table goes to the tokens, which then stay where they are.
+    carried = staged(per_task.select("source", "task", "n", F.coalesce(
+        F.sum("n").over(earlier), F.lit(0)).alias("before")), "packing-offsets")
+    totals = {r["source"]: r["n"] for r in carried.groupBy("source").agg(
         F.sum("n").alias("n")).orderBy("source").collect()}
     names = list(totals)
     schedule = Schedule(np.array(list(totals.values()), np.int64), width)
@@ -150,7 +151,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, text: str = "text",
                     "offset": cut["offset"].to_numpy()[window] + begin - edges[window]})
 
     return map_documents(
-        tokens.join(carried, ["source", "task"]).select(
+        tokens.join(carried.drop("n"), ["source", "task"]).select(
             "doc_id", "source", (F.col("start") + F.col("before")).alias("start"), "n", "ids"),
         pieces, "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 

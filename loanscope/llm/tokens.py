@@ -21,6 +21,8 @@ CACHE_WORDS = 1_000_000
 def split_words(text: str | None) -> list[str]:
     """The words of a text: runs without ASCII white space."""
     text = text or ""
+    if text.isascii() and not any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return text.split()     # here Python knows no other white space
     for other in SPACE[1:]:
         text = text.replace(other, " ")
     return [w for w in text.split(" ") if w]
@@ -34,14 +36,17 @@ class WordCache:
         self.known: dict[str, object] = {}
 
     def values_of(self, words: list[str]) -> list:
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known.clear()
-            new = set(words)
-        if new:
-            ordered = list(new)
-            self.known.update(zip(ordered, self.compute(ordered)))
-        return list(map(self.known.__getitem__, words))
+        values = list(map(self.known.get, words))
+        missing = [i for i, value in enumerate(values) if value is None]
+        if missing:
+            new = list({words[i] for i in missing})
+            if len(self.known) + len(new) > CACHE_WORDS:
+                self.known.clear()
+            found = dict(zip(new, self.compute(new)))
+            self.known.update(found)
+            for i in missing:
+                values[i] = found[words[i]]
+        return values
 
 
 def read_vocabulary(path: str) -> str:
@@ -60,15 +65,33 @@ class WordEncoder:
 
     The tokenizer must mark word ends and drop white space.  It then treats
     letters and the punctuation behind them apart, so each run of letters is
-    encoded once, whatever follows it, and many runs go through one call.
+    encoded once, whatever follows it, and many runs go through one call.  If its
+    first steps only compose, lower-case and split texts, they are left out for
+    runs of a to z, which they do not change.
     """
 
+    # Steps that keep a run of the letters a to z as it is, and whole.
+    HARMLESS = (
+        {"type": "NFC"}, {"type": "Lowercase"},
+        {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "},
+        {"type": "Split", "pattern": {
+            "Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    )
+
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_str(content)
-        tokens, word_end = self.model.get_vocab(), json.loads(content)["model"]["end_of_word_suffix"]
+        self.model = self.plain = Tokenizer.from_str(content)
+        described = json.loads(content)
+        tokens, word_end = self.model.get_vocab(), described["model"]["end_of_word_suffix"]
+        steps = [*((described["normalizer"] or {}).get("normalizers", [described["normalizer"]])),
+                 *((described["pre_tokenizer"] or {}).get("pretokenizers", [described["pre_tokenizer"]]))]
+        if {"type": "Lowercase"} in steps and all(step in self.HARMLESS for step in steps):
+            self.plain = Tokenizer.from_str(json.dumps(
+                described | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
         self.ends = np.zeros(max(tokens.values()) + 1, bool)
         self.ends[[i for token, i in tokens.items() if token.endswith(word_end)]] = True
         self.letters, self.others = WordCache(self._together), WordCache(self._apart)
@@ -79,6 +102,8 @@ class WordEncoder:
         stems = [s if (s if s.isascii() else unicodedata.normalize("NFC", s).lower()).isalpha() else ""
                  for s in stems]
         rest = self.others.values_of([w[len(s):] for w, s in zip(words, stems)])
+        if self.plain is not self.model:
+            stems = [s if s.islower() or not s.isascii() else s.lower() for s in stems]
         return [a + b for a, b in zip(self.letters.values_of(stems), rest)]
 
     def _apart(self, words: list[str]) -> list[bytes]:
@@ -86,8 +111,10 @@ class WordEncoder:
                 for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
 
     def _together(self, words: list[str]) -> list[bytes]:
-        found = self._apart([" ".join(words)])[0]
-        ends = ((np.flatnonzero(self.ends[np.frombuffer(found, "<u4")]) + 1) * 4).tolist()
+        text = " ".join(words)
+        model = self.plain if text.isascii() else self.model
+        ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        found, ends = ids.tobytes(), ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
         # Each word has at least one end; if one has more, or is empty, the cuts are unclear.
         if len(ends) != len(words) or "" in words:
             return self._apart(words)

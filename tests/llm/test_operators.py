@@ -311,6 +311,13 @@ def test_word_encoder_gives_the_ids_of_the_whole_text():
         assert b"".join(cache.values_of(split_words(text))) == whole
 
 
+def test_packing_leaves_the_tokens_where_they_are(spark):
+    docs = spark.createDataFrame([(i, "some words", f"s{i % 3}") for i in range(20)],
+                                 "doc_id long, text string, source string")
+    plan = packing.pack(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_large_ids_stay_exact_beside_a_null_id(spark):
     low, high = 2**53 + 1, 2**53 + 3
     rows = [(low, "start " + LINE), (None, LINE), (None, LINE.replace("w58 ", "other ")), (high, "alone")]
