@@ -9,8 +9,10 @@ In each root, classes are first compared with its smallest one, which settles
 most groups of copies without forming their pairs.  Where a root still holds
 several components, its tree is traversed: nodes carry the OR of their members'
 token bitmaps and their range of sizes, and a pair of nodes is dropped when the
-largest overlap it allows is too small.  The most promising pairs of each
-component are compared first, exactly and on the whole shingle sets.  Roots that
+largest overlap it allows is too small.  What is left is compared by short
+shingle hashes, so that hardly any pair leaves a root without being a link.  The
+most promising pairs of each component are sent first, and compared exactly on
+the whole shingle sets.  Roots that
 held back pairs are traversed again with the components joined since, and with
 room for more pairs, until none is left.
 """
@@ -28,9 +30,10 @@ from pyspark.sql import functions as F
 from loanscope.llm.common import map_documents, release, staged
 from loanscope.llm.hashing import mix, windows, word_hashes
 
-BITMAP_WORDS = 16       # 1024 bits
+BITMAP_BITS = 10        # leading bits of a short hash that choose its place in the bitmap
+SLICE_ROWS = 500        # documents whose shingles are in memory together
 KEY_HASHES = 4          # minimum hashes that a root's members share
-LEAF_ROWS = 1024        # rows of a root that one task compares with as many others
+LEAF_ROWS = 512         # rows of a root that one task compares with as many others
 NODE_ROWS = 16          # members of a tree node
 FIRST_PAIRS = 4         # pairs that a component may send from a leaf pair at first
 
@@ -43,18 +46,25 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(windows(words, min(width, len(words))) + np.uint64(min(width, len(words))))
 
 
+def _sliced(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[pd.DataFrame, list, np.ndarray]]:
+    """A few rows at a time with their shingle sets and the ids of these sets."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            rows = batch.iloc[at:at + SLICE_ROWS]
+            sets = [shingle_set(t, width) for t in rows["text"]]
+            ids = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0]) for s in sets]
+            yield rows, sets, np.array(ids, np.uint64).view(np.int64)
+
+
 def _signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Size, class, root keys and token bitmap of each document."""
+    """Size, class and root keys of each document."""
     roots = math.ceil(math.log(1e-9) / math.log(1 - threshold ** KEY_HASHES))
     factors = mix(np.arange(1, roots * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t, width) for t in batch["text"]]
+        for rows, sets, ids in _sliced(batches, width):
             n = np.array([len(s) for s in sets])
             full = np.flatnonzero(n)
-            ids = np.array([int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0]) for s in sets],
-                           np.uint64)
             keys = np.zeros((len(sets), roots), np.uint64)
             if len(full):
                 joined = np.concatenate([sets[i] for i in full])
@@ -62,16 +72,11 @@ def _signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
                 for k, factor in enumerate(factors):
                     least = np.minimum.reduceat((joined ^ (factor >> np.uint64(7))) * factor, first)
                     keys[full, k // KEY_HASHES] = mix(keys[full, k // KEY_HASHES] + least)
-            bitmaps = np.zeros((len(sets), BITMAP_WORDS * 64), bool)
-            for row, s in enumerate(sets):
-                bitmaps[row, (s >> np.uint64(54)).astype(np.int64)] = True
-            packed = np.packbits(bitmaps, axis=1)
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n": n, "set_id": ids.view(np.int64),
-                "keys": list((keys + np.arange(roots, dtype=np.uint64)).view(np.int64)),
-                "bitmap": [row.tobytes() for row in packed]})
+                "doc_id": rows["doc_id"].to_numpy(), "n": n, "set_id": ids,
+                "keys": list((keys + np.arange(roots, dtype=np.uint64)).view(np.int64))})
 
-    return map_documents(docs, sign, "n long, set_id long, keys array<long>, bitmap binary")
+    return map_documents(docs, sign, "n long, set_id long, keys array<long>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -111,49 +116,69 @@ def _possible(percent: int, n_a, n_b, common):
     return (100 + percent) * common >= percent * (n_a + n_b)
 
 
-def traverse(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of rows, in different components, that the bitmaps cannot rule out.
-
-    Rows have ``set_id``, ``n``, ``bitmap`` and ``component``.  At most
-    popcount(a AND b) tokens plus those that share a bit can be common.  Gives
-    ``a``, ``b``, their components and ``likeness``, which grows with the largest
-    similarity that the bitmaps allow.
+class _Tree:
+    """Rows of a root as leaves below nodes of ``NODE_ROWS``, ordered by size."""
+
+    def __init__(self, rows: pd.DataFrame):
+        short = [np.frombuffer(t, "<u2") for t in rows["tokens"]]
+        order = np.lexsort([rows["set_id"], [len(t) for t in short]])
+        self.tokens = [short[i] for i in order]
+        self.set_id, self.component = (rows[c].to_numpy()[order] for c in ("set_id", "component"))
+        self.n = np.array([len(t) for t in self.tokens])
+        bitmap = np.zeros((len(order), 1 << BITMAP_BITS), bool)
+        for row, tokens in enumerate(self.tokens):
+            bitmap[row, tokens >> (16 - BITMAP_BITS)] = True
+        self.bits = np.packbits(bitmap, axis=1).view(np.uint64)
+        self.extra = self.n - np.bitwise_count(self.bits).sum(axis=1).astype(np.int64)
+        self.at = np.arange(0, len(order), NODE_ROWS)
+        self.any, self.low, self.high, self.more = (
+            np.bitwise_or.reduceat(self.bits, self.at), np.minimum.reduceat(self.n, self.at),
+            np.maximum.reduceat(self.n, self.at), np.maximum.reduceat(self.extra, self.at))
+
+
+def traverse(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> Iterator[pd.DataFrame]:
+    """Pairs of rows, in different components, whose short hashes allow a link.
+
+    Rows have ``set_id``, ``component`` and ``tokens``, 16 bits of each shingle's
+    hash.  Bitmaps drop most pairs: at most popcount(a AND b) tokens plus those
+    that share a bit can be common.  For the others, the tokens of one that occur
+    in the other are counted, which are never fewer than the common ones.  Gives,
+    node by node, ``a``, ``b``, their components and ``likeness``, which grows with
+    the largest similarity possible.
     """
-    def levels(rows: pd.DataFrame):
-        rows = rows.sort_values(["n", "set_id"], ignore_index=True)
-        bits = np.frombuffer(b"".join(rows["bitmap"]), np.uint64).reshape(len(rows), -1)
-        n = rows["n"].to_numpy()
-        extra = n - np.bitwise_count(bits).sum(axis=1)
-        at = np.arange(0, len(rows), NODE_ROWS)
-        return rows, bits, n, extra, at, (
-            np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(n, at), np.maximum.reduceat(n, at),
-            np.maximum.reduceat(extra, at))
-
-    rows_a, bits_a, n_a, extra_a, at_a, (or_a, low_a, high_a, more_a) = levels(left)
-    rows_b, bits_b, n_b, extra_b, at_b, (or_b, low_b, high_b, more_b) = levels(right)
-    comp_a, comp_b = rows_a["component"].to_numpy(), rows_b["component"].to_numpy()
-    found_a, found_b, likeness = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
-    for i, start in enumerate(at_a):
-        common = np.bitwise_count(or_a[i] & or_b).sum(axis=1) + np.minimum(more_a[i], more_b)
-        common = np.minimum(common, np.minimum(high_a[i], high_b))
-        for j in np.flatnonzero(_possible(percent, low_a[i], low_b, common)):
-            x = slice(start, start + NODE_ROWS)
-            y = slice(at_b[j], at_b[j] + NODE_ROWS)
-            shared = np.bitwise_count(bits_a[x, None] & bits_b[None, y]).sum(axis=2)
-            shared = np.minimum(shared + np.minimum(extra_a[x, None], extra_b[None, y]),
-                                np.minimum(n_a[x, None], n_b[None, y]))
-            open_ = (comp_a[x, None] != comp_b[None, y]) & _possible(
-                percent, n_a[x, None], n_b[None, y], shared)
-            p, q = np.nonzero(open_)
-            found_a.append(p + start)
-            found_b.append(q + at_b[j])
-            likeness.append(shared[p, q] / (n_a[found_a[-1]] + n_b[found_b[-1]]))
-    at_left, at_right = np.concatenate(found_a), np.concatenate(found_b)
-    a, b = rows_a["set_id"].to_numpy()[at_left], rows_b["set_id"].to_numpy()[at_right]
-    return pd.DataFrame({
-        "a": np.maximum(a, b), "b": np.minimum(a, b), "component_a": comp_a[at_left],
-        "component_b": comp_b[at_right], "likeness": np.concatenate(likeness),
-    }).drop_duplicates(["a", "b"])
+    same = left is right
+    x = _Tree(left)
+    y = x if same else _Tree(right)
+    seen = np.zeros(1 << 16, bool)
+    for i, start in enumerate(x.at):
+        common = np.bitwise_count(x.any[i] & y.any).sum(axis=1) + np.minimum(x.more[i], y.more)
+        common = np.minimum(common, np.minimum(x.high[i], y.high))
+        near = np.flatnonzero(_possible(percent, x.low[i], y.low, common))
+        partners = (y.at[near, None] + np.arange(NODE_ROWS)).ravel()
+        partners = partners[partners < len(y.n)]
+        found = []
+        for row in range(start, min(start + NODE_ROWS, len(x.n))):
+            others = partners[y.component[partners] != x.component[row]]
+            if same:
+                others = others[others > row]
+            shared = np.bitwise_count(x.bits[row] & y.bits[others]).sum(axis=1) + np.minimum(
+                x.extra[row], y.extra[others])
+            others = others[_possible(percent, x.n[row], y.n[others], np.minimum(
+                shared, np.minimum(x.n[row], y.n[others])))]
+            if len(others) == 0:
+                continue
+            seen[x.tokens[row]] = True
+            begin = np.cumsum(y.n[others]) - y.n[others]
+            shared = np.add.reduceat(seen[np.concatenate([y.tokens[k] for k in others])], begin, dtype=np.int64)
+            seen[x.tokens[row]] = False
+            open_ = _possible(percent, x.n[row], y.n[others], np.minimum(shared, x.n[row]))
+            others, shared = others[open_], shared[open_]
+            found.append(pd.DataFrame({
+                "a": np.maximum(x.set_id[row], y.set_id[others]), "b": np.minimum(x.set_id[row], y.set_id[others]),
+                "component_a": x.component[row], "component_b": y.component[others],
+                "likeness": shared / (x.n[row] + y.n[others])}))
+        if found:
+            yield pd.concat(found, ignore_index=True)
 
 
 def promising(pairs: pd.DataFrame, most: int) -> pd.DataFrame:
@@ -163,8 +188,8 @@ def promising(pairs: pd.DataFrame, most: int) -> pd.DataFrame:
                  | (pairs.groupby("component_b").cumcount() < most)]
 
 
-def _tree_pairs(members: DataFrame, percent: int, most: int) -> DataFrame:
-    """Candidate pairs of all roots whose members (key, set_id, n, bitmap, component) differ.
+def _tree_pairs(members: DataFrame, sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """Candidate pairs of all roots whose members (key, set_id, component) differ.
 
     Texts that are much alike share many roots; of roots with the same members one is traversed.
     A leaf pair with more than :func:`promising` lets through adds a row without
@@ -176,37 +201,42 @@ def _tree_pairs(members: DataFrame, percent: int, most: int) -> DataFrame:
         F.bit_xor(F.xxhash64("set_id")).alias("members")).where("low <> high") \
         .groupBy("rows", "low", "high", "same", "members").agg(F.min("key").alias("key"))
     leaves = F.ceil(F.col("rows") / LEAF_ROWS).cast("int")
+    # Only members of open roots take their tokens along.
     dealt = members.join(sizes.select("key", leaves.alias("leaves")), "key").withColumn(
-        "leaf", F.pmod(F.hash("set_id"), F.col("leaves")))
+        "leaf", F.pmod(F.hash("set_id"), F.col("leaves"))).join(sets.select("set_id", "tokens"), "set_id")
     # Each leaf goes to every pair it is part of; (i, i) is the leaf with itself.
     other = F.explode(F.sequence(F.lit(0), F.col("leaves") - 1))
     placed = dealt.withColumn("other", other).select(
         "key", F.least("leaf", "other").alias("i"), F.greatest("leaf", "other").alias("j"),
-        "leaf", "set_id", "n", "bitmap", "component")
+        "leaf", "set_id", "tokens", "component")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         left = group[group["leaf"] == group["i"].iloc[0]]
-        right = group[group["leaf"] == group["j"].iloc[0]]
+        right = left if group["i"].iloc[0] == group["j"].iloc[0] else group[group["leaf"] == group["j"].iloc[0]]
         if left.empty or right.empty:
             return pd.DataFrame({"key": [], "a": [], "b": []}, dtype="Int64")
-        pairs = traverse(left, right, percent)
-        sent = promising(pairs, most)[["a", "b"]].astype("Int64")
-        if len(sent) < len(pairs):
+        best, found = None, 0
+        for pairs in traverse(left, right, percent):
+            found += len(pairs)
+            best = promising(pd.concat([best, pairs]), most)
+        if not found:
+            return pd.DataFrame({"key": [], "a": [], "b": []}, dtype="Int64")
+        sent = best[["a", "b"]].astype("Int64")
+        if len(sent) < found:
             sent = pd.concat([sent, pd.DataFrame({"a": [pd.NA], "b": [pd.NA]}, dtype="Int64")])
         return sent.assign(key=group["key"].iloc[0])[["key", "a", "b"]]
 
     return placed.groupBy("key", "i", "j").applyInPandas(compare, "key long, a long, b long")
 
 
-def _tree_links(members: DataFrame, facts: DataFrame, sets: DataFrame, settled: DataFrame,
-                percent: int) -> DataFrame:
+def _tree_links(members: DataFrame, sets: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
     """Join the components ``settled`` further by the links that the trees reveal."""
     most = FIRST_PAIRS
     while True:
-        apart = members.join(facts, "set_id").join(
+        apart = members.join(
             settled.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left") \
             .withColumn("component", F.coalesce("root", "set_id")).drop("root")
-        found = staged(_tree_pairs(apart, percent, most), "join-pairs")
+        found = staged(_tree_pairs(apart, sets, percent, most), "join-pairs")
         pairs = found.where("a is not null").select("a", "b").distinct()
         settled = components(settled.unionByName(_verified(pairs, sets, percent)))
         again = found.where("a is null").select("key").distinct()
@@ -237,24 +267,21 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
         F.min("doc_id").alias("wanted")).select("wanted").distinct()
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t, width) for t in batch["text"]]
+        for _, sets, ids in _sliced(batches, width):
             yield pd.DataFrame({
-                "set_id": np.array([int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0])
-                                    for s in sets], np.uint64).view(np.int64),
-                "shingles": [s.view(np.int64) for s in sets]})
+                "set_id": ids, "shingles": [s.view(np.int64) for s in sets],
+                "tokens": [(s >> np.uint64(48)).astype("<u2").tobytes() for s in sets]})
 
     # A class whose ids are all null is found among the rows without an id.
     sets = staged(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").mapInPandas(
-        sets_of, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "join-sets")
+        sets_of, "set_id long, shingles array<long>, tokens binary").dropDuplicates(["set_id"]), "join-sets")
 
-    facts = classes.select("set_id", "n", "bitmap")
     near = members.where("set_id <> pivot").select(
         F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
     links = staged(_verified(near, sets, percent), "join-links")
     # The pivots have been compared with all others of their roots.
     others = members.where("set_id <> pivot").select("key", "set_id")
-    final = _tree_links(others, facts, sets, components(links), percent)
+    final = _tree_links(others, sets, components(links), percent)
 
     rooted_rows = signed.select("doc_id", "n", "set_id").join(
         final.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left").select(

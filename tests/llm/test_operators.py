@@ -311,6 +311,17 @@ def test_word_encoder_gives_the_ids_of_the_whole_text():
         assert b"".join(cache.values_of(split_words(text))) == whole
 
 
+def test_pairs_that_cannot_link_stay_in_their_root(spark):
+    """Sets of 600 shingles with 420 in common (0.54 of the union), and a link of 570 (0.90)."""
+    hashes = np.random.default_rng(3).integers(0, 2**16, 4000).astype("<u2")
+    sets = [np.append(hashes[:420], hashes[420 + 180 * k:600 + 180 * k]) for k in range(12)]
+    sets.append(np.append(sets[0][:570], hashes[-30:]))
+    rows = spark.createDataFrame([(7, k, k) for k in range(13)], "key long, set_id long, component long")
+    tokens = spark.createDataFrame([(k, bytearray(s.tobytes())) for k, s in enumerate(sets)],
+                                   "set_id long, tokens binary")
+    assert [tuple(r) for r in ngram_join._tree_pairs(rows, tokens, 80, 4).collect()] == [(7, 12, 0)]
+
+
 def test_packing_leaves_the_tokens_where_they_are(spark):
     docs = spark.createDataFrame([(i, "some words", f"s{i % 3}") for i in range(20)],
                                  "doc_id long, text string, source string")
