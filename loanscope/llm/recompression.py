@@ -79,8 +79,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     a ``doc_id`` do not remove each other's words.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    surveyed = survey(rows, _describe)
-    firsts, found = suspects(surveyed)
+    surveyed, firsts, found = suspects(survey(rows, _describe))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

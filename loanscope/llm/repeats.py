@@ -61,15 +61,19 @@ def survey(docs: DataFrame, describe: Callable[[str | None], tuple]) -> DataFram
         "text_id long, length long, content long, sha256 string, keys array<long>"), "repeats-survey")
 
 
-def suspects(surveyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def suspects(surveyed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The first document of each content, and the repeated keys of these documents.
 
-    Gives (content, first) and (doc_id, content, keys, common): the keys that
-    occur in several places, and those of them that occur in very many.
+    Gives the survey without its keys, (content, first) and (doc_id, content,
+    keys, common): the keys that occur in several places, and those of them that
+    occur in very many.  The keys are most of the survey, so it is deleted as
+    soon as those of the first documents are stored.
     """
     firsts = staged(surveyed.groupBy("content").agg(F.min("doc_id").alias("first")), "repeats-firsts")
     unique = staged(surveyed.join(firsts, "content").where("doc_id = first").select(
         "doc_id", "content", "keys").dropDuplicates(["content"]), "repeats-unique")
+    known = staged(surveyed.drop("keys"), "repeats-known")
+    release(surveyed)
     places = unique.select("doc_id", F.explode("keys").alias("key"))
     repeated = places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Only the ids travel with the keys; each document's content id joins afterwards.
@@ -78,7 +82,7 @@ def suspects(surveyed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.collect_set(F.when(F.col("n") > COMMON_KEY, F.col("key"))).alias("common"))
     suspected = staged(unique.drop("keys").join(found, "doc_id"), "repeats-suspects")
     release(unique)
-    return firsts, suspected
+    return known, firsts, suspected
 
 
 def member(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -102,7 +106,7 @@ def after_removal(rows: DataFrame, surveyed: DataFrame, firsts: DataFrame, windo
     covered = staged(windows.groupBy("content").agg(
         F.collect_set(F.struct("start", "n")).alias("windows")), "repeats-covered")
     release(*used)
-    known = surveyed.drop("keys").join(firsts, "content", "left").withColumn(
+    known = surveyed.join(firsts, "content", "left").withColumn(
         "copy", F.coalesce((F.col("doc_id") > F.col("first")) & (F.col("length") >= width), F.lit(False)))
     partial = covered.select("content", F.lit(True).alias("partial"))
     whole = known.join(partial, "content", "left").where("copy or partial is null").select(

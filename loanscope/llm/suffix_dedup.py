@@ -212,8 +212,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     nothing.  Equal rows with one ``doc_id`` do not remove each other.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    surveyed = survey(rows, _describe)
-    firsts, found = suspects(surveyed)
+    surveyed, firsts, found = suspects(survey(rows, _describe))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     pieces = staged(rows.join(found, "doc_id").mapInPandas(
         _segments, f"doc_id {id_type}, content long, key long, same long, twice boolean, start long, data binary"),

@@ -27,6 +27,7 @@ from loanscope.llm import (
     privacy,
     quality,
     recompression,
+    repeats,
     suffix_dedup,
 )
 from loanscope.llm.tokens import default_tokenizer, split_words
@@ -329,6 +330,15 @@ def test_packing_leaves_the_tokens_where_they_are(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_window_keys_are_deleted_once_they_are_compared(spark):
+    docs = spark.createDataFrame([(1, LINE), (2, "more " + LINE)], "doc_id long, text string")
+    surveyed = repeats.survey(docs, suffix_dedup._describe)
+    known, _, found = repeats.suspects(surveyed)
+    assert "keys" not in known.columns and known.count() == found.count() == 2
+    with pytest.raises(Exception, match="FILE_NOT_EXIST|does not exist"):
+        surveyed.collect()
+
+
 def test_large_ids_stay_exact_beside_a_null_id(spark):
     low, high = 2**53 + 1, 2**53 + 3
     rows = [(low, "start " + LINE), (None, LINE), (None, LINE.replace("w58 ", "other ")), (high, "alone")]
