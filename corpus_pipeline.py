@@ -44,7 +44,8 @@ def source_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pack the tokens into training sequences, each with the same mix of sources."""
-    return packing.pack(docs)
+    # The Python workers also serve the other stages, so they keep few words.
+    return packing.pack(docs, kept_words=200_000)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ can cut its own documents: only running totals pass between partitions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.common import map_documents, staged
-from loanscope.llm.tokens import default_tokenizer, read_vocabulary, split_words, word_ids
+from loanscope.llm.tokens import CACHE_WORDS, default_tokenizer, read_vocabulary, split_words, word_ids
 
 SEQUENCE = 2048
 END_ID = 1
+PART = 1 << 19  # characters of the texts whose ids are handed on together
 
 
 class Schedule:
@@ -79,21 +81,26 @@ class Schedule:
 
 
 def tokenised(docs: DataFrame, tokenizer: str, text: str, source: str, doc_id: str,
-              end_id: int) -> DataFrame:
+              end_id: int, kept_words: int = CACHE_WORDS) -> DataFrame:
     """Token ids of each document with its place among its task's tokens of that source."""
     content = read_vocabulary(tokenizer)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache, end = word_ids(content), np.array([end_id], "<u4").tobytes()
+        cache, end = word_ids(content, kept_words), np.array([end_id], "<u4").tobytes()
         task, placed = TaskContext.get().partitionId(), {}
         for batch in batches:
-            ids = [b"".join([*cache.values_of(split_words(t)), end]) for t in batch["text"]]
-            starts = []
-            for name, i in zip(batch["source"], ids):
-                starts.append(placed.get(name, 0))
-                placed[name] = starts[-1] + len(i) // 4
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"], "task": task,
-                                "start": starts, "n": [len(i) // 4 for i in ids], "ids": ids})
+            part = np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64) // PART
+            borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+            # Handed on in small parts, few ids are in memory at once.
+            for first, last in pairwise(borders):
+                rows = batch.iloc[first:last]
+                ids = [b"".join([*cache.values_of(split_words(t)), end]) for t in rows["text"]]
+                starts = []
+                for name, i in zip(rows["source"], ids):
+                    starts.append(placed.get(name, 0))
+                    placed[name] = starts[-1] + len(i) // 4
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "source": rows["source"], "task": task,
+                                    "start": starts, "n": [len(i) // 4 for i in ids], "ids": ids})
 
     # A null source is a queue of its own, told apart from an empty name by the prefix.
     queue = F.when(F.col(source).isNull(), "null").otherwise(F.concat(F.lit("="), F.col(source)))
@@ -104,7 +111,7 @@ def tokenised(docs: DataFrame, tokenizer: str, text: str, source: str, doc_id: s
 
 def pack(docs: DataFrame, tokenizer: str | None = None, text: str = "text",
          source: str = "source", doc_id: str = "doc_id", width: int = SEQUENCE,
-         end_id: int = END_ID) -> DataFrame:
+         end_id: int = END_ID, kept_words: int = CACHE_WORDS) -> DataFrame:
     """Pack every token of every document into sequences of ``width`` tokens.
 
     One row for each piece: ``doc_id``, ``start`` (the document's tokens before
@@ -112,10 +119,11 @@ def pack(docs: DataFrame, tokenizer: str | None = None, text: str = "text",
     ``sequence_id`` and ``offset``.  Documents end with ``end_id``, so a null or
     empty text gives one token.  Only the last sequence can be shorter than
     ``width``.  Repeated rows are packed as often as they occur.  The driver
-    holds one row for each source.
+    holds one row for each source.  A Python worker keeps the ids of up to
+    ``kept_words`` words for its next texts: fewer take less memory and more time.
     """
-    tokens = staged(tokenised(docs, tokenizer or default_tokenizer(), text, source, doc_id, end_id),
-                    "packing-tokens")
+    tokens = staged(tokenised(docs, tokenizer or default_tokenizer(), text, source, doc_id, end_id,
+                              kept_words), "packing-tokens")
     per_task = tokens.groupBy("source", "task").agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     # Stored, its size is known: a small table goes to the tokens, which then stay where they are.

@@ -31,8 +31,8 @@ def split_words(text: str | None) -> list[str]:
 class WordCache:
     """Values of words, computed for all new words of a text together."""
 
-    def __init__(self, compute: Callable[[list[str]], list]):
-        self.compute = compute
+    def __init__(self, compute: Callable[[list[str]], list], size: int = CACHE_WORDS):
+        self.compute, self.size = compute, size
         self.known: dict[str, object] = {}
 
     def values_of(self, words: list[str]) -> list:
@@ -40,7 +40,7 @@ class WordCache:
         missing = [i for i, value in enumerate(values) if value is None]
         if missing:
             new = list({words[i] for i in missing})
-            if len(self.known) + len(new) > CACHE_WORDS:
+            if len(self.known) + len(new) > self.size:
                 self.known.clear()
             found = dict(zip(new, self.compute(new)))
             self.known.update(found)
@@ -80,9 +80,9 @@ class WordEncoder:
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
     )
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, kept_words: int = CACHE_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.model = self.plain = Tokenizer.from_str(content)
         described = json.loads(content)
@@ -90,11 +90,12 @@ class WordEncoder:
         steps = [*((described["normalizer"] or {}).get("normalizers", [described["normalizer"]])),
                  *((described["pre_tokenizer"] or {}).get("pretokenizers", [described["pre_tokenizer"]]))]
         if {"type": "Lowercase"} in steps and all(step in self.HARMLESS for step in steps):
-            self.plain = Tokenizer.from_str(json.dumps(
-                described | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
+            self.plain = Tokenizer(self.model.model)    # both use one vocabulary
+            self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.ends = np.zeros(max(tokens.values()) + 1, bool)
         self.ends[[i for token, i in tokens.items() if token.endswith(word_end)]] = True
-        self.letters, self.others = WordCache(self._together), WordCache(self._apart)
+        self.letters = WordCache(self._together, kept_words)
+        self.others = WordCache(self._apart, kept_words)
 
     def __call__(self, words: list[str]) -> list[bytes]:
         stems = [w.rstrip(string.punctuation) for w in words]
@@ -122,9 +123,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_ids(content: str) -> WordCache:
+def word_ids(content: str, kept_words: int = CACHE_WORDS) -> WordCache:
     """Token ids of words; a Python worker keeps them for its next tasks."""
-    return WordCache(WordEncoder(content))
+    return WordCache(WordEncoder(content, kept_words), kept_words)
 
 
 def word_end_vocabulary(content: str) -> tuple[list[str], str]:

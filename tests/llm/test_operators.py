@@ -312,6 +312,15 @@ def test_word_encoder_gives_the_ids_of_the_whole_text():
         assert b"".join(cache.values_of(split_words(text))) == whole
 
 
+def test_word_cache_keeps_no_more_words_than_asked():
+    from loanscope.llm.tokens import WordCache
+
+    cache = WordCache(lambda new: [w.upper() for w in new], 10)
+    for i in range(50):
+        assert cache.values_of(["often", f"w{i}", "often"]) == ["OFTEN", f"W{i}", "OFTEN"]
+        assert len(cache.known) <= 10
+
+
 def test_pairs_that_cannot_link_stay_in_their_root(spark):
     """Sets of 600 shingles with 420 in common (0.54 of the union), and a link of 570 (0.90)."""
     hashes = np.random.default_rng(3).integers(0, 2**16, 4000).astype("<u2")
